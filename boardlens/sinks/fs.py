@@ -1,0 +1,31 @@
+"""File-system checks through the Hadoop FileSystem API of the session.
+
+They work on whatever file system the path names (local, HDFS, object stores).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+
+def _fs_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs_path(spark, path)
+    return bool(fs.exists(hpath))
+
+
+def is_complete_output(spark: SparkSession, path: str) -> bool:
+    """True when a Spark write to ``path`` committed (its _SUCCESS marker exists)."""
+    return exists(spark, path.rstrip("/") + "/_SUCCESS")
+
+
+def data_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the data files in a written folder (markers and hidden files left out)."""
+    fs, hpath = _fs_path(spark, path)
+    names = [status.getPath().getName() for status in fs.listStatus(hpath)]
+    return sorted(n for n in names if not n.startswith(("_", ".")))
