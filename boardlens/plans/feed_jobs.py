@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from boardlens.functions.records import area_code
 from boardlens.functions.years import DURATION_SQL_FUNCTION
-from boardlens.operators import approx, enrich, feed, reports, sampling
+from boardlens.functions.text import ws_trim_lower
+from boardlens.operators import approx, components, directory, enrich, feed, predict, reports, sampling
 from boardlens.session import work_path
 from boardlens.sources.tables import area_codes, record_feed
 
@@ -186,3 +187,62 @@ def approx_top_software(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sample_records_per_state(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
     return sampling.sample_per_state(_enriched(spark, tables_dir), n=100, seed=seed)
 
+
+
+def merge_board_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the phone-keyed board directory by successive upserts.
+
+    The feed is merged as two batches split at the approximate median write
+    time (the first upsert creates the table), then the first batch is merged
+    again, which leaves the directory unchanged. Returns the final snapshot.
+    """
+    rows = record_feed(spark, tables_dir).select("line_id", "written_at", "body")
+    split = rows.agg(F.percentile_approx("written_at", 0.5).alias("t")).first()["t"]
+    earlier = rows.where(F.col("written_at") < F.lit(split))
+    later = rows.where(F.col("written_at") >= F.lit(split))
+    table = directory.BoardDirectory(spark, work_path(spark, "directory"))
+    table.upsert_feed(earlier)
+    table.upsert_feed(later)
+    table.upsert_feed(earlier)
+    return table.current()
+
+
+def board_identity_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed lines grouped into boards: linked by phone, or by name and operator."""
+    rows = feed.with_record(record_feed(spark, tables_dir).select("line_id", "body"))
+    nodes = rows.where(F.col("is_object") & F.col("phone").isNotNull() & (F.col("phone") != ""))
+    by_phone = nodes.select(
+        F.col("line_id").alias("node"),
+        F.struct(F.lit("phone").alias("kind"), F.col("phone").alias("a"), F.lit(None).cast("string").alias("b")).alias("key"),
+    )
+    by_name = nodes.where(F.col("name").isNotNull() & F.col("sysop").isNotNull()).select(
+        F.col("line_id").alias("node"),
+        F.struct(F.lit("name").alias("kind"), F.col("name").alias("a"), ws_trim_lower(F.col("sysop")).alias("b")).alias("key"),
+    )
+    found = components.connected_components(by_phone.unionByName(by_name))
+    return components.with_component_size(found).select(
+        F.col("node").alias("line_id"), F.col("component").cast("long").alias("component"), "size"
+    )
+
+
+def predict_missing_state_code(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Region label predicted for records whose area code the lookup lacks.
+
+    Trained on the enriched records (label = the lookup's state_code) and
+    applied to every record with a phone whose area code is unknown.
+    """
+    lookup = area_codes(spark, tables_dir)
+    records = enrich.derive_fields(scan_json_records(spark, tables_dir))
+    training = enrich.join_area_state(records, lookup).select(
+        "line_id", "area_code", "state", "city", F.col("state_code").alias("label")
+    )
+    unknown = (
+        records.where(F.col("phone").isNotNull() & (F.col("phone") != ""))
+        .join(enrich.lookup_codes(lookup), "area_code", "left_anti")
+        .select("line_id", "area_code", "state", "city")
+    )
+    labels, bonuses = predict.train(training)
+    guessed = predict.predict(unknown, labels, bonuses)
+    return unknown.join(guessed, "line_id").select(
+        "line_id", "area_code", "city", "state", F.col("predicted").alias("predicted_state_code"), "score"
+    )

@@ -29,3 +29,11 @@ def data_files(spark: SparkSession, path: str) -> list[str]:
     fs, hpath = _fs_path(spark, path)
     names = [status.getPath().getName() for status in fs.listStatus(hpath)]
     return sorted(n for n in names if not n.startswith(("_", ".")))
+
+
+def child_dirs(spark: SparkSession, path: str) -> list[str]:
+    """Names of the sub-folders of ``path`` (empty when ``path`` does not exist)."""
+    fs, hpath = _fs_path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
