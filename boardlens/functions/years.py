@@ -37,14 +37,21 @@ def duration(start: Column, end: Column) -> Column:
     )
 
 
-# The same rule as a SQL function body, so SQL users can call it by name.
-DURATION_SQL_FUNCTION = r"""
+
+def _sql_int(name: str) -> str:
+    return (
+        f"CASE WHEN {name} RLIKE r'\\A\\s*[+-]?[0-9]+\\s*\\z' "
+        f"THEN try_cast(regexp_replace({name}, r'\\s', '') AS INT) END"
+    )
+
+
+# The same rule as a SQL function, so SQL users can call it by name.
+DURATION_SQL_FUNCTION = f"""
 CREATE OR REPLACE TEMPORARY FUNCTION start_end_determination(start STRING, `end` STRING)
 RETURNS INT
 RETURN CASE
-  WHEN NOT coalesce(`end` RLIKE r'\A\s*[+-]?[0-9]+\s*\z', false) THEN 1
-  WHEN NOT coalesce(start RLIKE r'\A\s*[+-]?[0-9]+\s*\z', false) THEN CAST(NULL AS INT)
-  ELSE try_subtract(try_cast(regexp_replace(`end`, r'\s', '') AS INT),
-                    try_cast(regexp_replace(start, r'\s', '') AS INT))
+  WHEN ({_sql_int("`end`")}) IS NULL THEN 1
+  WHEN ({_sql_int("start")}) IS NULL THEN CAST(NULL AS INT)
+  ELSE try_subtract({_sql_int("`end`")}, {_sql_int("start")})
 END
 """
