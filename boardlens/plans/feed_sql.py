@@ -221,3 +221,9 @@ RUN_REPORTS_SQL = _with(
        SELECT 'starts_per_year_per_state', count(*) FROM (
          SELECT DISTINCT start, state_code FROM enriched WHERE start IS NOT NULL)"""
 )
+
+SINK_REPORT_JSON_SQL = _with(
+    """SELECT CASE WHEN start IS NULL THEN '{"count":' || CAST(count(*) AS VARCHAR) || '}'
+                   ELSE '{"start":' || to_json(start) || ',"count":' || CAST(count(*) AS VARCHAR) || '}' END AS line
+       FROM enriched WHERE start IS NOT NULL GROUP BY start"""
+)
