@@ -29,8 +29,10 @@ DEFAULT_CHUNK_LINES = 1 << 18
 def clean_lines(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
     """One row per (doc_id, line_no), one trailing CR dropped, with ``chunk``.
 
-    The result is hash-partitioned on (doc_id, chunk); the later window and
-    the deduplication both reuse that partitioning.
+    Rows sharing (doc_id, line_no) are exact copies, so deduplication is a
+    keys-only hash aggregate over all columns. The result is hash-partitioned
+    on (doc_id, chunk); the deduplication and the later window both reuse
+    that partitioning, so the lines cross the network once.
     """
     extra = [c for c in lines.columns if c not in ("doc_id", "line_no", "line")]
     chunk = F.floor(F.col("line_no") / F.lit(chunk_lines)).cast("long")
@@ -38,7 +40,7 @@ def clean_lines(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> Dat
         "doc_id", F.col("line_no").cast("long").alias("line_no"), drop_trailing_cr(F.col("line")).alias("line"),
         *extra,
     ).withColumn("chunk", chunk)
-    return prepared.repartition("doc_id", "chunk").dropDuplicates(["doc_id", "chunk", "line_no"])
+    return prepared.repartition("doc_id", "chunk").distinct()
 
 
 def segment(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES, separator: str = SEPARATOR) -> DataFrame:

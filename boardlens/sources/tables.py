@@ -9,9 +9,28 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread_over_cores(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer splits than the session has cores over all cores.
+
+    Parquet splits at row-group boundaries, so a small file stored as one row
+    group is read by one task, and everything up to the first shuffle (here,
+    JSON parsing of every body) would run in that task. A large input already
+    has at least as many splits as cores and is returned unchanged, with no
+    extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def record_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """JSON-lines record feed: line_id, source, written_at, body."""
-    return read_table(spark, tables_dir, "record_feed")
+    """JSON-lines record feed: line_id, source, written_at, body.
+
+    Every job parses the bodies right after the scan, so the scan is spread
+    over all cores when it has too few splits.
+    """
+    return spread_over_cores(read_table(spark, tables_dir, "record_feed"))
 
 
 def area_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
