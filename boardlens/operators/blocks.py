@@ -26,6 +26,15 @@ from boardlens.functions.text import drop_trailing_cr
 DEFAULT_CHUNK_LINES = 1 << 18
 
 
+def _prepared(lines: DataFrame, chunk_lines: int) -> DataFrame:
+    extra = [c for c in lines.columns if c not in ("doc_id", "line_no", "line")]
+    chunk = F.floor(F.col("line_no") / F.lit(chunk_lines)).cast("long")
+    return lines.select(
+        "doc_id", F.col("line_no").cast("long").alias("line_no"), drop_trailing_cr(F.col("line")).alias("line"),
+        *extra,
+    ).withColumn("chunk", chunk)
+
+
 def clean_lines(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
     """One row per (doc_id, line_no), one trailing CR dropped, with ``chunk``.
 
@@ -34,29 +43,31 @@ def clean_lines(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> Dat
     on (doc_id, chunk); the deduplication and the later window both reuse
     that partitioning, so the lines cross the network once.
     """
-    extra = [c for c in lines.columns if c not in ("doc_id", "line_no", "line")]
-    chunk = F.floor(F.col("line_no") / F.lit(chunk_lines)).cast("long")
-    prepared = lines.select(
-        "doc_id", F.col("line_no").cast("long").alias("line_no"), drop_trailing_cr(F.col("line")).alias("line"),
-        *extra,
-    ).withColumn("chunk", chunk)
-    return prepared.repartition("doc_id", "chunk").distinct()
+    return _prepared(lines, chunk_lines).repartition("doc_id", "chunk").distinct()
 
 
 def segment(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES, separator: str = SEPARATOR) -> DataFrame:
     """Cleaned lines with ``is_separator`` and ``block``.
 
     block = number of separator lines of the same document with a smaller
-    line_no; a separator belongs to the block it closes.
+    line_no; a separator belongs to the block it closes. The per-chunk
+    separator counts come from a separate aggregate over the input whose
+    map-side step keeps only separator line numbers, so the line text crosses
+    the network once.
     """
-    cleaned = clean_lines(lines, chunk_lines).withColumn("is_separator", F.col("line") == F.lit(separator))
+    is_sep = F.col("line") == F.lit(separator)
+    cleaned = clean_lines(lines, chunk_lines).withColumn("is_separator", is_sep)
     sep = F.col("is_separator").cast("long")
     in_chunk = Window.partitionBy("doc_id", "chunk").orderBy("line_no")
     local = cleaned.withColumn(
         "seps_before",
         F.coalesce(F.sum(sep).over(in_chunk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0).cast("long")),
     )
-    per_chunk = cleaned.groupBy("doc_id", "chunk").agg(F.sum(sep).alias("chunk_seps"))
+    per_chunk = (
+        _prepared(lines.select("doc_id", "line_no", "line"), chunk_lines)
+        .groupBy("doc_id", "chunk")
+        .agg(F.count_distinct(F.when(is_sep, F.col("line_no"))).alias("chunk_seps"))
+    )
     earlier = Window.partitionBy("doc_id").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_chunk.select(
         "doc_id", "chunk", F.coalesce(F.sum("chunk_seps").over(earlier), F.lit(0).cast("long")).alias("offset")
@@ -85,6 +96,27 @@ def extract_fields(lines: DataFrame, rules: tuple[LineRule, ...] = LISTING_RULES
     return matched.withColumns(values).drop(*[match_column(r) for r in rules])
 
 
+def block_summaries(fields: DataFrame, rules: tuple[LineRule, ...] = LISTING_RULES) -> DataFrame:
+    """One row per (doc_id, block): the folded fields, ``closed``, ``lines``
+    and, when the input carries it, the latest ``fetched_at``.
+
+    A field takes the value from the block's last line that set it (empty
+    strings included); a block is ``closed`` when it holds its separator.
+    """
+    aggs = [
+        F.max_by(F.col(f), F.when(F.col(f).isNotNull(), F.col("line_no"))).alias(f) for f in rule_fields(rules)
+    ] + [F.max(F.col("is_separator")).alias("closed"), F.count(F.lit(1)).alias("lines")]
+    if "fetched_at" in fields.columns:
+        aggs.append(F.max("fetched_at").alias("fetched_at"))
+    return fields.groupBy("doc_id", "block").agg(*aggs)
+
+
+def is_record(keep_unterminated: bool = False, required: str = "phone"):
+    """Blocks that become records: ``required`` set and non-empty, and closed unless asked."""
+    keep = F.col(required).isNotNull() & (F.col(required) != "")
+    return keep if keep_unterminated else keep & F.col("closed")
+
+
 def assemble(
     fields: DataFrame,
     rules: tuple[LineRule, ...] = LISTING_RULES,
@@ -94,20 +126,28 @@ def assemble(
     """Fold each block's lines into one record; a field keeps its last value.
 
     ``fields`` holds doc_id, line_no, block, is_separator and the rule fields.
-    A field takes the value from the block's last line that set it (empty
-    strings included). A block is ``closed`` when it holds its separator. Rows
-    are kept when ``required`` is neither NULL nor empty, and, unless
+    Rows are kept when ``required`` is neither NULL nor empty, and, unless
     ``keep_unterminated``, only for closed blocks.
     """
-    names = rule_fields(rules)
-    aggs = [
-        F.max_by(F.col(f), F.when(F.col(f).isNotNull(), F.col("line_no"))).alias(f) for f in names
-    ] + [F.max(F.col("is_separator")).alias("closed")]
-    records = fields.groupBy("doc_id", "block").agg(*aggs)
-    keep = F.col(required).isNotNull() & (F.col(required) != "")
-    if not keep_unterminated:
-        keep = keep & F.col("closed")
-    return records.where(keep)
+    return block_summaries(fields, rules).where(is_record(keep_unterminated, required))
+
+
+def document_stats(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
+    """Per document: distinct lines, separators, records, unclosed end, fetch time.
+
+    Computed from the block summaries in the same pass as the parse: the last
+    block of a document is unclosed exactly when its last line is not a
+    separator.
+    """
+    segmented = segment(lines.select("doc_id", "line_no", "line", "fetched_at"), chunk_lines)
+    summaries = block_summaries(extract_fields(segmented))
+    return summaries.groupBy("doc_id").agg(
+        F.sum("lines").alias("lines"),
+        F.count(F.when(F.col("closed"), 1)).alias("separators"),
+        F.count(F.when(is_record(), 1)).alias("records"),
+        (~F.max_by(F.col("closed"), F.col("block"))).alias("unclosed"),
+        F.max("fetched_at").alias("fetched_at"),
+    )
 
 
 def parse_records(

@@ -138,19 +138,9 @@ def dedupe_listing_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def parse_stats_per_doc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: lines, separators, parsed records, unclosed end, fetch time."""
-    lines = listing_lines(spark, tables_dir)
-    segmented = blocks.segment(lines.select("doc_id", "line_no", "line", "fetched_at"))
-    per_doc = segmented.groupBy("doc_id").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count(F.when(F.col("is_separator"), 1)).alias("separators"),
-        (~F.max_by(F.col("is_separator"), F.col("line_no"))).alias("unclosed"),
-        F.max("fetched_at").alias("fetched_at"),
-    )
-    fields = blocks.extract_fields(segmented.select("doc_id", "line_no", "line", "block", "is_separator"))
-    counts = blocks.assemble(fields).groupBy("doc_id").agg(F.count(F.lit(1)).alias("records"))
-    return per_doc.join(counts, "doc_id", "left").select(
-        "doc_id", "lines", "separators", F.coalesce(F.col("records"), F.lit(0)).cast("long").alias("records"),
-        "unclosed", "fetched_at",
+    stats = blocks.document_stats(listing_lines(spark, tables_dir))
+    return stats.select(
+        "doc_id", F.col("lines").cast("long").alias("lines"), "separators", "records", "unclosed", "fetched_at"
     )
 
 
