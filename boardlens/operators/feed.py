@@ -43,9 +43,9 @@ def validate(feed: DataFrame, lookup: DataFrame) -> DataFrame:
     return rows.withColumn("reason", reason)
 
 
-def write_quarantine(checked: DataFrame, path: str) -> None:
-    """Write the failing rows (original columns and reason) as a Parquet table."""
-    checked.where(F.col("reason").isNotNull()).select("line_id", "source", "written_at", "body", "reason").write.parquet(path)
+def quarantined(checked: DataFrame) -> DataFrame:
+    """The failing rows: original columns and reason."""
+    return checked.where(F.col("reason").isNotNull()).select("line_id", "source", "written_at", "body", "reason")
 
 
 def passing(checked: DataFrame) -> DataFrame:
@@ -53,6 +53,19 @@ def passing(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("reason").isNull()).select("line_id", "source", "written_at", "body")
 
 
+def split_checked(feed: DataFrame, lookup: DataFrame, root: str) -> None:
+    """Write ``<root>/quarantine`` (failing rows with reason) and ``<root>/passed``.
+
+    The check runs once: its result is persisted for the two writes.
+    """
+    checked = validate(feed.select("line_id", "source", "written_at", "body"), lookup).persist()
+    try:
+        quarantined(checked).write.parquet(root + "/quarantine")
+        passing(checked).write.parquet(root + "/passed")
+    finally:
+        checked.unpersist()
+
+
 def quality_per_source(feed: DataFrame, lookup: DataFrame) -> DataFrame:
     """Per written file: lines, malformed, missing phone, unknown code and time range."""
     rows = _with_known_code(with_record(feed.select("source", "written_at", "body")), lookup)

@@ -30,7 +30,7 @@ def new_run_id() -> str:
     return str(int(time.time() * 1000))
 
 
-def _reports(enriched: DataFrame) -> dict[str, tuple[DataFrame, bool]]:
+def report_frames(enriched: DataFrame) -> dict[str, tuple[DataFrame, bool]]:
     return {
         DUMP: (enriched, False),
         "starts_per_year": (reports.starts_per_year(enriched), True),
@@ -67,7 +67,7 @@ def run_reports_from_records(
             raise FileExistsError(f"report path already exists: {root}/{run_id}/{name}")
     enriched = enrich.enrich(records, lookup).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        for name, (report, single) in _reports(enriched).items():
+        for name, (report, single) in report_frames(enriched).items():
             write_report(report, root, run_id, name, single_file=single)
     finally:
         enriched.unpersist()
@@ -85,7 +85,7 @@ def resume_run(spark: SparkSession, records: DataFrame, lookup: DataFrame, root:
     if any(todo.values()):
         enriched = enrich.enrich(records, lookup).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            for name, (report, single) in _reports(enriched).items():
+            for name, (report, single) in report_frames(enriched).items():
                 if todo[name]:
                     write_report(report, root, run_id, name, single_file=single, mode="overwrite")
         finally:

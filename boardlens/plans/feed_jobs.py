@@ -161,11 +161,14 @@ def feed_quality_per_source(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quarantine rows (line_id, reason); the rows are also written as a table."""
-    checked = feed.validate(record_feed(spark, tables_dir), area_codes(spark, tables_dir))
-    quarantine_path = work_path(spark, "quarantine")
-    feed.write_quarantine(checked, quarantine_path)
-    return spark.read.parquet(quarantine_path).select("line_id", "reason")
+    """Check the feed before reporting; returns the quarantined rows (line_id, reason).
+
+    Failing rows go to a quarantine table with their reason, passing rows to
+    a table of their own, unchanged; both are written from one check.
+    """
+    root = work_path(spark, "validated")
+    feed.split_checked(record_feed(spark, tables_dir), area_codes(spark, tables_dir), root)
+    return spark.read.parquet(root + "/quarantine").select("line_id", "reason")
 
 
 def dedupe_record_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -246,3 +249,35 @@ def predict_missing_state_code(spark: SparkSession, tables_dir: str) -> DataFram
     return unknown.join(guessed, "line_id").select(
         "line_id", "area_code", "city", "state", F.col("predicted").alias("predicted_state_code"), "score"
     )
+
+
+def state_label_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per lookup label: how often boards' self-reported states agree with it.
+
+    One row per state_code (NULL its own group): boards = enriched rows,
+    reported = rows with a self-reported state, agreeing = rows whose reported
+    state equals the label exactly, share = agreeing / reported (NULL when
+    nothing is reported). A low share flags labels that boards contradict.
+    """
+    enriched = _enriched(spark, tables_dir)
+    reported = F.col("state").isNotNull()
+    agreeing = reported & (F.col("state") == F.col("state_code"))
+    counts = enriched.groupBy("state_code").agg(
+        F.count(F.lit(1)).alias("boards"),
+        F.count(F.when(reported, 1)).alias("reported"),
+        F.count(F.when(agreeing, 1)).alias("agreeing"),
+    )
+    share = F.when(F.col("reported") > 0, F.col("agreeing") / F.col("reported"))
+    return counts.withColumn("share", share.cast("double"))
+
+
+def software_starts_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Board starts per (start, software key): adoption of each package over the years.
+
+    Enriched rows with a start and a software; the key is the software name
+    trimmed of surrounding white space and lower-cased, as in top_software.
+    """
+    enriched = _enriched(spark, tables_dir).where(F.col("start").isNotNull() & F.col("software").isNotNull())
+    return enriched.groupBy("start", ws_trim_lower(F.col("software")).alias("software_key")).agg(
+        F.count(F.lit(1)).alias("boards")
+    )

@@ -227,3 +227,16 @@ SINK_REPORT_JSON_SQL = _with(
                    ELSE '{"start":' || to_json(start) || ',"count":' || CAST(count(*) AS VARCHAR) || '}' END AS line
        FROM enriched WHERE start IS NOT NULL GROUP BY start"""
 )
+
+STATE_LABEL_AGREEMENT_SQL = _with(
+    """SELECT state_code, count(*) AS boards, count(state) AS reported,
+              count(*) FILTER (WHERE state = state_code) AS agreeing,
+              CASE WHEN count(state) > 0
+                   THEN (count(*) FILTER (WHERE state = state_code)) / count(state) END AS share
+       FROM enriched GROUP BY state_code"""
+)
+
+SOFTWARE_STARTS_PER_YEAR_SQL = _with(
+    """SELECT start, lower(regexp_replace(software, '^\\s+|\\s+$', '', 'g')) AS software_key, count(*) AS boards
+       FROM enriched WHERE start IS NOT NULL AND software IS NOT NULL GROUP BY 1, 2"""
+)

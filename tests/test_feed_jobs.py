@@ -166,3 +166,20 @@ def test_predictor_beats_majority_on_held_out_records(spark):
     majority = train_rows.groupBy("label").count().orderBy(F.desc("count")).first()["label"]
     base = test_rows.agg(F.avg((F.col("label") == F.lit(majority)).cast("double"))).first()[0]
     assert stats.acc > base + 0.05, (stats.acc, base)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_validation_splits_every_row_once(spark, scratch_dir, folder):
+    from boardlens.operators import feed as feed_ops
+
+    rows = spark.read.parquet(tables_dir(folder) + "/record_feed.parquet")
+    lookup = spark.read.parquet(tables_dir(folder) + "/area_codes.parquet")
+    root = f"{scratch_dir}/validated-{folder}"
+    feed_ops.split_checked(rows, lookup, root)
+    bad = spark.read.parquet(root + "/quarantine")
+    good = spark.read.parquet(root + "/passed")
+    assert bad.count() + good.count() == rows.count()
+    assert set(r.reason for r in bad.select("reason").distinct().collect()) <= set(feed_ops.REASONS)
+    original = sorted(tuple(r) for r in rows.collect())
+    rebuilt = sorted(tuple(r) for r in good.unionByName(bad.drop("reason")).collect())
+    assert rebuilt == original
