@@ -37,3 +37,9 @@ def child_dirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
+
+
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """The absolute, decoded path part of ``path`` on its file system (no scheme)."""
+    fs, hpath = _fs_path(spark, path)
+    return str(fs.makeQualified(hpath).toUri().getPath()).rstrip("/")

@@ -32,19 +32,32 @@ class LineRule:
     fields: tuple[str, ...]
     contains: tuple[str, ...] = ()
     endswith: str | None = None
+    key_group: int | None = None
 
     @property
     def whole_line(self) -> str:
         return r"\A(?:" + self.pattern + r")\z"
 
-    def matches(self, line: Column) -> Column:
-        test = line.rlike(self.whole_line)
+    def _guarded(self, line: Column, test: Column, otherwise: Column) -> Column:
         for literal in reversed(self.contains):
-            test = F.when(line.contains(literal), test).otherwise(F.lit(False))
+            test = F.when(line.contains(literal), test).otherwise(otherwise)
         if self.endswith is not None:
-            test = F.when(line.endswith(self.endswith), test).otherwise(F.lit(False))
+            test = F.when(line.endswith(self.endswith), test).otherwise(otherwise)
         return test
 
+    def matches(self, line: Column) -> Column:
+        """Whether the rule matches the whole line (after the cheap literal tests)."""
+        return self._guarded(line, line.rlike(self.whole_line), F.lit(False))
+
+    def key_text(self, line: Column) -> Column:
+        """The raw ``key_group`` capture ('' when the rule does not match).
+
+        ``key_group`` names a group that is never empty on a match, so a
+        non-empty value is the match test itself and the regular expression
+        runs once for both.
+        """
+        return self._guarded(line, F.regexp_extract(line, self.whole_line, self.key_group), F.lit(""))
+
     def group(self, line: Column, index: int) -> Column:
         return trim_controls(F.regexp_extract(line, self.whole_line, index))
 
@@ -59,13 +72,14 @@ class LineRule:
 #   software     .*SOFTWARE \| (.*)                                   software
 #   sysop        .*SYSOP \| (.*)                                      sysop
 LISTING_RULES: tuple[LineRule, ...] = (
-    LineRule("phone_name", r".(\d{3}-\d{3}-\d{4}).*\| (.*)", ("phone", "name"), contains=("| ",)),
+    LineRule("phone_name", r".(\d{3}-\d{3}-\d{4}).*\| (.*)", ("phone", "name"), contains=("| ",), key_group=1),
     LineRule(
         "place_range",
         r".*\| (.*), ([A-Z]{2}) .*\((\d{4})-(\d{4})\)",
         ("city", "state", "start", "end"),
         contains=("| ", ", "),
         endswith=")",
+        key_group=3,
     ),
     LineRule(
         "place_year",
@@ -73,9 +87,10 @@ LISTING_RULES: tuple[LineRule, ...] = (
         ("city", "state", "start"),
         contains=("| ", ", "),
         endswith=")",
+        key_group=3,
     ),
-    LineRule("year", r".*\((\d{4})\)", ("start",), endswith=")"),
-    LineRule("year_range", r".*\((\d{4})-(\d{4})\)", ("start", "end"), endswith=")"),
+    LineRule("year", r".*\((\d{4})\)", ("start",), endswith=")", key_group=1),
+    LineRule("year_range", r".*\((\d{4})-(\d{4})\)", ("start", "end"), endswith=")", key_group=1),
     LineRule("software", r".*SOFTWARE \| (.*)", ("software",), contains=("SOFTWARE | ",)),
     LineRule("sysop", r".*SYSOP \| (.*)", ("sysop",), contains=("SYSOP | ",)),
 )
@@ -95,20 +110,30 @@ def match_column(rule: LineRule) -> str:
     return f"_m_{rule.name}"
 
 
+def key_column(rule: LineRule) -> str:
+    return f"_k_{rule.name}"
+
+
 def field_values(
-    line: Column, rules: tuple[LineRule, ...], match_cols: dict[str, Column]
+    line: Column, rules: tuple[LineRule, ...], match_cols: dict[str, Column], key_cols: dict[str, Column] | None = None
 ) -> dict[str, Column]:
     """Per field, the value the line sets: the last matching rule wins.
 
-    ``match_cols`` maps a rule name to an already computed match flag, so each
-    regular expression is tested once per line.
+    ``match_cols`` maps a rule name to an already computed match flag and
+    ``key_cols`` to an already extracted key group, so no regular expression
+    runs twice for the same group.
     """
+    key_cols = key_cols or {}
     values: dict[str, Column] = {}
     for field in rule_fields(rules):
         candidates = []
         for rule in reversed(rules):
             if field in rule.fields:
                 group = rule.fields.index(field) + 1
-                candidates.append(F.when(match_cols[rule.name], rule.group(line, group)))
+                if rule.key_group == group and rule.name in key_cols:
+                    value = trim_controls(key_cols[rule.name])
+                else:
+                    value = rule.group(line, group)
+                candidates.append(F.when(match_cols[rule.name], value))
         values[field] = F.coalesce(*candidates) if len(candidates) > 1 else candidates[0]
     return values

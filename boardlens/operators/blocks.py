@@ -20,7 +20,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from boardlens.functions.rules import LISTING_RULES, SEPARATOR, LineRule, field_values, match_column, rule_fields
+from boardlens.functions.rules import (
+    LISTING_RULES, SEPARATOR, LineRule, field_values, key_column, match_column, rule_fields,
+)
 from boardlens.functions.text import drop_trailing_cr
 
 DEFAULT_CHUNK_LINES = 1 << 18
@@ -79,21 +81,39 @@ def segment(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES, separator:
     )
 
 
+def _with_keys(lines: DataFrame, rules: tuple[LineRule, ...]) -> DataFrame:
+    """Key-group captures of the rules that have one, and match flags of the others."""
+    line = F.col("line")
+    keyed = {key_column(r): r.key_text(line) for r in rules if r.key_group is not None}
+    plain = {match_column(r): r.matches(line) for r in rules if r.key_group is None}
+    return lines.withColumns({**keyed, **plain})
+
+
+def _flags(rules: tuple[LineRule, ...]) -> dict[str, F.Column]:
+    return {
+        r.name: (F.col(key_column(r)) != "") if r.key_group is not None else F.col(match_column(r)) for r in rules
+    }
+
+
 def add_rule_matches(lines: DataFrame, rules: tuple[LineRule, ...] = LISTING_RULES) -> DataFrame:
     """One boolean column per rule: whether the rule matches the whole line."""
-    return lines.withColumns({match_column(r): r.matches(F.col("line")) for r in rules})
+    keyed = _with_keys(lines, rules)
+    flags = {match_column(r): flag for r, flag in zip(rules, _flags(rules).values())}
+    return keyed.withColumns(flags).drop(*[key_column(r) for r in rules if r.key_group is not None])
 
 
 def extract_fields(lines: DataFrame, rules: tuple[LineRule, ...] = LISTING_RULES) -> DataFrame:
     """The fields each line sets on its own (NULL where no rule sets them).
 
-    Match flags are computed in their own projection first, so each regular
-    expression runs once per line and the extraction reuses the flag.
+    A first projection runs each rule's expression once per line (its key
+    group, or a match test); the second derives flags and fields from those
+    columns and extracts the remaining groups only from matching lines.
     """
-    matched = add_rule_matches(lines, rules)
-    flags = {r.name: F.col(match_column(r)) for r in rules}
-    values = field_values(F.col("line"), rules, flags)
-    return matched.withColumns(values).drop(*[match_column(r) for r in rules])
+    keyed = _with_keys(lines, rules)
+    keys = {r.name: F.col(key_column(r)) for r in rules if r.key_group is not None}
+    values = field_values(F.col("line"), rules, _flags(rules), keys)
+    helper = [key_column(r) for r in rules if r.key_group is not None] + [match_column(r) for r in rules if r.key_group is None]
+    return keyed.withColumns(values).drop(*helper)
 
 
 def block_summaries(fields: DataFrame, rules: tuple[LineRule, ...] = LISTING_RULES) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardlens.functions.records import RECORD_FIELDS, is_json_object, parse_record
-from boardlens.sinks.fs import child_dirs, is_complete_output
+from boardlens.fs import child_dirs, is_complete_output
 
 DIRECTORY_COLUMNS = (
     "phone", "line_id", "written_at", "city", "state", "end", "start", "name", "software", "sysop",

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardlens.operators import enrich, reports
-from boardlens.sinks.fs import exists, is_complete_output
+from boardlens.fs import exists, is_complete_output
 from boardlens.sinks.jsonl import write_report
 from boardlens.session import work_path
 from boardlens.sources.tables import area_codes, record_feed

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from boardlens.fs import qualified_path
+
 # A line ends at CRLF, LF or CR.
 LINE_END = r"\r\n|\n|\r"
 
@@ -13,24 +15,16 @@ def scan_text_docs(spark: SparkSession, root: str) -> DataFrame:
     """One row per file below ``root`` (any depth): doc_id = relative path, text = content.
 
     Each file is read whole, so a document is one row; parallelism is per file.
+    Files whose names start with '_' or '.' are skipped, as by every Spark file
+    source.
     """
-    base = root.rstrip("/")
-    docs = spark.read.text(base, wholetext=True, recursiveFileLookup=True)
-    path = F.col("_metadata.file_path")
-    # file_path is a URI (file:/..., hdfs://...); keep what follows the root folder.
-    relative = F.regexp_extract(path, r"^.*?" + _root_suffix_pattern(base) + r"/(.*)$", 1)
-    return docs.select(F.url_decode(relative).alias("doc_id"), F.col("value").alias("text"))
-
-
-def _root_suffix_pattern(base: str) -> str:
-    # Match the root by its path without scheme, so file:/x and file:///x both work.
-    stripped = base.split("://", 1)[-1] if "://" in base else base
-    stripped = stripped.split(":", 1)[-1] if stripped.startswith("file:") else stripped
-    return _quote(stripped.rstrip("/"))
-
-
-def _quote(text: str) -> str:
-    return "".join("\\" + ch if ch in r".^$*+?()[]{}|\\" else ch for ch in text)
+    base = qualified_path(spark, root)
+    docs = spark.read.text(root, wholetext=True, recursiveFileLookup=True)
+    # file_path is a URL-encoded URI; decode it (a literal '+' stays '+') and drop scheme and authority.
+    decoded = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    path = F.regexp_replace(decoded, r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
+    relative = F.substring(path, len(base) + 2, 1 << 30)
+    return docs.select(relative.alias("doc_id"), F.col("value").alias("text"))
 
 
 def split_lines(docs: DataFrame, text_col: str = "text") -> DataFrame:

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from boardlens.operators import blocks
-from boardlens.sinks.fs import child_dirs, exists
+from boardlens.fs import child_dirs, exists
 
 LINES_SCHEMA = "doc_id STRING, line_no BIGINT, line STRING, fetched_at TIMESTAMP"
 FLUSH_BATCH = 1 << 62
@@ -60,7 +60,8 @@ class ListingStreamParser:
     def _emit(self, ready: DataFrame, batch_id: int) -> None:
         staged = self._table("staged", before=batch_id + 1)
         ready = ready.withColumn("bucket", F.pmod(F.xxhash64("doc_id"), F.lit(self.buckets)))
-        lines = staged.join(F.broadcast(ready.select("doc_id", "bucket")), ["bucket", "doc_id"], "left_semi")
+        # Joining on the bucket partition column lets Spark prune staged buckets.
+        lines = staged.join(ready.select("doc_id", "bucket"), ["bucket", "doc_id"], "left_semi")
         records = blocks.listing_records(lines.select("doc_id", "line_no", "line"))
         records.write.mode("overwrite").parquet(f"{self.root}/records/batch={batch_id}")
         ready.select("doc_id").write.mode("overwrite").parquet(f"{self.root}/emitted/batch={batch_id}")

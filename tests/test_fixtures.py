@@ -225,3 +225,12 @@ def test_split_lines_accepts_every_line_end(spark):
         got.setdefault(r.doc_id, []).append((r.line_no, r.line))
     for doc in ("lf", "crlf", "cr"):
         assert sorted(got[doc]) == [(1, "a"), (2, "b"), (3, ""), (4, "c")]
+
+
+def test_scan_text_docs_handles_encoded_path_characters(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "odd root dir")
+    os.makedirs(os.path.join(root, "crawl 2"))
+    with open(os.path.join(root, "crawl 2", "5 1+2%41é.txt"), "w", encoding="utf-8") as out:
+        out.write("line")
+    got = {r.doc_id: r.text for r in text_docs.scan_text_docs(spark, "file://" + root + "/").collect()}
+    assert got == {"crawl 2/5 1+2%41é.txt": "line"}

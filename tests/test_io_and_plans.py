@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from boardlens.operators import blocks, enrich, reports
 from boardlens.plans import analysis, catalog, feed_jobs, listing_jobs
-from boardlens.sinks import fs
+from boardlens import fs
 from boardlens.sinks.jsonl import RECORD_JSON_KEYS, read_back_record_lines, write_records_jsonl, write_report
 from boardlens.sources.csv_lookup import read_lookup_csv
 from boardlens.sources.json_records import read_json_records
