@@ -17,10 +17,12 @@ def link_tokens(html: Column) -> Column:
 
 
 def listing_url(code: Column, base: str) -> Column:
+    """base || code || '/' || code || '.txt'."""
     return F.concat(F.lit(base), code, F.lit("/"), code, F.lit(".txt"))
 
 
 def listing_dest(code: Column, directory: str) -> Column:
+    """directory || '/' || code || '.txt'."""
     return F.concat(F.lit(directory), F.lit("/"), code, F.lit(".txt"))
 
 

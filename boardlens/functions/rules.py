@@ -36,6 +36,7 @@ class LineRule:
 
     @property
     def whole_line(self) -> str:
+        """The pattern anchored at both ends of the line."""
         return r"\A(?:" + self.pattern + r")\z"
 
     def _guarded(self, line: Column, test: Column, otherwise: Column) -> Column:
@@ -59,6 +60,7 @@ class LineRule:
         return self._guarded(line, F.regexp_extract(line, self.whole_line, self.key_group), F.lit(""))
 
     def group(self, line: Column, index: int) -> Column:
+        """Capture group ``index``, trimmed of characters up to U+0020."""
         return trim_controls(F.regexp_extract(line, self.whole_line, index))
 
 
@@ -107,10 +109,12 @@ def rule_fields(rules: tuple[LineRule, ...]) -> tuple[str, ...]:
 
 
 def match_column(rule: LineRule) -> str:
+    """Name of the helper column holding a rule's match flag."""
     return f"_m_{rule.name}"
 
 
 def key_column(rule: LineRule) -> str:
+    """Name of the helper column holding a rule's key-group capture."""
     return f"_k_{rule.name}"
 
 

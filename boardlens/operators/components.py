@@ -50,5 +50,6 @@ def connected_components(memberships: DataFrame, max_rounds: int = 100) -> DataF
 
 
 def with_component_size(components: DataFrame) -> DataFrame:
+    """Add the number of nodes of each component."""
     sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return components.join(sizes, "component").select("node", "component", "size")

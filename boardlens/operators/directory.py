@@ -59,6 +59,7 @@ class BoardDirectory:
         self.root = root.rstrip("/")
 
     def versions(self) -> list[int]:
+        """Committed snapshot versions, oldest first."""
         done = []
         for name in child_dirs(self.spark, self.root):
             if name.startswith("v=") and name[2:].isdigit() and is_complete_output(self.spark, f"{self.root}/{name}"):
@@ -69,6 +70,7 @@ class BoardDirectory:
         return f"{self.root}/v={version:010d}"
 
     def current(self) -> DataFrame | None:
+        """The newest committed snapshot, or None before the first upsert."""
         versions = self.versions()
         return self.spark.read.parquet(self._path(versions[-1])) if versions else None
 

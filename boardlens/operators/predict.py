@@ -1,7 +1,7 @@
 """Predict a region label for records whose area code the lookup lacks.
 
 A categorical naive Bayes model, trained and applied with DataFrame
-aggregations and joins only (no model or vocabulary is gathered on the driver):
+aggregations and joins only (no model or vocabulary is gathered on the Spark driver):
 
 * training rows are enriched records: features (area code, its two-digit
   prefix, self-reported state, city; a missing value is its own category) and

@@ -36,14 +36,17 @@ def starts_per_year_per_state(enriched: DataFrame) -> DataFrame:
 
 
 def ends_per_year(enriched: DataFrame) -> DataFrame:
+    """Rows per end text (NULL end left out)."""
     return enriched.where(F.col("end").isNotNull()).groupBy("end").agg(F.count(F.lit(1)).alias("count"))
 
 
 def duration_histogram(enriched: DataFrame) -> DataFrame:
+    """Rows per duration, NULL its own group."""
     return enriched.groupBy("duration").agg(F.count(F.lit(1)).alias("boards"))
 
 
 def duration_stats_per_state(enriched: DataFrame) -> DataFrame:
+    """Rows, rows with a duration, and mean, min and max duration per state_code."""
     d = F.col("duration")
     return enriched.groupBy("state_code").agg(
         F.count(F.lit(1)).alias("boards"),
@@ -91,6 +94,7 @@ def starts_per_year_cumulative(per_year: DataFrame) -> DataFrame:
 
 
 def state_share_per_year(per_year_state: DataFrame) -> DataFrame:
+    """count divided by the total count of the same start."""
     total = F.sum("count").over(Window.partitionBy("start"))
     return per_year_state.select("start", "state_code", "count", (F.col("count") / total).cast("double").alias("share"))
 

@@ -27,10 +27,12 @@ REPORT_NAMES = (DUMP, "starts_per_year", "starts_per_year_per_state")
 
 
 def new_run_id() -> str:
+    """A run id: the current time in epoch milliseconds."""
     return str(int(time.time() * 1000))
 
 
 def report_frames(enriched: DataFrame) -> dict[str, tuple[DataFrame, bool]]:
+    """The three reports of a run, in writing order, each with whether it is written as one file."""
     return {
         DUMP: (enriched, False),
         "starts_per_year": (reports.starts_per_year(enriched), True),

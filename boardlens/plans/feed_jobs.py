@@ -52,55 +52,68 @@ def duration_sql_function(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def filter_has_start(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Enriched rows with a start year, projected to (line_id, area_code, state_code, start)."""
     return reports.filter_has_start(_enriched(spark, tables_dir))
 
 
 def starts_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Board starts per start year as written (NULL start left out), over enriched rows."""
     return reports.starts_per_year(_enriched(spark, tables_dir))
 
 
 def starts_per_year_per_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Board starts per (start, lookup state_code); sums over states give starts_per_year."""
     return reports.starts_per_year_per_state(_enriched(spark, tables_dir))
 
 
 def ends_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Board closures per end year as written (NULL end left out), over enriched rows."""
     return reports.ends_per_year(_enriched(spark, tables_dir))
 
 
 def duration_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Enriched rows per years-active duration, NULL, zero and negative durations included."""
     return reports.duration_histogram(_enriched(spark, tables_dir))
 
 
 def duration_stats_per_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per state_code: rows, rows with a duration, and mean, minimum and maximum duration."""
     return reports.duration_stats_per_state(_enriched(spark, tables_dir))
 
 
 def starts_per_year_cumulative(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running total of board starts in start order, for a growth chart."""
     return reports.starts_per_year_cumulative(starts_per_year(spark, tables_dir))
 
 
 def state_share_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each state_code's share of the board starts of its start year."""
     return reports.state_share_per_year(starts_per_year_per_state(spark, tables_dir))
 
 
 def top_states_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five state_codes with most starts in each start year (ties by label)."""
     return reports.top_states_per_year(starts_per_year_per_state(spark, tables_dir))
 
 
 def top_software(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 most named software packages, case and surrounding white space ignored."""
     return reports.top_software(_enriched(spark, tables_dir))
 
 
 def active_boards_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Boards active in each calendar year, from integer start and end years."""
     return reports.active_boards_per_year(_enriched(spark, tables_dir))
 
 
 def report_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first 50 rows of starts_per_year and 20 of starts_per_year_per_state, in start order, ranked."""
     enriched = _enriched(spark, tables_dir)
     return reports.report_preview(reports.starts_per_year(enriched), reports.starts_per_year_per_state(enriched))
 
 
 def chart_payload_per_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per state_code, one chart-ready JSON array of {start, count} in start order."""
     return reports.chart_payload_per_state(starts_per_year_per_state(spark, tables_dir))
 
 
@@ -153,10 +166,12 @@ def area_code_state_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def repeated_phones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Phones on two or more feed lines, with the distinct bodies and names that share them."""
     return feed.repeated_phones(record_feed(spark, tables_dir).select("line_id", "body"))
 
 
 def feed_quality_per_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per written record file: lines, malformed, missing phone, unknown code, time range."""
     return feed.quality_per_source(record_feed(spark, tables_dir), area_codes(spark, tables_dir))
 
 
@@ -172,22 +187,27 @@ def validate_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dedupe_record_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feed with rerun copies removed: one row per distinct body, the smallest line_id kept."""
     return feed.dedupe_bodies(record_feed(spark, tables_dir))
 
 
 def approx_distinct_phones_per_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sketch estimate of distinct phones per state_code, for dashboards over the whole feed."""
     return approx.distinct_phones_per_state(_enriched(spark, tables_dir))
 
 
 def approx_duration_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of duration per state_code."""
     return approx.duration_quantiles(_enriched(spark, tables_dir))
 
 
 def approx_top_software(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Software keys holding at least 1% of enriched rows, with sketch counts."""
     return approx.frequent_software(_enriched(spark, tables_dir))
 
 
 def sample_records_per_state(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+    """Up to 100 enriched rows per state_code, drawn uniformly at random (seeded), for spot checks."""
     return sampling.sample_per_state(_enriched(spark, tables_dir), n=100, seed=seed)
 
 

@@ -14,10 +14,12 @@ def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def extract_link_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every listing-file link token of every page, with its 1-based position; repeats kept."""
     return links.link_codes(_pages(spark, tables_dir))
 
 
 def build_manifest(spark: SparkSession, tables_dir: str, base: str = links.DEFAULT_BASE, directory: str = links.DEFAULT_DIR) -> DataFrame:
+    """One download row (code, url, dest) per distinct link code over all pages."""
     return links.manifest(links.link_codes(_pages(spark, tables_dir)), base, directory)
 
 
@@ -35,4 +37,5 @@ def pending_downloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def crawl_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per index page: distinct codes linked, codes fetched by its crawl, documents and lines."""
     return links.crawl_coverage(_pages(spark, tables_dir), listing_lines(spark, tables_dir).select("doc_id", "line_no"))

@@ -42,12 +42,14 @@ def extract_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def extract_phone_name(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Phone and board name of every distinct line the phone rule matches."""
     return _matched(spark, tables_dir).where(_flag("phone_name")).select(
         "doc_id", "line_no", _group("phone_name", 1).alias("phone"), _group("phone_name", 2).alias("name")
     )
 
 
 def extract_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """City, reported state and years of every distinct line a place rule matches."""
     rng, one = _flag("place_range"), _flag("place_year")
     return _matched(spark, tables_dir).where(rng | one).select(
         "doc_id",
@@ -60,6 +62,7 @@ def extract_location(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def extract_years(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Start (and end) year of every distinct line ending in a bracketed year or range."""
     rng, one = _flag("year_range"), _flag("year")
     return _matched(spark, tables_dir).where(rng | one).select(
         "doc_id",
@@ -70,6 +73,7 @@ def extract_years(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def extract_labelled(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Software and sysop values of every distinct labelled line."""
     sw, so = _flag("software"), _flag("sysop")
     return _matched(spark, tables_dir).where(sw | so).select(
         "doc_id", "line_no", F.when(sw, _group("software", 1)).alias("software"), F.when(so, _group("sysop", 1)).alias("sysop")
@@ -145,6 +149,7 @@ def parse_stats_per_doc(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rule_match_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct lines each line rule matches (separator first), to watch parse coverage."""
     return blocks.rule_match_counts(_lines(spark, tables_dir))
 
 

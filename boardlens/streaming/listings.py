@@ -72,6 +72,7 @@ class ListingStreamParser:
         return docs if emitted is None else docs.join(emitted.select("doc_id"), "doc_id", "left_anti")
 
     def process_batch(self, lines: DataFrame, batch_id: int) -> None:
+        """Stage one micro-batch of lines and emit the documents it completes."""
         self._stage(lines, batch_id)
         docs = self._table("docs", before=batch_id + 1)
         newest = docs.agg(F.max("fetched_at")).first()[0]
@@ -88,6 +89,7 @@ class ListingStreamParser:
         self._emit(self._pending_docs(FLUSH_BATCH).select("doc_id"), FLUSH_BATCH)
 
     def start(self, landing: str, checkpoint: str, available_now: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
+        """Start the stream over a landing folder (by default, process what is there and stop)."""
         reader = self.spark.readStream.schema(LINES_SCHEMA)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -97,6 +99,7 @@ class ListingStreamParser:
         return writer.start()
 
     def records(self) -> DataFrame:
+        """The records emitted so far (all micro-batches and the flush)."""
         table = self._table("records")
         if table is None:
             return self.spark.createDataFrame([], ", ".join(f"`{c}` STRING" if c != "block" else "block BIGINT" for c in blocks.RECORD_COLUMNS))
