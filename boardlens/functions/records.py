@@ -41,6 +41,25 @@ def is_json_object(body: Column) -> Column:
     return F.json_object_keys(body).isNotNull()
 
 
+# The eight text fields plus a column that receives bodies that do not parse
+# as a JSON object. With text-only fields no value can fail its type, so the
+# column is set exactly for bodies that are not one JSON object.
+CHECKED_TEXT_SCHEMA = T.StructType(
+    [T.StructField(name, T.StringType(), True) for name in RECORD_FIELDS]
+    + [T.StructField("_corrupt_record", T.StringType(), True)]
+)
+
+
+def parse_checked(body: Column) -> Column:
+    """Parse a body into the eight text fields and ``_corrupt_record`` in one pass."""
+    return F.from_json(body, CHECKED_TEXT_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record"})
+
+
+def parsed_is_object(parsed: Column) -> Column:
+    """For a :func:`parse_checked` result: whether the body was one JSON object."""
+    return parsed.isNotNull() & parsed.getField("_corrupt_record").isNull()
+
+
 def area_code(phone: Column) -> Column:
     """First three characters of the phone (all of a shorter one)."""
     return F.substring(phone, 1, 3)
