@@ -36,11 +36,6 @@ def record_columns(body: Column, fields=RECORD_SCHEMA.fieldNames()) -> list[Colu
     return [parsed.getField(name).alias(name) for name in fields]
 
 
-def is_json_object(body: Column) -> Column:
-    """True when the body parses as one JSON object."""
-    return F.json_object_keys(body).isNotNull()
-
-
 # The eight text fields plus a column that receives bodies that do not parse
 # as a JSON object. With text-only fields no value can fail its type, so the
 # column is set exactly for bodies that are not one JSON object.
