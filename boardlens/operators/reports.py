@@ -35,6 +35,15 @@ def starts_per_year_per_state(enriched: DataFrame) -> DataFrame:
     )
 
 
+def starts_per_year_from_states(per_year_state: DataFrame) -> DataFrame:
+    """starts_per_year re-aggregated from the (small) per-state report.
+
+    Counts per (start, state_code) summed over state_code are the counts per
+    start, so jobs that need both reports read the enriched rows once.
+    """
+    return per_year_state.groupBy("start").agg(F.sum("count").cast("long").alias("count"))
+
+
 def ends_per_year(enriched: DataFrame) -> DataFrame:
     """Rows per end text (NULL end left out)."""
     return enriched.where(F.col("end").isNotNull()).groupBy("end").agg(F.count(F.lit(1)).alias("count"))

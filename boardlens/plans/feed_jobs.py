@@ -14,7 +14,7 @@ from boardlens.functions.records import area_code
 from boardlens.functions.years import DURATION_SQL_FUNCTION
 from boardlens.functions.text import ws_trim_lower
 from boardlens.operators import approx, components, directory, enrich, feed, predict, reports, sampling
-from boardlens.session import work_path
+from boardlens.session import ensure_checkpoint_dir, work_path
 from boardlens.sources.tables import area_codes, record_feed
 
 
@@ -22,6 +22,16 @@ def _enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
     return enrich.enrich_feed(record_feed(spark, tables_dir).select("line_id", "body"), area_codes(spark, tables_dir))
 
 
+def _state_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """starts_per_year_per_state, computed once and checkpointed.
+
+    Jobs that show both start-count reports derive the per-year one from this
+    small table, so the feed is parsed and aggregated a single time.
+    """
+    ensure_checkpoint_dir(spark)
+    return reports.starts_per_year_per_state(_enriched(spark, tables_dir)).checkpoint()
+
+
 def scan_json_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One typed row per feed line: line_id and the nine-field record."""
     return enrich.parse_records(record_feed(spark, tables_dir).select("line_id", "body"))
@@ -108,8 +118,8 @@ def active_boards_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def report_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first 50 rows of starts_per_year and 20 of starts_per_year_per_state, in start order, ranked."""
-    enriched = _enriched(spark, tables_dir)
-    return reports.report_preview(reports.starts_per_year(enriched), reports.starts_per_year_per_state(enriched))
+    per_state = _state_report(spark, tables_dir)
+    return reports.report_preview(reports.starts_per_year_from_states(per_state), per_state)
 
 
 def chart_payload_per_state(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -119,9 +129,9 @@ def chart_payload_per_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export_chart_payload(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One chart-ready JSON array per start-count report."""
-    enriched = _enriched(spark, tables_dir)
-    per_year = reports.chart_payload(reports.starts_per_year(enriched), ("start", "count"))
-    per_state = reports.chart_payload(reports.starts_per_year_per_state(enriched), ("start", "state_code", "count"))
+    state_report = _state_report(spark, tables_dir)
+    per_year = reports.chart_payload(reports.starts_per_year_from_states(state_report), ("start", "count"))
+    per_state = reports.chart_payload(state_report, ("start", "state_code", "count"))
     return per_year.select(F.lit("starts_per_year").alias("report"), "payload").unionByName(
         per_state.select(F.lit("starts_per_year_per_state").alias("report"), "payload")
     )
