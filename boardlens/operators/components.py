@@ -32,7 +32,8 @@ def connected_components(memberships: DataFrame, max_rounds: int = 100) -> DataF
     spark = memberships.sparkSession
     ensure_checkpoint_dir(spark)
     edges = memberships.select("node", "key").distinct().checkpoint()
-    labels = edges.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
+    # Every node starts as its own label; this is cheap to derive from the stored edges.
+    labels = edges.select("node").distinct().withColumn("label", F.col("node"))
     for _ in range(max_rounds):
         key_label = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("label"))
         node_label = edges.join(key_label, "key").groupBy("node").agg(F.min("label").alias("label"))

@@ -10,17 +10,22 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread_over_cores(df: DataFrame) -> DataFrame:
-    """Spread a scan with fewer splits than the session has cores over all cores.
+SMALL_INPUT_SPLITS = 64
+
+
+def spread_over_cores(df: DataFrame, max_splits: int = SMALL_INPUT_SPLITS) -> DataFrame:
+    """Spread a small scan with fewer splits than the session has cores over all cores.
 
     Parquet splits at row-group boundaries, so a small file stored as one row
     group is read by one task, and everything up to the first shuffle (here,
-    JSON parsing of every body) would run in that task. A large input already
-    has at least as many splits as cores and is returned unchanged, with no
-    extra shuffle.
+    JSON parsing of every body) would run in that task. Only scans of at most
+    ``max_splits`` splits are spread: a large input keeps its splits (each
+    already a sizeable task) and gets no extra shuffle, whatever the cluster's
+    core count.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    splits = df.rdd.getNumPartitions()
+    if splits >= cores or splits > max_splits:
         return df
     return df.repartition(cores)
 

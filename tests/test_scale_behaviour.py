@@ -57,6 +57,7 @@ def test_spreading_only_touches_scans_with_too_few_splits(spark, scratch_dir):
     assert spread_over_cores(one).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
     many = spark.range(0, 1000, numPartitions=spark.sparkContext.defaultParallelism * 2)
     assert spread_over_cores(many) is many
+    assert spread_over_cores(one, max_splits=0) is one
 
 
 def test_streamed_directory_keeps_newest_row_per_phone(spark, scratch_dir):
