@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from boardlens.functions.records import area_code
@@ -222,3 +222,38 @@ def listings_start_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     derived = records.select(area_code(F.col("phone")).alias("area_code"), "start")
     joined = enrich.join_area_state(derived, area_codes(spark, tables_dir))
     return reports.starts_per_year_per_state(joined)
+
+
+def listing_changes_between_crawls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Phones added, removed and kept between consecutive downloads of each listing file.
+
+    Downloads of one file name (the text after the last '/' of doc_id) are
+    ordered by fetched_at, then doc_id. For every download with an earlier
+    one: added = distinct phones of its records absent from the previous
+    download's records, removed = the reverse, kept = phones in both.
+    """
+    lines = listing_lines(spark, tables_dir)
+    docs = lines.groupBy("doc_id").agg(F.max("fetched_at").alias("fetched_at")).withColumn(
+        "file_name", F.regexp_extract(F.col("doc_id"), r"([^/]*)$", 1)
+    )
+    order = Window.partitionBy("file_name").orderBy("fetched_at", "doc_id")
+    pairs = docs.select("doc_id", F.lag("doc_id").over(order).alias("previous_doc_id")).where(
+        F.col("previous_doc_id").isNotNull()
+    )
+    phones = blocks.listing_records(lines.select("doc_id", "line_no", "line")).select("doc_id", "phone").distinct()
+    now = pairs.join(phones, "doc_id").select("doc_id", "previous_doc_id", "phone", F.lit(True).alias("in_now"))
+    before = pairs.join(phones.withColumnRenamed("doc_id", "previous_doc_id"), "previous_doc_id").select(
+        "doc_id", "previous_doc_id", "phone", F.lit(True).alias("in_before")
+    )
+    both = now.join(before, ["doc_id", "previous_doc_id", "phone"], "full_outer")
+    counts = both.groupBy("doc_id", "previous_doc_id").agg(
+        F.count(F.when(F.col("in_now") & F.col("in_before").isNull(), 1)).alias("added"),
+        F.count(F.when(F.col("in_before") & F.col("in_now").isNull(), 1)).alias("removed"),
+        F.count(F.when(F.col("in_now") & F.col("in_before"), 1)).alias("kept"),
+    )
+    zero = F.lit(0).cast("long")
+    return pairs.join(counts, ["doc_id", "previous_doc_id"], "left").select(
+        "doc_id", "previous_doc_id",
+        F.coalesce("added", zero).alias("added"), F.coalesce("removed", zero).alias("removed"),
+        F.coalesce("kept", zero).alias("kept"),
+    )

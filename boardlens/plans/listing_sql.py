@@ -226,3 +226,21 @@ SELECT p.page_id,
           WHERE starts_with(d.doc_id, 'crawl-' || CAST(p.page_id AS VARCHAR) || '/')) AS lines
 FROM index_pages p
 """
+
+LISTING_CHANGES_BETWEEN_CRAWLS_SQL = _with(
+    """, docs AS (
+         SELECT doc_id, max(fetched_at) AS fetched_at, regexp_extract(doc_id, '([^/]*)$', 1) AS file_name
+         FROM listing_lines GROUP BY doc_id),
+       pairs AS (
+         SELECT doc_id, lag(doc_id) OVER (PARTITION BY file_name ORDER BY fetched_at, doc_id) AS previous_doc_id
+         FROM docs),
+       phones AS (SELECT DISTINCT doc_id, phone FROM listing_records)
+       SELECT p.doc_id, p.previous_doc_id,
+              (SELECT count(*) FROM phones a WHERE a.doc_id = p.doc_id
+                 AND a.phone NOT IN (SELECT phone FROM phones b WHERE b.doc_id = p.previous_doc_id)) AS added,
+              (SELECT count(*) FROM phones b WHERE b.doc_id = p.previous_doc_id
+                 AND b.phone NOT IN (SELECT phone FROM phones a WHERE a.doc_id = p.doc_id)) AS removed,
+              (SELECT count(*) FROM phones a WHERE a.doc_id = p.doc_id
+                 AND a.phone IN (SELECT phone FROM phones b WHERE b.doc_id = p.previous_doc_id)) AS kept
+       FROM pairs p WHERE p.previous_doc_id IS NOT NULL"""
+)

@@ -64,3 +64,9 @@ CASES = {
 def test_job_matches_reference_sql(spark, name, folder):
     job, sql = CASES[name]
     assert_same(job(spark, tables_dir(folder)), duck(folder), sql)
+
+
+def test_listing_changes_between_crawls_matches_reference_sql(spark):
+    # Only the largest folder holds several crawls of the same listing files.
+    job = listing_jobs.listing_changes_between_crawls(spark, tables_dir("sf0.1"))
+    assert_same(job, duck("sf0.1"), listing_sql.LISTING_CHANGES_BETWEEN_CRAWLS_SQL)
