@@ -11,20 +11,27 @@ from boardlens.fs import qualified_path
 LINE_END = r"\r\n|\n|\r"
 
 
-def scan_text_docs(spark: SparkSession, root: str) -> DataFrame:
+def scan_text_docs(spark: SparkSession, root: str, encoding: str | None = None) -> DataFrame:
     """One row per file below ``root`` (any depth): doc_id = relative path, text = content.
 
     Each file is read whole, so a document is one row; parallelism is per file.
     Files whose names start with '_' or '.' are skipped, as by every Spark file
-    source.
+    source. Text is read as UTF-8 unless ``encoding`` names another charset
+    (old listings are often Latin-1 or a DOS code page); then the bytes are
+    read with the binary file source and decoded.
     """
     base = qualified_path(spark, root)
-    docs = spark.read.text(root, wholetext=True, recursiveFileLookup=True)
-    # file_path is a URL-encoded URI; decode it (a literal '+' stays '+') and drop scheme and authority.
-    decoded = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    path = F.regexp_replace(decoded, r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
-    relative = F.substring(path, len(base) + 2, 1 << 30)
-    return docs.select(relative.alias("doc_id"), F.col("value").alias("text"))
+    if encoding is None:
+        docs = spark.read.text(root, wholetext=True, recursiveFileLookup=True)
+        path, text = F.col("_metadata.file_path"), F.col("value")
+    else:
+        docs = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+        path, text = F.col("path"), F.decode(F.col("content"), encoding)
+    # The path is a URL-encoded URI; decode it (a literal '+' stays '+') and drop scheme and authority.
+    decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    local = F.regexp_replace(decoded, r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
+    relative = F.substring(local, len(base) + 2, 1 << 30)
+    return docs.select(relative.alias("doc_id"), text.alias("text"))
 
 
 def split_lines(docs: DataFrame, text_col: str = "text") -> DataFrame:

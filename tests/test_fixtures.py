@@ -234,3 +234,12 @@ def test_scan_text_docs_handles_encoded_path_characters(spark, scratch_dir):
         out.write("line")
     got = {r.doc_id: r.text for r in text_docs.scan_text_docs(spark, "file://" + root + "/").collect()}
     assert got == {"crawl 2/5 1+2%41é.txt": "line"}
+
+
+def test_scan_text_docs_decodes_a_named_charset(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "latin1 docs")
+    os.makedirs(os.path.join(root, "crawl-9"))
+    with open(os.path.join(root, "crawl-9", "617.txt"), "wb") as out:
+        out.write("Montréal, QC (1990)\nSão Paulo".encode("latin-1"))
+    got = {r.doc_id: r.text for r in text_docs.scan_text_docs(spark, root, encoding="ISO-8859-1").collect()}
+    assert got == {"crawl-9/617.txt": "Montréal, QC (1990)\nSão Paulo"}
