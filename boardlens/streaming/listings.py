@@ -83,7 +83,7 @@ class ListingStreamParser:
         self._emit(ready, batch_id)
 
     def flush(self) -> None:
-        """Emit every staged document not emitted yet (the input has ended)."""
+        """Emit every staged document not emitted yet; call once the input has ended."""
         if self._table("docs") is None:
             return
         self._emit(self._pending_docs(FLUSH_BATCH).select("doc_id"), FLUSH_BATCH)
