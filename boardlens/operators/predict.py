@@ -23,6 +23,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from boardlens.session import ensure_checkpoint_dir
+
 FEATURES = ("area_code", "area_prefix", "state", "city")
 MISSING = "\u0000"
 
@@ -44,7 +46,9 @@ def train(labelled: DataFrame, id_col: str = "line_id", alpha: float = 1.0) -> t
     """
     rows = labelled.where(F.col("label").isNotNull()).select(id_col, "label", *[f for f in FEATURES if f != "area_prefix"])
     fv = feature_rows(rows, id_col).join(rows.select(id_col, "label"), id_col)
-    counts = fv.groupBy("feature", "value", "label").agg(F.count(F.lit(1)).alias("c"))
+    # The counts are small (values x labels) and feed every model table; store them once.
+    ensure_checkpoint_dir(labelled.sparkSession)
+    counts = fv.groupBy("feature", "value", "label").agg(F.count(F.lit(1)).alias("c")).checkpoint()
     vocab = counts.groupBy("feature").agg(F.count_distinct("value").alias("v"))
     per_label_feature = counts.groupBy("feature", "label").agg(F.sum("c").alias("n"))
     unseen = per_label_feature.join(vocab, "feature").groupBy("label").agg(
