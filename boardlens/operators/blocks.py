@@ -11,8 +11,10 @@ document is never processed by a single task. Lines are bucketed into chunks of
 chunk)``; that shuffle also removes repeated copies of a line. Each chunk counts
 its own separators with a window, a small per-chunk table turns the counts into
 offsets (one row per chunk), and block = offset + separators earlier in the
-chunk. Assembly then groups by ``(doc_id, block)`` with partial aggregation, so
-only one partial record per block and map task crosses the second shuffle.
+chunk. Assembly folds each block inside the same sorted partitions with a
+running ``last(..., ignorenulls)`` window (no second sort of the lines) and keeps
+one row per block end; only those rows cross the second shuffle, grouped by
+``(doc_id, block)``, which also joins the pieces of blocks spanning chunks.
 """
 
 from __future__ import annotations
@@ -48,36 +50,43 @@ def clean_lines(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> Dat
     return _prepared(lines, chunk_lines).repartition("doc_id", "chunk").distinct()
 
 
-def segment(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES, separator: str = SEPARATOR) -> DataFrame:
-    """Cleaned lines with ``is_separator`` and ``block``.
+def _local_blocks(lines: DataFrame, chunk_lines: int, separator: str) -> DataFrame:
+    """Cleaned lines with ``is_separator`` and ``local_block``: separators earlier in the chunk."""
+    cleaned = clean_lines(lines, chunk_lines).withColumn("is_separator", F.col("line") == F.lit(separator))
+    in_chunk = Window.partitionBy("doc_id", "chunk").orderBy("line_no")
+    earlier = F.sum(F.col("is_separator").cast("long")).over(in_chunk.rowsBetween(Window.unboundedPreceding, -1))
+    return cleaned.withColumn("local_block", F.coalesce(earlier, F.lit(0).cast("long")))
 
-    block = number of separator lines of the same document with a smaller
-    line_no; a separator belongs to the block it closes. The per-chunk
-    separator counts come from a separate aggregate over the input whose
-    map-side step keeps only separator line numbers, so the line text crosses
-    the network once.
+
+def _chunk_offsets(lines: DataFrame, chunk_lines: int, separator: str) -> DataFrame:
+    """(doc_id, chunk, offset): separators of the document in earlier chunks.
+
+    Counted from the input with a distinct count whose map-side step keeps
+    only separator line numbers, so this branch ships almost no data.
     """
     is_sep = F.col("line") == F.lit(separator)
-    cleaned = clean_lines(lines, chunk_lines).withColumn("is_separator", is_sep)
-    sep = F.col("is_separator").cast("long")
-    in_chunk = Window.partitionBy("doc_id", "chunk").orderBy("line_no")
-    local = cleaned.withColumn(
-        "seps_before",
-        F.coalesce(F.sum(sep).over(in_chunk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0).cast("long")),
-    )
     per_chunk = (
         _prepared(lines.select("doc_id", "line_no", "line"), chunk_lines)
         .groupBy("doc_id", "chunk")
         .agg(F.count_distinct(F.when(is_sep, F.col("line_no"))).alias("chunk_seps"))
     )
     earlier = Window.partitionBy("doc_id").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_chunk.select(
+    return per_chunk.select(
         "doc_id", "chunk", F.coalesce(F.sum("chunk_seps").over(earlier), F.lit(0).cast("long")).alias("offset")
     )
+
+
+def segment(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES, separator: str = SEPARATOR) -> DataFrame:
+    """Cleaned lines with ``is_separator`` and ``block``.
+
+    block = number of separator lines of the same document with a smaller
+    line_no; a separator belongs to the block it closes.
+    """
+    local = _local_blocks(lines, chunk_lines, separator)
     return (
-        local.join(offsets, ["doc_id", "chunk"], "inner")
-        .withColumn("block", (F.col("offset") + F.col("seps_before")).cast("long"))
-        .drop("offset", "seps_before")
+        local.join(_chunk_offsets(lines, chunk_lines, separator), ["doc_id", "chunk"], "inner")
+        .withColumn("block", (F.col("offset") + F.col("local_block")).cast("long"))
+        .drop("offset", "local_block")
     )
 
 
@@ -116,19 +125,67 @@ def extract_fields(lines: DataFrame, rules: tuple[LineRule, ...] = LISTING_RULES
     return keyed.withColumns(values).drop(*helper)
 
 
-def block_summaries(fields: DataFrame, rules: tuple[LineRule, ...] = LISTING_RULES) -> DataFrame:
-    """One row per (doc_id, block): the folded fields, ``closed``, ``lines``
-    and, when the input carries it, the latest ``fetched_at``.
+def _block_ends(fields: DataFrame, names: tuple[str, ...]) -> DataFrame:
+    """One row per block end inside each chunk, with the block's fields folded so far.
+
+    Runs in the (doc_id, chunk) partitions already sorted by line_no: a running
+    ``last(..., ignorenulls)`` per field, tagged with the local block that set
+    it, gives the block's latest value at every line. Rows are kept at each
+    separator (a closed block) and at the chunk's last line (a block that may
+    continue in the next chunk). Nothing is shuffled or re-sorted here.
+    """
+    in_chunk = Window.partitionBy("doc_id", "chunk").orderBy("line_no")
+    running = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    tagged = {
+        f"_t_{f}": F.last(
+            F.when(F.col(f).isNotNull(), F.struct(F.col("local_block").alias("b"), F.col(f).alias("v"))), ignorenulls=True
+        ).over(running)
+        for f in names
+    }
+    folded = fields.withColumns(
+        {"_pos": F.row_number().over(in_chunk), "_next": F.lead("line_no").over(in_chunk), **tagged}
+    )
+    chunk_end = F.col("_next").isNull()
+    values = {f: F.when(F.col(f"_t_{f}.b") == F.col("local_block"), F.col(f"_t_{f}.v")) for f in names}
+    extra = ["fetched_at"] if "fetched_at" in fields.columns else []
+    return folded.where(F.col("is_separator") | chunk_end).select(
+        "doc_id", "chunk", "local_block", "line_no", *extra,
+        F.col("is_separator").alias("closed"),
+        F.when(chunk_end, F.col("_pos")).otherwise(F.lit(0)).cast("long").alias("chunk_lines"),
+        *[values[f].alias(f) for f in names],
+    )
+
+
+def block_summaries(
+    lines: DataFrame,
+    rules: tuple[LineRule, ...] = LISTING_RULES,
+    chunk_lines: int = DEFAULT_CHUNK_LINES,
+    separator: str = SEPARATOR,
+) -> DataFrame:
+    """One row per (doc_id, block): folded fields, ``closed``, and line counts.
 
     A field takes the value from the block's last line that set it (empty
     strings included); a block is ``closed`` when it holds its separator.
+    ``chunk_lines`` (the lines of a chunk, on the row ending it) sums to the
+    document's line count, and ``fetched_at`` is kept when present.
+
+    Lines are folded inside their sorted (doc_id, chunk) partitions, leaving
+    one row per block end; only those rows (about one per block, not per
+    line) are grouped by (doc_id, block), which also joins the pieces of a
+    block that spans chunks.
     """
-    aggs = [
-        F.max_by(F.col(f), F.when(F.col(f).isNotNull(), F.col("line_no"))).alias(f) for f in rule_fields(rules)
-    ] + [F.max(F.col("is_separator")).alias("closed"), F.count(F.lit(1)).alias("lines")]
-    if "fetched_at" in fields.columns:
-        aggs.append(F.max("fetched_at").alias("fetched_at"))
-    return fields.groupBy("doc_id", "block").agg(*aggs)
+    names = rule_fields(rules)
+    local = _local_blocks(lines, chunk_lines, separator)
+    ends = _block_ends(extract_fields(local, rules), names).join(
+        _chunk_offsets(lines, chunk_lines, separator), ["doc_id", "chunk"], "inner"
+    ).withColumn("block", (F.col("offset") + F.col("local_block")).cast("long"))
+    extra = ["fetched_at"] if "fetched_at" in lines.columns else []
+    return ends.groupBy("doc_id", "block").agg(
+        *[F.max_by(F.col(f), F.when(F.col(f).isNotNull(), F.col("line_no"))).alias(f) for f in names],
+        F.max("closed").alias("closed"),
+        F.sum("chunk_lines").alias("chunk_lines"),
+        *[F.max(c).alias(c) for c in extra],
+    )
 
 
 def is_record(keep_unterminated: bool = False, required: str = "phone"):
@@ -137,32 +194,16 @@ def is_record(keep_unterminated: bool = False, required: str = "phone"):
     return keep if keep_unterminated else keep & F.col("closed")
 
 
-def assemble(
-    fields: DataFrame,
-    rules: tuple[LineRule, ...] = LISTING_RULES,
-    keep_unterminated: bool = False,
-    required: str = "phone",
-) -> DataFrame:
-    """Fold each block's lines into one record; a field keeps its last value.
-
-    ``fields`` holds doc_id, line_no, block, is_separator and the rule fields.
-    Rows are kept when ``required`` is neither NULL nor empty, and, unless
-    ``keep_unterminated``, only for closed blocks.
-    """
-    return block_summaries(fields, rules).where(is_record(keep_unterminated, required))
-
-
 def document_stats(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
     """Per document: distinct lines, separators, records, unclosed end, fetch time.
 
-    Computed from the block summaries in the same pass as the parse: the last
-    block of a document is unclosed exactly when its last line is not a
-    separator.
+    Computed from the block summaries in the same pass as the parse: every
+    closed block holds exactly one separator, and the document's last block is
+    unclosed exactly when its last line is not a separator.
     """
-    segmented = segment(lines.select("doc_id", "line_no", "line", "fetched_at"), chunk_lines)
-    summaries = block_summaries(extract_fields(segmented))
+    summaries = block_summaries(lines.select("doc_id", "line_no", "line", "fetched_at"), chunk_lines=chunk_lines)
     return summaries.groupBy("doc_id").agg(
-        F.sum("lines").alias("lines"),
+        F.sum("chunk_lines").alias("lines"),
         F.count(F.when(F.col("closed"), 1)).alias("separators"),
         F.count(F.when(is_record(), 1)).alias("records"),
         (~F.max_by(F.col("closed"), F.col("block"))).alias("unclosed"),
@@ -176,9 +217,9 @@ def parse_records(
     keep_unterminated: bool = False,
     chunk_lines: int = DEFAULT_CHUNK_LINES,
 ) -> DataFrame:
-    """Listing lines to board records keyed by (doc_id, block)."""
-    segmented = segment(lines.select("doc_id", "line_no", "line"), chunk_lines)
-    return assemble(extract_fields(segmented, rules), rules, keep_unterminated)
+    """Listing lines to board records keyed by (doc_id, block), with ``closed``."""
+    summaries = block_summaries(lines.select("doc_id", "line_no", "line"), rules, chunk_lines)
+    return summaries.where(is_record(keep_unterminated)).drop("chunk_lines")
 
 
 RECORD_COLUMNS = ("doc_id", "block", "phone", "name", "city", "state", "start", "end", "software", "sysop")
