@@ -150,3 +150,10 @@ def test_sample_uses_partial_top_n_before_the_shuffle(spark):
     df = feed_jobs.sample_records_per_state(spark, tables_dir("sf0.01"))
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in text
+
+
+def test_listing_parse_shuffles_lines_once(spark):
+    lines = spark.read.parquet(tables_dir("sf0.01") + "/listing_lines.parquet").select("doc_id", "line_no", "line")
+    text = plan_text(blocks.listing_records(lines))
+    assert text.count("REPARTITION_BY_COL") == 1
+    assert "EvalPython" not in text
