@@ -58,13 +58,13 @@ class BoardDirectory:
         self.spark = spark
         self.root = root.rstrip("/")
 
+    def _all_versions(self) -> list[int]:
+        names = child_dirs(self.spark, self.root)
+        return sorted(int(n[2:]) for n in names if n.startswith("v=") and n[2:].isdigit())
+
     def versions(self) -> list[int]:
-        """Committed snapshot versions, oldest first."""
-        done = []
-        for name in child_dirs(self.spark, self.root):
-            if name.startswith("v=") and name[2:].isdigit() and is_complete_output(self.spark, f"{self.root}/{name}"):
-                done.append(int(name[2:]))
-        return sorted(done)
+        """Committed snapshot versions, oldest first (a write that died midway has no _SUCCESS)."""
+        return [v for v in self._all_versions() if is_complete_output(self.spark, self._path(v))]
 
     def _path(self, version: int) -> str:
         return f"{self.root}/v={version:010d}"
@@ -75,9 +75,13 @@ class BoardDirectory:
         return self.spark.read.parquet(self._path(versions[-1])) if versions else None
 
     def upsert(self, updates: DataFrame) -> int:
-        """Merge directory-shaped rows; creates the table when absent. Returns the new version."""
-        versions = self.versions()
-        version = (versions[-1] + 1) if versions else 1
+        """Merge directory-shaped rows; creates the table when absent. Returns the new version.
+
+        The new version number follows every existing snapshot folder, so a
+        folder left by a failed write is never reused.
+        """
+        existing = self._all_versions()
+        version = (existing[-1] + 1) if existing else 1
         merge(self.current(), updates).write.parquet(self._path(version))
         return version
 

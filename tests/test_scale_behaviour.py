@@ -76,3 +76,18 @@ def test_streamed_directory_keeps_newest_row_per_phone(spark, scratch_dir):
     streams.merge_board_directory(spark, landing, root, cp).awaitTermination()
     rows = BoardDirectory(spark, root).current().collect()
     assert [(r.phone, r.line_id, r.name) for r in rows] == [("512-555-0001", 4, "tie, larger id")]
+
+
+def test_directory_skips_a_snapshot_left_by_a_failed_write(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "dir-with-failed-write")
+    table = BoardDirectory(spark, root)
+    ddl = "line_id long, source string, written_at timestamp, body string"
+    # A made-up board record for the test.
+    rows = [(1, "runs/1/output.json", datetime.datetime(2026, 1, 1), '{"phone":"212-555-0001","name":"A"}')]
+    table.upsert_feed(spark.createDataFrame(rows, ddl))
+    # A snapshot folder without _SUCCESS, as a write that died midway leaves it.
+    spark.range(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(root + "/v=0000000002")
+    assert table.versions() == [1]
+    assert table.upsert_feed(spark.createDataFrame(rows, ddl)) == 3
+    assert table.versions() == [1, 3]
+    assert table.current().count() == 1
