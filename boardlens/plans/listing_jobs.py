@@ -179,26 +179,23 @@ def phone_history_across_crawls(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def reconcile_listings_with_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Phone by phone: records in listings, records in the feed, and a shared name."""
-    listed = parse_listings_records(spark, tables_dir).select("phone", "name")
-    fed = parse_feed_records(record_feed(spark, tables_dir).select("line_id", "body")).select("phone", "name")
-    fed = fed.where(F.col("phone").isNotNull() & (F.col("phone") != ""))
-    l_counts = listed.groupBy("phone").agg(F.count(F.lit(1)).alias("in_listings"))
-    f_counts = fed.groupBy("phone").agg(F.count(F.lit(1)).alias("in_feed"))
-    shared = (
-        listed.where(F.col("name").isNotNull()).select("phone", "name").distinct()
-        .join(fed.where(F.col("name").isNotNull()).select("phone", "name").distinct(), ["phone", "name"])
-        .select("phone").distinct().withColumn("same_name", F.lit(True))
+    """Phone by phone: records in listings, records in the feed, and a shared name.
+
+    Both sides are tagged and unioned, then counted per (phone, name) and per
+    phone, so each side is parsed once.
+    """
+    listed = parse_listings_records(spark, tables_dir).select(
+        "phone", "name", F.lit(1).alias("l"), F.lit(0).alias("f")
     )
-    return (
-        l_counts.join(f_counts, "phone", "full_outer")
-        .join(shared, "phone", "left")
-        .select(
-            "phone",
-            F.coalesce(F.col("in_listings"), F.lit(0)).cast("long").alias("in_listings"),
-            F.coalesce(F.col("in_feed"), F.lit(0)).cast("long").alias("in_feed"),
-            F.coalesce(F.col("same_name"), F.lit(False)).alias("same_name"),
-        )
+    fed = parse_feed_records(record_feed(spark, tables_dir).select("line_id", "body")).where(
+        F.col("phone").isNotNull() & (F.col("phone") != "")
+    ).select("phone", "name", F.lit(0).alias("l"), F.lit(1).alias("f"))
+    per_name = listed.unionByName(fed).groupBy("phone", "name").agg(F.sum("l").alias("l"), F.sum("f").alias("f"))
+    shared = F.col("name").isNotNull() & (F.col("l") > 0) & (F.col("f") > 0)
+    return per_name.groupBy("phone").agg(
+        F.sum("l").cast("long").alias("in_listings"),
+        F.sum("f").cast("long").alias("in_feed"),
+        F.max(shared).alias("same_name"),
     )
 
 
@@ -240,15 +237,20 @@ def listing_changes_between_crawls(spark: SparkSession, tables_dir: str) -> Data
     pairs = docs.select("doc_id", F.lag("doc_id").over(order).alias("previous_doc_id")).where(
         F.col("previous_doc_id").isNotNull()
     )
-    phones = blocks.listing_records(lines.select("doc_id", "line_no", "line")).select("doc_id", "phone").distinct()
-    now = pairs.join(phones, "doc_id").select("doc_id", "previous_doc_id", "phone", F.lit(True).alias("in_now"))
-    before = pairs.join(phones.withColumnRenamed("doc_id", "previous_doc_id"), "previous_doc_id").select(
-        "doc_id", "previous_doc_id", "phone", F.lit(True).alias("in_before")
+    phones = blocks.listing_records(lines.select("doc_id", "line_no", "line")).select(
+        F.col("doc_id").alias("key"), "phone"
+    ).distinct()
+    # Each download takes part twice: as the newer side of its own pair and as
+    # the older side of the next one; one join tags every phone with its roles.
+    roles = pairs.select(F.col("doc_id").alias("key"), "doc_id", "previous_doc_id", F.lit(True).alias("newer")).unionByName(
+        pairs.select(F.col("previous_doc_id").alias("key"), "doc_id", "previous_doc_id", F.lit(False).alias("newer"))
+    )
+    per_phone = phones.join(roles, "key").groupBy("doc_id", "previous_doc_id", "phone").agg(
+        F.max(F.col("newer")).alias("in_now"), F.max(~F.col("newer")).alias("in_before")
     )
-    both = now.join(before, ["doc_id", "previous_doc_id", "phone"], "full_outer")
-    counts = both.groupBy("doc_id", "previous_doc_id").agg(
-        F.count(F.when(F.col("in_now") & F.col("in_before").isNull(), 1)).alias("added"),
-        F.count(F.when(F.col("in_before") & F.col("in_now").isNull(), 1)).alias("removed"),
+    counts = per_phone.groupBy("doc_id", "previous_doc_id").agg(
+        F.count(F.when(F.col("in_now") & ~F.col("in_before"), 1)).alias("added"),
+        F.count(F.when(F.col("in_before") & ~F.col("in_now"), 1)).alias("removed"),
         F.count(F.when(F.col("in_now") & F.col("in_before"), 1)).alias("kept"),
     )
     zero = F.lit(0).cast("long")

@@ -23,8 +23,12 @@ def spread_over_cores(df: DataFrame, max_splits: int = SMALL_INPUT_SPLITS) -> Da
     already a sizeable task) and gets no extra shuffle, whatever the cluster's
     core count.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    splits = df.rdd.getNumPartitions()
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as it is.
+        return df
     if splits >= cores or splits > max_splits:
         return df
     return df.repartition(cores)
