@@ -4,18 +4,16 @@ import json
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
-from boardlens.operators import blocks, enrich, reports
-from boardlens.plans import analysis, catalog, feed_jobs, listing_jobs
 from boardlens import fs
+from boardlens.operators import blocks, enrich, reports
+from boardlens.plans import analysis, catalog, feed_jobs, feed_sql, listing_jobs, listing_sql
 from boardlens.sinks.jsonl import RECORD_JSON_KEYS, read_back_record_lines, write_records_jsonl, write_report
 from boardlens.sources.csv_lookup import read_lookup_csv
 from boardlens.sources.json_records import read_json_records
 from boardlens.sources.json_report import COUNT_REPORT_SCHEMAS, read_report
 from tests.compare import assert_same
 from tests.conftest import duck, tables_dir
-from boardlens.plans import feed_sql, listing_sql
 
 
 def plan_text(df):
