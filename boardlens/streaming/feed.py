@@ -11,7 +11,6 @@ from boardlens.operators import enrich, reports
 from boardlens.operators.directory import BoardDirectory
 
 FEED_SCHEMA = "line_id BIGINT, source STRING, written_at TIMESTAMP, body STRING"
-LOOKUP_SCHEMA = "area_code STRING, state_code STRING"
 PAGES_SCHEMA = "page_id BIGINT, fetched_at TIMESTAMP, url STRING, html STRING"
 
 
@@ -104,10 +103,17 @@ def merge_board_directory(spark: SparkSession, landing: str, directory_root: str
 
 
 def new_link_codes(spark: SparkSession, landing: str, table: str, checkpoint: str, available_now: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
-    """Per listing code: the first page (by fetch time, then page id) and pages listing it."""
+    """Per listing code: the first page (by fetch time, then page id) and pages listing it.
+
+    Each fetched page is one row with its own page_id, and the file source
+    hands every row over once, so repeats can only occur inside a page: they
+    are removed per row (array_distinct) and no per-page state is kept. The
+    only state is one running aggregate per code.
+    """
     pages = read_landing(spark, landing, PAGES_SCHEMA, files_per_batch)
-    tokens = pages.select("page_id", "fetched_at", F.explode(link_tokens(F.col("html"))).alias("code"))
-    per_page = tokens.dropDuplicates(["page_id", "code"])
+    per_page = pages.select(
+        "page_id", "fetched_at", F.explode(F.array_distinct(link_tokens(F.col("html")))).alias("code")
+    )
     codes = per_page.groupBy("code").agg(
         F.min(F.struct("fetched_at", "page_id")).alias("first"), F.count(F.lit(1)).alias("pages")
     )

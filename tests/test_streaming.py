@@ -117,10 +117,10 @@ def test_new_link_codes_first_page_and_page_counts(spark, scratch_dir):
     land(spark, [(2, T0 + datetime.timedelta(days=1), "u", '<a href="1/201.txt">201.txt</a> 305.txt')], ddl, landing)
     land(spark, [(1, T0, "u", "201.txt 201.txt"), (3, T0, "u", None)], ddl, landing)
     streams.new_link_codes(spark, landing, table, cp, files_per_batch=1).awaitTermination()
-    land(spark, [(1, T0, "u", "201.txt 201.txt")], ddl, landing)
+    land(spark, [(4, T0 - datetime.timedelta(days=1), "u", "305.txt")], ddl, landing)
     streams.new_link_codes(spark, landing, table, cp, files_per_batch=1).awaitTermination()
     got = {r.code: (r.first_page_id, r.pages) for r in spark.read.parquet(table).collect()}
-    assert got == {"201": (1, 2), "305": (2, 1)}
+    assert got == {"201": (1, 2), "305": (4, 2)}
 
 
 def test_separator_constant_is_the_listing_separator():
