@@ -37,7 +37,6 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(app_name=f"boardlens-{args.job}", conf=conf)
     result = find_job(args.job)(spark, args.tables)
     result.write.mode(args.mode).format(args.format).save(args.out)
-    spark.stop()
 
 
 if __name__ == "__main__":
