@@ -155,3 +155,8 @@ def test_listing_parse_shuffles_lines_once(spark):
     text = plan_text(blocks.listing_records(lines))
     assert text.count("REPARTITION_BY_COL") == 1
     assert "EvalPython" not in text
+
+
+def test_document_stats_shuffle_lines_once(spark):
+    lines = spark.read.parquet(tables_dir("sf0.01") + "/listing_lines.parquet")
+    assert plan_text(blocks.document_stats(lines)).count("REPARTITION_BY_COL") == 1
