@@ -240,3 +240,29 @@ SOFTWARE_STARTS_PER_YEAR_SQL = _with(
     """SELECT start, lower(regexp_replace(software, '^\\s+|\\s+$', '', 'g')) AS software_key, count(*) AS boards
        FROM enriched WHERE start IS NOT NULL AND software IS NOT NULL GROUP BY 1, 2"""
 )
+
+# Chart arrays: one compact JSON object per report row, in start order (then
+# state_code with a missing one first); a NULL value leaves its key out.
+_PER_STATE = """(SELECT start, state_code, count(*) AS count FROM enriched
+                 WHERE start IS NOT NULL GROUP BY start, state_code)"""
+
+CHART_PAYLOAD_PER_STATE_SQL = _with(
+    f"""SELECT state_code,
+              '[' || string_agg('{{"start":' || to_json(start) || ',"count":' || CAST(count AS VARCHAR) || '}}', ','
+                                ORDER BY start) || ']' AS payload
+       FROM {_PER_STATE} GROUP BY state_code"""
+)
+
+EXPORT_CHART_PAYLOAD_SQL = _with(
+    f"""SELECT 'starts_per_year' AS report,
+              coalesce('[' || string_agg('{{"start":' || to_json(start) || ',"count":' || CAST(count AS VARCHAR) || '}}', ','
+                                         ORDER BY start) || ']', '[]') AS payload
+       FROM (SELECT start, count(*) AS count FROM enriched WHERE start IS NOT NULL GROUP BY start)
+       UNION ALL
+       SELECT 'starts_per_year_per_state',
+              coalesce('[' || string_agg('{{"start":' || to_json(start)
+                                         || CASE WHEN state_code IS NULL THEN '' ELSE ',"state_code":' || to_json(state_code) END
+                                         || ',"count":' || CAST(count AS VARCHAR) || '}}', ','
+                                         ORDER BY start, state_code NULLS FIRST) || ']', '[]')
+       FROM {_PER_STATE}"""
+)

@@ -33,6 +33,8 @@ CASES = {
     "validate_records": (feed_jobs.validate_records, feed_sql.VALIDATE_RECORDS_SQL),
     "dedupe_record_feed": (feed_jobs.dedupe_record_feed, feed_sql.DEDUPE_RECORD_FEED_SQL),
     "run_reports": (analysis.run_reports, feed_sql.RUN_REPORTS_SQL),
+    "chart_payload_per_state": (feed_jobs.chart_payload_per_state, feed_sql.CHART_PAYLOAD_PER_STATE_SQL),
+    "export_chart_payload": (feed_jobs.export_chart_payload, feed_sql.EXPORT_CHART_PAYLOAD_SQL),
     "state_label_agreement": (feed_jobs.state_label_agreement, feed_sql.STATE_LABEL_AGREEMENT_SQL),
     "software_starts_per_year": (feed_jobs.software_starts_per_year, feed_sql.SOFTWARE_STARTS_PER_YEAR_SQL),
     "extract_fields": (listing_jobs.extract_fields, listing_sql.EXTRACT_FIELDS_SQL),
