@@ -244,3 +244,10 @@ LISTING_CHANGES_BETWEEN_CRAWLS_SQL = _with(
                  AND a.phone IN (SELECT phone FROM phones b WHERE b.doc_id = p.previous_doc_id)) AS kept
        FROM pairs p WHERE p.previous_doc_id IS NOT NULL"""
 )
+
+SINK_RECORDS_JSONL_SQL = _with(
+    """SELECT doc_id, block,
+              CAST(json_object('city', city, 'end', "end", 'name', name, 'phone', phone, 'software', software,
+                               'start', start, 'state', state, 'sysop', sysop) AS VARCHAR) AS json
+       FROM listing_records"""
+)

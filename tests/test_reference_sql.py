@@ -45,6 +45,7 @@ CASES = {
     "segment_blocks": (listing_jobs.segment_blocks, listing_sql.SEGMENT_BLOCKS_SQL),
     "assemble_records": (listing_jobs.assemble_records, listing_sql.ASSEMBLE_RECORDS_SQL),
     "parse_listings": (listing_jobs.parse_listings, listing_sql.PARSE_LISTINGS_SQL),
+    "sink_records_jsonl": (listing_jobs.sink_records_jsonl, listing_sql.SINK_RECORDS_JSONL_SQL),
     "dedupe_listing_lines": (listing_jobs.dedupe_listing_lines, listing_sql.DEDUPE_LISTING_LINES_SQL),
     "rule_match_counts": (listing_jobs.rule_match_counts, listing_sql.RULE_MATCH_COUNTS_SQL),
     "parse_stats_per_doc": (listing_jobs.parse_stats_per_doc, listing_sql.PARSE_STATS_PER_DOC_SQL),
