@@ -44,3 +44,21 @@ def qualified_path(spark: SparkSession, path: str) -> str:
     """The absolute, decoded path part of ``path`` on its file system (no scheme)."""
     fs, hpath = _fs_path(spark, path)
     return str(fs.makeQualified(hpath).toUri().getPath()).rstrip("/")
+
+
+def shared_uri(spark: SparkSession, path: str) -> str:
+    """``path`` as a URI that tasks can open with :func:`task_file`, on the session's file system."""
+    fs, hpath = _fs_path(spark, path)
+    uri = str(fs.makeQualified(hpath).toString()).rstrip("/")
+    return uri.replace("file:/", "file:///", 1) if uri.startswith("file:/") and not uri.startswith("file://") else uri
+
+
+def task_file(uri: str, mode: str):
+    """Open a file from within a task ("rb" or "wb") on whatever file system the URI names."""
+    from pyarrow.fs import FileSystem
+
+    fs, path = FileSystem.from_uri(uri)
+    if mode == "rb":
+        return fs.open_input_stream(path, compression=None)
+    fs.create_dir(path.rpartition("/")[0], recursive=True)
+    return fs.open_output_stream(path, compression=None)

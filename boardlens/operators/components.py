@@ -1,18 +1,15 @@
 """Connected components of records linked through shared keys.
 
-Records are nodes; each node carries a few keys (a phone, a name and operator
-pair). Two nodes sharing a key are linked, and components are the transitive
-closure. The algorithm is min-label propagation over the node-key bipartite
-graph, with a pointer-jumping step that shortens label chains each round:
-
-1. every key takes the smallest label of its nodes;
-2. every node takes the smallest label of its keys;
-3. every node takes the label of its label (jump), if smaller.
-
-Each round is a few joins and partially aggregated group-bys, so a key shared
-by a large share of nodes is reduced map-side (and AQE splits skewed joins).
-The label table is checkpointed to the shared checkpoint folder each round,
-which keeps the plan small and survives lost executors.
+Randomised contraction: in every round each node moves to the neighbour (or
+itself) with the smallest pseudo-random priority, and the edges are rewritten
+between the chosen nodes. Whatever the shape of the graph (long chains, stars
+with a third of all nodes), the number of nodes still carrying edges shrinks by
+a constant factor per round, so the edge tables shrink too and the loop ends on
+its own. The moves of the rounds are then replayed backwards to label every node.
+
+Every round is partially aggregated group-bys and equi-joins on small columns;
+its tables are written to the shared checkpoint folder, which keeps plans small
+and survives lost executors.
 """
 
 from __future__ import annotations
@@ -20,34 +17,66 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boardlens.session import ensure_checkpoint_dir
+from boardlens.session import stored
 
 
-def connected_components(memberships: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """(node, key) pairs to (node, component) where component = smallest node id.
+def components_of_edges(edges: DataFrame) -> DataFrame:
+    """Edges (a, b) to (node, component), component = smallest node reachable.
 
-    ``node`` must be an orderable id column; ``key`` any groupable column.
-    Raises when the labels have not converged after ``max_rounds`` rounds.
+    Nodes are values of one orderable type. Loops and repeated edges are fine,
+    edges with a NULL end are ignored; nodes without an edge to another node
+    are not returned.
     """
-    spark = memberships.sparkSession
-    ensure_checkpoint_dir(spark)
-    edges = memberships.select("node", "key").distinct().checkpoint()
-    # Every node starts as its own label; this is cheap to derive from the stored edges.
-    labels = edges.select("node").distinct().withColumn("label", F.col("node"))
-    for _ in range(max_rounds):
-        key_label = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("label"))
-        node_label = edges.join(key_label, "key").groupBy("node").agg(F.min("label").alias("label"))
-        hop = node_label.select(F.col("node").alias("via"), F.col("label").alias("hop"))
-        jumped = (
-            node_label.join(hop, node_label.label == hop.via, "left")
-            .select("node", F.least(F.col("label"), F.coalesce(F.col("hop"), F.col("label"))).alias("label"))
-            .checkpoint()
+    edges = edges.select("a", "b").where("a <> b").distinct()
+    moves = []
+    while True:
+        edges = stored(edges, "edges")
+        if edges.isEmpty():
+            break
+        # Each edge offers both ends to both ends: a node may also stay where it is.
+        offers = edges.select(F.explode(F.array("a", "b")).alias("node"), "a", "b").select(
+            "node", F.explode(F.array("a", "b")).alias("to")
         )
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") < F.col("old"))
-        if changed.limit(1).count() == 0:
-            return jumped.select("node", F.col("label").alias("component"))
-        labels = jumped
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+        rank = F.struct(F.xxhash64("to", F.lit(len(moves))).alias("priority"), "to")
+        move = stored(offers.groupBy("node").agg(F.min(rank)["to"].alias("to")), "moves")
+        moves.append(move)
+        edges = (
+            edges.join(move.select(F.col("node").alias("a"), F.col("to").alias("new_a")), "a")
+            .join(move.select(F.col("node").alias("b"), F.col("to").alias("new_b")), "b")
+            .where("new_a <> new_b")
+            .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
+            .distinct()
+        )
+    if not moves:
+        return edges.select(F.col("a").alias("node"), F.col("a").alias("component"))
+    labels = moves.pop()
+    while moves:
+        onward = labels.select(F.col("node").alias("to"), F.col("to").alias("end"))
+        labels = moves.pop().join(onward, "to", "left").select("node", F.coalesce("end", "to").alias("to"))
+        labels = stored(labels, "labels")
+    smallest = labels.groupBy("to").agg(F.min("node").alias("component"))
+    return labels.join(smallest, "to").select("node", "component")
+
+
+def connected_components(memberships: DataFrame) -> DataFrame:
+    """(node, key) pairs to (node, component) where component = smallest node id.
+
+    ``node`` must be an orderable id column; ``key`` any groupable column. Each
+    key links its nodes through its smallest one; keys held by a single node
+    link nothing and never enter the rounds.
+    """
+    pairs = stored(memberships.select("node", "key").where(F.col("node").isNotNull()).distinct(), "memberships")
+    hubs = (
+        pairs.where(F.col("key").isNotNull())
+        .groupBy("key")
+        .agg(F.min("node").alias("a"), F.max("node").alias("last"))
+        .where("a <> last")
+    )
+    linked = components_of_edges(pairs.join(hubs, "key").select("a", F.col("node").alias("b")))
+    return (
+        pairs.select("node").distinct().join(linked, "node", "left")
+        .select("node", F.coalesce("component", "node").alias("component"))
+    )
 
 
 def with_component_size(components: DataFrame) -> DataFrame:

@@ -7,10 +7,9 @@ never a machine-local temporary folder.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -32,16 +31,15 @@ def build_session(app_name: str = "boardlens", master: str | None = None, conf:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by spark.checkpoint.dir.
+    """The shared folder for intermediate tables and checkpoints.
 
-    On a cluster the setting is required. Only a local-mode session (one
-    machine, as in tests) without the setting gets a fresh private folder.
+    This is the folder named by spark.checkpoint.dir. A session without the
+    setting uses a folder in the SQL warehouse, which Spark already requires to
+    be shared between the driver and the executors.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder to write to")
-        root = tempfile.mkdtemp(prefix="boardlens-")
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/boardlens-work"
         spark.conf.set("spark.checkpoint.dir", root)
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
@@ -56,3 +54,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make sure DataFrame.checkpoint() writes below spark.checkpoint.dir."""
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared folder and read it back.
+
+    Cuts the lineage like a checkpoint: a lost executor costs a re-read, never a
+    recomputation. Unlike one, later reads prune columns and know the size.
+    """
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
