@@ -2,10 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boardlens.llm import quality, secret_scan, simhash, token_counts, token_files, warc
+from boardlens.llm import (
+    decontaminate,
+    line_dedup,
+    mixing,
+    quality,
+    secret_scan,
+    simhash,
+    token_counts,
+    token_files,
+    warc,
+)
 from boardlens.sources.tables import read_table
 
 
@@ -67,3 +77,42 @@ def token_digests(docs: DataFrame) -> DataFrame:
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.crc32("ids").alias("ids_crc32"),
     )
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the runs of two or more lines that an earlier place already has."""
+    cleaned = line_dedup.drop_repeated_runs(read_table(spark, tables_dir, "documents"), min_lines=2)
+    return cleaned.select("row.doc_id", "row.text", "removed")
+
+
+def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document that holds a benchmark item, with up to a fifth of its words changed."""
+    return decontaminate.find_contamination(
+        read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark")
+    )
+
+
+def text_form(text: Column) -> Column:
+    """What a text looks like: the topic dimension of documents that carry no topic of their own."""
+    return (
+        F.when(text.contains(" | "), "table")
+        .when(text.rlike(r"[#*$%&<>]{3}"), "markup")
+        .when(text.contains("@") | text.contains("://"), "contact")
+        .when(F.length(text) < 1000, "note")
+        .otherwise("article")
+    )
+
+
+def mix_dimensions() -> dict[str, Column]:
+    return {"source": F.col("source"), "language": F.col("lang"), "topic": text_form(F.col("text"))}
+
+
+def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the probability that the target mix gives it, and whether it is drawn."""
+    docs = read_table(spark, tables_dir, "documents")
+    cells = mixing.inclusion_probabilities(docs, mix_dimensions(), token_counts.token_count(F.col("text")))
+    mixed = mixing.with_probability(docs, mix_dimensions(), cells)
+    return mixed.select(
+        "row.doc_id", "source", "language", "topic", "probability",
+        mixing.drawn(F.col("probability"), F.col("row.doc_id"), F.col("row.text")).alias("drawn"),
+    )
