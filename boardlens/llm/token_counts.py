@@ -35,7 +35,7 @@ def token_count(text: Column, tokenizer_file: str | None = None) -> Column:
     @F.arrow_udf("bigint")
     def count(texts: pa.Array) -> pa.Array:
         tokenizer = worker_tokenizer(spec, whole)
-        parts = [tokenizer.count(part) for part in text_slices(texts)]
+        parts = [tokenizer.count(part) for part in text_slices(texts, 1 << 22)]
         return pa.array(np.concatenate([np.zeros(0, np.int64), *parts]), pa.int64())
 
     return count(text)

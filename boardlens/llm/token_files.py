@@ -36,6 +36,8 @@ from boardlens.session import stored, work_path
 
 MARKER = 0x31534449
 DOC_IDS = pa.schema({"doc_id": pa.int64()})
+#: Text encoded at a time, which makes one block.
+BLOCK_BYTES = 1 << 22
 #: Code lengths of the four tokens of every control byte, and the bits a code of each length has.
 LENGTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6])) & 3).astype(np.int64) + 1
 MASKS = np.array([0, 0xFF, 0xFFFF, 0xFFFFFF, 0xFFFFFFFF], np.uint32)
@@ -43,18 +45,19 @@ MASKS = np.array([0, 0xFF, 0xFFFF, 0xFFFFFF, 0xFFFFFFFF], np.uint32)
 
 def pack_block(doc_ids: pa.Array, doc_tokens: np.ndarray, ids: np.ndarray) -> bytes:
     """One block from the documents' ids and token counts and all their token ids."""
-    distinct, codes, counts = np.unique(ids, return_inverse=True, return_counts=True)
-    order = np.argsort(-counts, kind="stable")
-    rank = np.empty(len(order), np.uint32)
-    rank[order] = np.arange(len(order), dtype=np.uint32)
-    ranks = rank[codes].astype("<u4")
+    counts = np.bincount(ids)
+    distinct = np.flatnonzero(counts)
+    distinct = distinct[np.argsort(-counts[distinct], kind="stable")]
+    rank = np.zeros(len(counts), "<u4")
+    rank[distinct] = np.arange(len(distinct))
+    ranks = rank[ids]
     lengths = 1 + (ranks > 0xFF).astype(np.uint8) + (ranks > 0xFFFF) + (ranks > 0xFFFFFF)
     fours = np.concatenate((lengths - 1, np.zeros(-len(ranks) % 4, np.uint8))).reshape(-1, 4)
     control = (fours << np.array([0, 2, 4, 6], np.uint8)).sum(1, dtype=np.uint8)
     data = ranks.view(np.uint8).reshape(-1, 4)[np.arange(4) < lengths[:, None]]
     names = pa.record_batch({"doc_id": doc_ids}).serialize().to_pybytes()
     header = np.array([MARKER, len(doc_ids), len(ids), len(distinct), len(data), len(names)], "<u4")
-    parts = (doc_tokens.astype("<u4"), distinct[order].astype("<u4"), control, data)
+    parts = (doc_tokens.astype("<u4"), distinct.astype("<u4"), control, data)
     return b"".join([header.tobytes(), names, *(part.tobytes() for part in parts)])
 
 
@@ -100,7 +103,7 @@ def write_token_files(
         with task_file(path, "wb") as file:
             for batch in batches:
                 at = 0
-                for texts in text_slices(batch.column(1)):
+                for texts in text_slices(batch.column(1), BLOCK_BYTES):
                     ids, starts = tokenizer.encode(texts)
                     doc_ids = batch.column(0).slice(at, len(texts))
                     file.write(pack_block(doc_ids, np.diff(starts) + 1, np.insert(ids, starts[1:], end_id)))

@@ -26,7 +26,7 @@ DEFAULT_FILE = "word_bpe_49k.json"
 #: with special tokens, are encoded by the tokenizers library itself.
 PLAIN = r"\x01-\x{24F}\x{2010}-\x{2027}\x{2030}-\x{205E}\x{20AC}"
 #: Distinct pieces remembered by a worker before it starts afresh.
-MEMORY_PIECES = 800_000
+MEMORY_PIECES = 600_000
 
 
 def read_spec(path: str | None = None) -> str:
