@@ -142,4 +142,4 @@ def read_token_files(files: DataFrame) -> DataFrame:
     # One row per file: a running total over them is small, whatever the corpus.
     before = Window.orderBy("file_no").rowsBetween(Window.unboundedPreceding, -1)
     starts = files.select("path", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("start"))
-    return starts.repartition("path").mapInArrow(read, "doc_id long, start long, ids binary")
+    return starts.repartition(max(1, files.count()), "path").mapInArrow(read, "doc_id long, start long, ids binary")

@@ -207,7 +207,7 @@ def read_archives(files: DataFrame, chunk_bytes: int = 1 << 20) -> DataFrame:
                     if rows:
                         yield pa.RecordBatch.from_pylist(rows, ARROW_CHUNKS)
 
-    return files.select("path").repartition("path").mapInArrow(read, CHUNKS_SCHEMA)
+    return files.select("path").repartition(max(1, files.count()), "path").mapInArrow(read, CHUNKS_SCHEMA)
 
 
 ARROW_CHUNKS = pa.schema(
