@@ -113,6 +113,6 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     cells = mixing.inclusion_probabilities(docs, mix_dimensions(), token_counts.token_count(F.col("text")))
     mixed = mixing.with_probability(docs, mix_dimensions(), cells)
     return mixed.select(
-        "row.doc_id", "source", "language", "topic", "probability",
-        mixing.drawn(F.col("probability"), F.col("row.doc_id"), F.col("row.text")).alias("drawn"),
+        "document.doc_id", "source", "language", "topic", "probability",
+        mixing.drawn(F.col("probability"), F.col("document.doc_id"), F.col("document.text")).alias("drawn"),
     )

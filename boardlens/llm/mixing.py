@@ -95,13 +95,13 @@ def drawn(probability: Column, *identity: Column, seed: int = 17) -> Column:
 
 
 def with_probability(docs: DataFrame, dimensions: dict[str, Column], cells: DataFrame) -> DataFrame:
-    """``docs`` with their columns in ``row`` and their cell's ``probability`` (documents without tokens: 1).
+    """``docs`` with their columns in ``document`` and their cell's ``probability`` (documents without tokens: 1).
 
     The struct keeps columns apart whose names are also those of dimensions.
     """
-    row = F.struct(*[docs[c] for c in docs.columns]).alias("row")
+    document = F.struct(*[docs[c] for c in docs.columns]).alias("document")
     named = [F.coalesce(column.cast("string"), F.lit(MISSING)).alias(name) for name, column in dimensions.items()]
-    joined = docs.select(row, *named).join(cells, list(dimensions), "left")
+    joined = docs.select(document, *named).join(cells, list(dimensions), "left")
     return joined.withColumn("probability", F.coalesce("probability", F.lit(1.0)))
 
 
@@ -114,4 +114,4 @@ def sample_mix(
     """
     cells = inclusion_probabilities(docs, dimensions, tokens, power)
     mixed = with_probability(docs, dimensions, cells)
-    return mixed.where(drawn(F.col("probability"), F.col("row.doc_id"), F.col(f"row.{text_col}"))).select("row.*")
+    return mixed.where(drawn(F.col("probability"), F.col("document.doc_id"), F.col(f"document.{text_col}"))).select("document.*")
