@@ -19,7 +19,8 @@ JOB_MODULES = (feed_jobs, listing_jobs, link_jobs, analysis, catalog)
 def find_job(name: str):
     for module in JOB_MODULES:
         job = getattr(module, name, None)
-        if callable(job) and not name.startswith("_"):
+        # Helpers a job module imports are no jobs.
+        if callable(job) and job.__module__ == module.__name__ and not name.startswith("_"):
             return job
     raise SystemExit(f"unknown job: {name}")
 

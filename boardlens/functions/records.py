@@ -16,43 +16,21 @@ RECORD_SCHEMA = T.StructType(
     + [T.StructField("duration", T.IntegerType(), True)]
 )
 
-# Field order of parsed listing records (the JSON-lines sink keeps this order).
-LISTING_RECORD_FIELDS = ("phone", "name", "city", "state", "start", "end", "software", "sysop")
+# Reading options that keep to the JSON standard.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_record(body: Column) -> Column:
-    """Parse a JSON body into the record struct.
+    """Parse a JSON body into the record struct, NULL unless it is exactly one JSON object.
 
     Numbers and booleans in text fields keep their JSON text, absent keys and
-    nulls are NULL, other keys are ignored, and a body that is not a JSON
-    object gives a struct of NULLs (or NULL).
+    nulls are NULL, other keys are ignored, and a duration that is no integer is
+    NULL. The body is read as the first of two array elements: text behind the
+    object then breaks the array instead of being ignored.
     """
-    return F.from_json(body, RECORD_SCHEMA)
-
-
-def record_columns(body: Column, fields=RECORD_SCHEMA.fieldNames()) -> list[Column]:
-    """The record's fields as top-level columns."""
-    parsed = parse_record(body)
-    return [parsed.getField(name).alias(name) for name in fields]
-
-
-# The eight text fields plus a column that receives bodies that do not parse
-# as a JSON object. With text-only fields no value can fail its type, so the
-# column is set exactly for bodies that are not one JSON object.
-CHECKED_TEXT_SCHEMA = T.StructType(
-    [T.StructField(name, T.StringType(), True) for name in RECORD_FIELDS]
-    + [T.StructField("_corrupt_record", T.StringType(), True)]
-)
-
-
-def parse_checked(body: Column) -> Column:
-    """Parse a body into the eight text fields and ``_corrupt_record`` in one pass."""
-    return F.from_json(body, CHECKED_TEXT_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record"})
-
-
-def parsed_is_object(parsed: Column) -> Column:
-    """For a :func:`parse_checked` result: whether the body was one JSON object."""
-    return parsed.isNotNull() & parsed.getField("_corrupt_record").isNull()
+    pair = F.from_json(F.concat(F.lit("["), body, F.lit(",null]")), T.ArrayType(RECORD_SCHEMA), STRICT)
+    alone = (F.size(pair) == 2) & pair[1].isNull() & F.rtrim(body).endswith("}")
+    return F.when(alone, pair[0])
 
 
 def area_code(phone: Column) -> Column:

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boardlens.functions.records import RECORD_FIELDS, parse_checked, parsed_is_object
+from boardlens.functions.records import RECORD_FIELDS, parse_record
 from boardlens.fs import child_dirs, is_complete_output
 
 DIRECTORY_COLUMNS = (
@@ -29,8 +29,8 @@ def directory_rows(feed: DataFrame) -> DataFrame:
 
     Bodies that are not one JSON object and records without phone are skipped.
     """
-    parsed = feed.select("line_id", "written_at", parse_checked(F.col("body")).alias("p"))
-    rows = parsed.where(parsed_is_object(F.col("p"))).select(
+    parsed = feed.select("line_id", "written_at", parse_record(F.col("body")).alias("p"))
+    rows = parsed.where(F.col("p").isNotNull()).select(
         "line_id", "written_at", *[F.col("p").getField(f).alias(f) for f in RECORD_FIELDS]
     )
     return rows.where(F.col("phone").isNotNull() & (F.col("phone") != "")).select(*DIRECTORY_COLUMNS)

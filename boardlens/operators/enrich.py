@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boardlens.functions.records import RECORD_SCHEMA, area_code, record_columns
+from boardlens.functions.records import RECORD_SCHEMA, area_code, parse_record
 from boardlens.functions.years import duration
 
 ENRICHED_COLUMNS = (
@@ -23,7 +23,7 @@ ENRICHED_COLUMNS = (
 
 def parse_records(feed: DataFrame) -> DataFrame:
     """Typed records (line_id plus the nine record fields) from feed bodies."""
-    return feed.select("line_id", *record_columns(F.col("body")))
+    return feed.select("line_id", parse_record(F.col("body")).alias("record")).select("line_id", "record.*")
 
 
 def derive_fields(records: DataFrame) -> DataFrame:

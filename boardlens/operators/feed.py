@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from boardlens.functions.records import RECORD_FIELDS, area_code, parse_checked, parse_record, parsed_is_object
+from boardlens.functions.records import RECORD_FIELDS, area_code, parse_record
 from boardlens.functions.years import strict_int
 from boardlens.operators.enrich import lookup_codes
 
@@ -17,10 +17,9 @@ def with_record(feed: DataFrame) -> DataFrame:
 
     One JSON parse per body gives both the fields and the object test.
     """
-    parsed = feed.withColumn("_parsed", parse_checked(F.col("body")))
-    obj = parsed_is_object(F.col("_parsed"))
-    fields = {name: F.when(F.col("is_object"), F.col("_parsed").getField(name)) for name in RECORD_FIELDS}
-    return parsed.withColumn("is_object", obj).withColumns(fields).drop("_parsed")
+    parsed = feed.withColumn("_parsed", parse_record(F.col("body")))
+    fields = {name: F.col("_parsed").getField(name) for name in RECORD_FIELDS}
+    return parsed.withColumns({"is_object": F.col("_parsed").isNotNull(), **fields}).drop("_parsed")
 
 
 def _with_known_code(rows: DataFrame, lookup: DataFrame) -> DataFrame:

@@ -29,23 +29,22 @@ FEATURES = ("area_code", "area_prefix", "state", "city")
 MISSING = "\u0000"
 
 
-def feature_rows(records: DataFrame, id_col: str) -> DataFrame:
-    """(id, feature, value) for every feature of every record."""
+def feature_rows(records: DataFrame, kept_col: str) -> DataFrame:
+    """(kept column, feature, value) for every feature of every record."""
     with_prefix = records.withColumn("area_prefix", F.substring(F.col("area_code"), 1, 2))
     pairs = F.array(
         *[F.struct(F.lit(f).alias("feature"), F.coalesce(F.col(f).cast("string"), F.lit(MISSING)).alias("value")) for f in FEATURES]
     )
-    return with_prefix.select(id_col, F.explode(pairs).alias("fv")).select(id_col, "fv.feature", "fv.value")
+    return with_prefix.select(kept_col, F.explode(pairs).alias("fv")).select(kept_col, "fv.feature", "fv.value")
 
 
-def train(labelled: DataFrame, id_col: str = "line_id", alpha: float = 1.0) -> tuple[DataFrame, DataFrame]:
-    """Model tables from rows with the features, an id and ``label``.
+def train(labelled: DataFrame, alpha: float = 1.0) -> tuple[DataFrame, DataFrame]:
+    """Model tables from rows with the features and ``label``.
 
     Returns (labels, bonuses): the base score of each label, and the log bonus
     of each observed (feature, value, label).
     """
-    rows = labelled.where(F.col("label").isNotNull()).select(id_col, "label", *[f for f in FEATURES if f != "area_prefix"])
-    fv = feature_rows(rows, id_col).join(rows.select(id_col, "label"), id_col)
+    fv = feature_rows(labelled.where(F.col("label").isNotNull()), "label")
     # The counts are small (values x labels) and feed every model table; store them once.
     ensure_checkpoint_dir(labelled.sparkSession)
     counts = fv.groupBy("feature", "value", "label").agg(F.count(F.lit(1)).alias("c")).checkpoint()

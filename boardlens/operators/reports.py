@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from boardlens.functions.text import ws_trim_lower
 from boardlens.functions.years import strict_int
 
+YEARS_PER_BLOCK = 100_000
+
 
 def filter_has_start(enriched: DataFrame) -> DataFrame:
     """Enriched rows with a non-NULL start, projected to the grouping columns."""
@@ -161,9 +163,13 @@ def active_boards_per_year(enriched: DataFrame) -> DataFrame:
         F.sum("delta").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("active"),
         F.lead("year").over(w).alias("next_year"),
     ).where((F.col("active") > 0) & F.col("next_year").isNotNull())
-    years = segments.select(
-        F.explode(F.sequence(F.col("year"), F.col("next_year") - 1)).alias("y"), F.col("active")
+    # A segment may span billions of years, more than one array holds: first blocks, then their years.
+    last_year = F.col("next_year") - 1
+    blocks = segments.select(
+        F.explode(F.sequence(F.col("year"), last_year, F.lit(YEARS_PER_BLOCK))).alias("y"), last_year.alias("last"), "active"
     )
+    block_end = F.least(F.col("y") + (YEARS_PER_BLOCK - 1), F.col("last"))
+    years = blocks.select(F.explode(F.sequence(F.col("y"), block_end)).alias("y"), "active")
     return years.select(F.col("y").cast("int").alias("year"), F.col("active").cast("long").alias("active"))
 
 

@@ -218,8 +218,10 @@ def approx_top_software(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sample_records_per_state(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
     """Up to 100 enriched rows per state_code, drawn uniformly at random (seeded), for spot checks."""
-    return sampling.sample_per_state(_enriched(spark, tables_dir), n=100, seed=seed)
-
+    lookup = sampling.number_copies(area_codes(spark, tables_dir))
+    rows = enrich.derive_fields(scan_json_records(spark, tables_dir)).join(lookup, "area_code")
+    rows = rows.select(*enrich.ENRICHED_COLUMNS, "copy")
+    return sampling.sample_per_state(rows, n=100, seed=seed).drop("copy")
 
 
 def merge_board_directory(spark: SparkSession, tables_dir: str) -> DataFrame:

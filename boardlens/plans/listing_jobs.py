@@ -213,14 +213,6 @@ def listings_to_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_report(spark, f"{out}/reports/{run_id}/starts_per_year_per_state", COUNT_REPORT_SCHEMAS["starts_per_year_per_state"])
 
 
-def listings_start_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Start counts per (start, state_code) from parsed listings, without files."""
-    records = parse_listings_records(spark, tables_dir)
-    derived = records.select(area_code(F.col("phone")).alias("area_code"), "start")
-    joined = enrich.join_area_state(derived, area_codes(spark, tables_dir))
-    return reports.starts_per_year_per_state(joined)
-
-
 def listing_changes_between_crawls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Phones added, removed and kept between consecutive downloads of each listing file.
 

@@ -5,12 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from boardlens.functions.records import RECORD_SCHEMA, record_columns
-
-
-def parse_feed(feed: DataFrame, keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
-    """One typed record per feed row: the kept columns, then the nine record fields."""
-    return feed.select(*[F.col(c) for c in keep], *record_columns(F.col("body")))
+from boardlens.functions.records import parse_record
 
 
 def read_json_records(spark: SparkSession, path: str) -> DataFrame:
@@ -19,4 +14,4 @@ def read_json_records(spark: SparkSession, path: str) -> DataFrame:
     Missing keys are NULL, extra keys are ignored and a malformed line gives a
     row of NULLs; no schema inference pass is run over the data.
     """
-    return spark.read.schema(RECORD_SCHEMA).option("mode", "PERMISSIVE").json(path)
+    return spark.read.text(path).where(F.trim("value") != "").select(parse_record(F.col("value")).alias("record")).select("record.*")

@@ -183,3 +183,44 @@ def test_validation_splits_every_row_once(spark, scratch_dir, folder):
     original = sorted(tuple(r) for r in rows.collect())
     rebuilt = sorted(tuple(r) for r in good.unionByName(bad.drop("reason")).collect())
     assert rebuilt == original
+
+
+def test_only_bodies_that_are_one_json_object_are_records(spark):
+    bodies = {
+        '{"phone":"1","start":1990}': "1", ' {"phone":"2"} ': "2", '{"phone":"3","duration":"x"}': "3",
+        '{"phone":"1"} x': None, '{"phone":"1"}{"phone":"2"}': None, "{'phone':'1'}": None, '{"phone":NaN}': None,
+        '{"phone":"1"': None, "null": None, "": None, "[1]": None,
+    }
+    table = spark.createDataFrame(list(enumerate(bodies)), "line_id long, body string")
+    parsed = feed_jobs.enrich.parse_records(table)
+    assert [r.phone for r in parsed.orderBy("line_id").collect()] == list(bodies.values())
+    plan = parsed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") <= 3
+
+
+def test_years_of_a_range_wider_than_one_array(spark):
+    from boardlens.operators.reports import active_boards_per_year
+
+    rows = spark.createDataFrame([("1", "2147483646"), ("5", "6")], "start string, end string")
+    years = active_boards_per_year(rows).where("year < 8 or year > 2147483640")
+    limited = years.limit(7).collect()
+    assert [(r.year, r.active) for r in limited] == [(y, 1 + (y in (5, 6))) for y in range(1, 8)]
+
+
+def test_repeated_lookup_rows_are_drawn_one_by_one(spark):
+    from boardlens.operators.sampling import number_copies, sample_per_state
+
+    lookup = number_copies(spark.createDataFrame([("512", "TX"), ("512", "TX")], "area_code string, state_code string"))
+    rows = spark.range(1000).selectExpr("id AS line_id", "'512' AS area_code").join(lookup, "area_code")
+    drawn = sample_per_state(rows, n=200).groupBy("line_id").count()
+    assert drawn.where("count = 2").count() < 60
+
+
+def test_training_counts_every_row_once(spark):
+    from boardlens.operators import predict
+
+    rows = [(1, "512", "TX", "Austin", "TX"), (1, "512", "TX", "Austin", "TX"), (2, "212", "NY", "York", "NY")]
+    table = spark.createDataFrame(rows, "line_id long, area_code string, state string, city string, label string")
+    _, bonuses = predict.train(table)
+    bonus = {(r.feature, r.label): r.bonus for r in bonuses.collect()}
+    assert bonus["city", "TX"] == pytest.approx(math.log(3)) and bonus["city", "NY"] == pytest.approx(math.log(2))

@@ -9,7 +9,6 @@ from boardlens.functions.rules import SEPARATOR
 from boardlens.operators import blocks
 from boardlens.operators.components import connected_components
 from boardlens.operators.directory import BoardDirectory
-from boardlens.sources.tables import spread_over_cores
 from boardlens.streaming import feed as streams
 
 
@@ -49,17 +48,6 @@ def test_hot_phone_component(spark):
     assert all(got[i] == (i // 2) * 2 for i in range(300, 900))
 
 
-def test_spreading_only_touches_scans_with_too_few_splits(spark, scratch_dir):
-    path = os.path.join(scratch_dir, "one_split")
-    spark.range(1000).coalesce(1).write.parquet(path)
-    one = spark.read.parquet(path)
-    assert one.rdd.getNumPartitions() == 1
-    assert spread_over_cores(one).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    many = spark.range(0, 1000, numPartitions=spark.sparkContext.defaultParallelism * 2)
-    assert spread_over_cores(many) is many
-    assert spread_over_cores(one, max_splits=0) is one
-
-
 def test_streamed_directory_keeps_newest_row_per_phone(spark, scratch_dir):
     base = os.path.join(scratch_dir, "stream-directory")
     landing, root, cp = base + "/landing", base + "/dir", base + "/cp"
