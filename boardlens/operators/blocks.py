@@ -230,6 +230,11 @@ def listing_records(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) ->
     return parse_records(lines, chunk_lines=chunk_lines).select(*RECORD_COLUMNS)
 
 
+def dated_records(lines: DataFrame) -> DataFrame:
+    """Closed blocks with a phone, with the ``fetched_at`` of their document."""
+    return block_summaries(lines).where(is_record()).select(*RECORD_COLUMNS, "fetched_at")
+
+
 def rule_match_counts(lines: DataFrame, rules: tuple[LineRule, ...] = LISTING_RULES, separator: str = SEPARATOR) -> DataFrame:
     """Lines each rule matches (the separator rule first), one row per rule."""
     cleaned = clean_lines(lines.select("doc_id", "line_no", "line"))

@@ -197,3 +197,40 @@ def chart_payload_per_state(per_year_state: DataFrame) -> DataFrame:
     return rows.groupBy("state_code").agg(
         F.to_json(F.transform(F.sort_array(F.collect_list("x")), lambda x: x["o"])).alias("payload")
     )
+
+
+def boards_per_city(enriched: DataFrame) -> DataFrame:
+    """Distinct phones per reported (state, city), both as written; rows lacking either are left out."""
+    placed = enriched.where(F.col("state").isNotNull() & F.col("city").isNotNull())
+    return placed.groupBy("state", "city").agg(F.count_distinct("phone").alias("boards"))
+
+
+def software_per_state(enriched: DataFrame) -> DataFrame:
+    """Every software key of each state_code with its rows, their share and its rank (ties by key).
+
+    Ranks and shares are taken over the counts, so a state_code holding many
+    records is summed up before it reaches one task.
+    """
+    counts = (
+        enriched.where(F.col("software").isNotNull())
+        .groupBy("state_code", ws_trim_lower(F.col("software")).alias("software_key"))
+        .agg(F.count(F.lit(1)).alias("boards"))
+    )
+    state = Window.partitionBy("state_code")
+    return counts.select(
+        "state_code",
+        F.row_number().over(state.orderBy(F.col("boards").desc(), "software_key")).cast("int").alias("rank"),
+        "software_key",
+        "boards",
+        (F.col("boards") / F.sum("boards").over(state)).cast("double").alias("share"),
+    )
+
+
+def count_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The (start, state_code) groups whose count differs between two reports; 0 where a report lacks one."""
+    none = F.lit(0).cast("long")
+    both = before.select("start", "state_code", F.col("count").alias("b"), none.alias("a")).unionByName(
+        after.select("start", "state_code", none.alias("b"), F.col("count").alias("a"))
+    )
+    counts = both.groupBy("start", "state_code").agg(F.sum("b").alias("count_before"), F.sum("a").alias("count_after"))
+    return counts.where("count_before <> count_after")

@@ -20,10 +20,17 @@ from boardlens.operators import enrich, reports
 from boardlens.fs import exists, is_complete_output
 from boardlens.sinks.jsonl import write_report
 from boardlens.session import work_path
+from boardlens.sources.csv_lookup import read_lookup_csv
+from boardlens.sources.json_records import read_json_records
+from boardlens.sources.json_report import COUNT_REPORT_SCHEMAS, read_report
 from boardlens.sources.tables import area_codes, record_feed
 
 DUMP = "mod_bbs_area_code_state_duration"
 REPORT_NAMES = (DUMP, "starts_per_year", "starts_per_year_per_state")
+DUMP_SCHEMA = (
+    "area_code STRING, city STRING, state STRING, end STRING, start STRING, name STRING, phone STRING,"
+    " software STRING, sysop STRING, duration INT, state_code STRING"
+)
 
 
 def new_run_id() -> str:
@@ -109,3 +116,43 @@ def sink_report_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     enriched = enrich.enrich_feed(record_feed(spark, tables_dir).select("line_id", "body"), area_codes(spark, tables_dir))
     path = write_report(reports.starts_per_year(enriched), root, new_run_id(), "starts_per_year")
     return spark.read.text(path).select(F.col("value").alias("line"))
+
+
+def run_reports_from_files(
+    spark: SparkSession, records_path: str, lookup_path: str, root: str, run_id: str | None = None
+) -> str:
+    """Run the analysis on raw files: JSON-lines records and the lookup CSV; returns the run id.
+
+    Fails without writing when an input is missing or a report path exists.
+    """
+    for path in (records_path, lookup_path):
+        if not exists(spark, path):
+            raise FileNotFoundError(path)
+    return run_reports_from_records(
+        spark, read_json_records(spark, records_path), read_lookup_csv(spark, lookup_path), root, run_id
+    )
+
+
+def written_reports(spark: SparkSession, root: str, run_id: str) -> DataFrame:
+    """All rows of a run's three reports, with the ``report`` they are from; columns a report lacks are NULL."""
+    rows = None
+    for name, schema in {DUMP: DUMP_SCHEMA, **COUNT_REPORT_SCHEMAS}.items():
+        report = read_report(spark, f"{root.rstrip('/')}/{run_id}/{name}", schema).withColumn("report", F.lit(name))
+        rows = report if rows is None else rows.unionByName(report, allowMissingColumns=True)
+    return rows.select("report", *[c for c in rows.columns if c != "report"])
+
+
+def export_written_report(spark: SparkSession, path: str) -> DataFrame:
+    """A written start-count report as one row: its name and one JSON array for charts."""
+    name = path.rstrip("/").rpartition("/")[2]
+    report = read_report(spark, path, COUNT_REPORT_SCHEMAS[name])
+    return reports.chart_payload(report, tuple(report.columns)).select(F.lit(name).alias("report"), "payload")
+
+
+def report_changes_between_runs(spark: SparkSession, earlier_run: str, later_run: str) -> DataFrame:
+    """Start counts per region that differ between the written reports of two run folders."""
+    name = "starts_per_year_per_state"
+    before, after = (
+        read_report(spark, f"{run.rstrip('/')}/{name}", COUNT_REPORT_SCHEMAS[name]) for run in (earlier_run, later_run)
+    )
+    return reports.count_changes(before, after)

@@ -313,3 +313,33 @@ def software_starts_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return enriched.groupBy("start", ws_trim_lower(F.col("software")).alias("software_key")).agg(
         F.count(F.lit(1)).alias("boards")
     )
+
+
+def boards_per_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct boards per reported state and city, to map where boards clustered."""
+    return reports.boards_per_city(_enriched(spark, tables_dir))
+
+
+def software_per_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Software packages ranked within each region label, with their share of the label's boards."""
+    return reports.software_per_state(_enriched(spark, tables_dir))
+
+
+def check_area_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lookup codes that count records twice, leave them without a label or never match.
+
+    One row per code that is listed more than once, has a row without label or is
+    not three digits: its lookup rows, distinct labels and matching feed records.
+    """
+    codes = area_codes(spark, tables_dir).groupBy("area_code").agg(
+        F.count(F.lit(1)).alias("lookup_rows"),
+        F.count_distinct("state_code").alias("labels"),
+        F.max(F.col("state_code").isNull()).alias("unlabelled"),
+    )
+    three_digits = F.coalesce(F.col("area_code").rlike(r"\A[0-9]{3}\z"), F.lit(False))
+    faulty = codes.where((F.col("lookup_rows") > 1) | F.col("unlabelled") | ~three_digits)
+    derived = scan_json_records(spark, tables_dir).select(area_code(F.col("phone")).alias("area_code"))
+    records = derived.groupBy("area_code").agg(F.count(F.lit(1)).alias("records"))
+    return faulty.join(records, "area_code", "left").select(
+        "area_code", "lookup_rows", "labels", F.coalesce("records", F.lit(0).cast("long")).alias("records")
+    )

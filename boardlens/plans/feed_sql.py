@@ -266,3 +266,24 @@ EXPORT_CHART_PAYLOAD_SQL = _with(
                                          ORDER BY start, state_code NULLS FIRST) || ']', '[]')
        FROM {_PER_STATE}"""
 )
+
+BOARDS_PER_CITY_SQL = _with(
+    """SELECT state, city, count(DISTINCT phone) AS boards FROM enriched
+       WHERE state IS NOT NULL AND city IS NOT NULL GROUP BY state, city"""
+)
+
+SOFTWARE_PER_STATE_SQL = _with(
+    """SELECT state_code,
+              CAST(row_number() OVER (PARTITION BY state_code ORDER BY boards DESC, software_key) AS INTEGER) AS rank,
+              software_key, boards, boards / sum(boards) OVER (PARTITION BY state_code) AS share
+       FROM (SELECT state_code, lower(regexp_replace(software, '^\\s+|\\s+$', '', 'g')) AS software_key,
+                    count(*) AS boards
+             FROM enriched WHERE software IS NOT NULL GROUP BY 1, 2)"""
+)
+
+CHECK_AREA_CODES_SQL = _with(
+    """SELECT a.area_code, count(*) AS lookup_rows, count(DISTINCT a.state_code) AS labels,
+              (SELECT count(*) FROM derived d WHERE d.area_code = a.area_code) AS records
+       FROM area_codes a GROUP BY a.area_code
+       HAVING count(*) > 1 OR count(a.state_code) < count(*) OR NOT regexp_full_match(a.area_code, '[0-9]{3}')"""
+)

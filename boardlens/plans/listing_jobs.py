@@ -5,16 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from boardlens.functions.records import area_code
+from boardlens.functions.records import parse_record
 from boardlens.functions.rules import LISTING_RULES
 from boardlens.operators import blocks, enrich, reports
 from boardlens.operators.enrich import parse_records as parse_feed_records
-from boardlens.session import work_path
+from boardlens.fs import qualified_path
+from boardlens.session import stored, work_path
 from boardlens.plans.analysis import run_reports_from_records
 from boardlens.sinks.jsonl import read_back_record_lines, write_records_jsonl
 from boardlens.sources.json_records import read_json_records
 from boardlens.sources.json_report import COUNT_REPORT_SCHEMAS, read_report
 from boardlens.sources.tables import area_codes, listing_lines, record_feed
+from boardlens.sources.text_docs import scan_text_docs, split_lines
 
 _RULES = {r.name: r for r in LISTING_RULES}
 
@@ -106,9 +108,9 @@ def parse_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = parse_listings_records(spark, tables_dir)
     staged = out + "/_table"
     records.write.parquet(staged)
-    stored = spark.read.parquet(staged)
-    write_records_jsonl(stored, out + "/jsonl")
-    return stored
+    table = spark.read.parquet(staged)
+    write_records_jsonl(table, out + "/jsonl")
+    return table
 
 
 def sink_records_jsonl(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -117,9 +119,9 @@ def sink_records_jsonl(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = parse_listings_records(spark, tables_dir)
     staged = out + "/_table"
     records.write.parquet(staged)
-    stored = spark.read.parquet(staged)
-    write_records_jsonl(stored, out + "/jsonl", by_document=True)
-    return read_back_record_lines(spark, stored, out + "/jsonl")
+    table = spark.read.parquet(staged)
+    write_records_jsonl(table, out + "/jsonl", by_document=True)
+    return read_back_record_lines(spark, table, out + "/jsonl")
 
 
 def latest_listing_per_code(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -166,10 +168,7 @@ def boards_per_sysop(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def phone_history_across_crawls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per phone: documents and records listing it, first and last fetch, names."""
-    lines = listing_lines(spark, tables_dir)
-    fetched = lines.groupBy("doc_id").agg(F.max("fetched_at").alias("fetched_at"))
-    records = blocks.listing_records(lines.select("doc_id", "line_no", "line")).join(fetched, "doc_id")
-    return records.groupBy("phone").agg(
+    return blocks.dated_records(listing_lines(spark, tables_dir)).groupBy("phone").agg(
         F.count_distinct("doc_id").alias("docs"),
         F.count(F.lit(1)).alias("records"),
         F.min("fetched_at").alias("first_seen"),
@@ -251,3 +250,34 @@ def listing_changes_between_crawls(spark: SparkSession, tables_dir: str) -> Data
         F.coalesce("added", zero).alias("added"), F.coalesce("removed", zero).alias("removed"),
         F.coalesce("kept", zero).alias("kept"),
     )
+
+
+def parse_listing_folder(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Parse every listing file below ``folder`` and write the records as JSON lines to ``out``.
+
+    Returns the written records, read back. ``out`` must be new and outside ``folder``.
+    """
+    if f"{qualified_path(spark, out)}/".startswith(f"{qualified_path(spark, folder)}/"):
+        raise ValueError("records must be written outside the folder of listing files")
+    lines = stored(split_lines(scan_text_docs(spark, folder)), "file-lines")
+    write_records_jsonl(blocks.listing_records(lines), out)
+    return read_json_records(spark, out).select("phone", "name", "city", "state", "start", "end", "software", "sysop")
+
+
+def trace_records_to_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The listing file and block each feed record most likely came from.
+
+    That is the newest download listing its phone that is no newer than the
+    record (ties: the larger doc_id, then the larger block); NULL if there is
+    none. Downloads become periods per phone, a few each, so a record meets one
+    period at most and a phone with many records can be split between tasks.
+    """
+    listed = blocks.dated_records(listing_lines(spark, tables_dir)).groupBy("phone", "fetched_at").agg(
+        F.max(F.struct("doc_id", "block")).alias("origin")
+    )
+    following = F.lead("fetched_at").over(Window.partitionBy("phone").orderBy("fetched_at"))
+    periods = listed.select(F.col("phone").alias("listed_phone"), "fetched_at", following.alias("until"), "origin")
+    feed = record_feed(spark, tables_dir).select("line_id", "written_at", parse_record(F.col("body"))["phone"].alias("phone"))
+    within = (F.col("written_at") >= F.col("fetched_at")) & (F.col("until").isNull() | (F.col("written_at") < F.col("until")))
+    traced = feed.where("phone <> ''").join(periods, (F.col("phone") == F.col("listed_phone")) & within, "left")
+    return traced.select("line_id", "origin.doc_id", "origin.block")

@@ -251,3 +251,20 @@ SINK_RECORDS_JSONL_SQL = _with(
                                'start', start, 'state', state, 'sysop', sysop) AS VARCHAR) AS json
        FROM listing_records"""
 )
+
+TRACE_RECORDS_TO_LISTINGS_SQL = (
+    "WITH "
+    + RECORDS_CTE_SQL
+    + ","
+    + LISTING_CTE_SQL
+    + """,
+dated AS (
+  SELECT r.phone, r.doc_id, r.block, f.fetched_at FROM listing_records r
+  JOIN (SELECT doc_id, max(fetched_at) AS fetched_at FROM listing_lines GROUP BY doc_id) f USING (doc_id))
+SELECT line_id, doc_id, block FROM (
+  SELECT r.line_id, d.doc_id, d.block,
+         row_number() OVER (PARTITION BY r.line_id ORDER BY d.fetched_at DESC NULLS LAST, d.doc_id DESC, d.block DESC) AS n
+  FROM records r LEFT JOIN dated d ON r.phone = d.phone AND d.fetched_at <= r.written_at
+  WHERE r.phone <> '')
+WHERE n = 1"""
+)

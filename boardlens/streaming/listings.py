@@ -1,4 +1,4 @@
-"""Parse listing lines that arrive as a stream, emitting each document's records once.
+"""Parse listing lines that arrive as a stream into one set of records per document.
 
 Lines of one document may arrive in many micro-batches, in any order and
 repeated, and line numbers need not be dense, so a block can only be called
@@ -8,17 +8,17 @@ document is complete when the newest download time seen is more than ``delay``
 later. ``flush()`` treats every remaining document as complete at the end of
 the input.
 
-Each micro-batch ``b`` (idempotent when replayed after a restart):
+Micro-batches take the even steps 0, 2, 4, ...; a flush takes the odd step after
+the last batch. Each step ``n`` (idempotent when replayed after a restart):
 
-1. stages its lines under ``staged/batch=b`` (bucketed by document) and a
-   per-document summary under ``docs/batch=b``;
-2. picks the documents that became complete and were not emitted by an
-   earlier batch;
-3. parses their staged lines with the batch parser and writes the records to
-   ``records/batch=b`` and the emitted document ids to ``emitted/batch=b``.
+1. stages its lines under ``staged/step=n`` (bucketed by document) and a
+   per-document summary under ``docs/step=n``;
+2. picks the complete documents that have lines newer than their last emission;
+3. parses all their staged lines with the batch parser and writes the records to
+   ``records/step=n`` and the emitted document ids to ``emitted/step=n``.
 
-The output table is ``records`` (all batches). Lines of a document that arrive
-after it was emitted are too late and are not parsed.
+Lines may come after their document was emitted: it is then parsed again, and
+its newest emission replaces the older ones in ``records()``.
 """
 
 from __future__ import annotations
@@ -31,7 +31,6 @@ from boardlens.operators import blocks
 from boardlens.fs import child_dirs, exists
 
 LINES_SCHEMA = "doc_id STRING, line_no BIGINT, line STRING, fetched_at TIMESTAMP"
-FLUSH_BATCH = 1 << 62
 
 
 class ListingStreamParser:
@@ -43,50 +42,61 @@ class ListingStreamParser:
 
     def _table(self, name: str, before: int | None = None) -> DataFrame | None:
         path = f"{self.root}/{name}"
-        if not exists(self.spark, path) or not any(d.startswith("batch=") for d in child_dirs(self.spark, path)):
+        if not exists(self.spark, path) or not any(d.startswith("step=") for d in child_dirs(self.spark, path)):
             return None
         df = self.spark.read.option("basePath", path).parquet(path)
-        return df.where(F.col("batch") < before) if before is not None else df
+        return df.where(F.col("step") < before) if before is not None else df
 
-    def _stage(self, lines: DataFrame, batch_id: int) -> None:
+    def _stage(self, lines: DataFrame, step: int) -> None:
         bucket = F.pmod(F.xxhash64("doc_id"), F.lit(self.buckets))
         lines.select("doc_id", "line_no", "line", "fetched_at").withColumn("bucket", bucket).write.mode(
             "overwrite"
-        ).partitionBy("bucket").parquet(f"{self.root}/staged/batch={batch_id}")
+        ).partitionBy("bucket").parquet(f"{self.root}/staged/step={step}")
         lines.groupBy("doc_id").agg(F.max("fetched_at").alias("fetched_at")).write.mode("overwrite").parquet(
-            f"{self.root}/docs/batch={batch_id}"
+            f"{self.root}/docs/step={step}"
         )
 
-    def _emit(self, ready: DataFrame, batch_id: int) -> None:
-        staged = self._table("staged", before=batch_id + 1)
+    def _emit(self, ready: DataFrame, step: int) -> None:
+        staged = self._table("staged", before=step + 1)
         ready = ready.withColumn("bucket", F.pmod(F.xxhash64("doc_id"), F.lit(self.buckets)))
         # Joining on the bucket partition column lets Spark prune staged buckets.
         lines = staged.join(ready.select("doc_id", "bucket"), ["bucket", "doc_id"], "left_semi")
         records = blocks.listing_records(lines.select("doc_id", "line_no", "line"))
-        records.write.mode("overwrite").parquet(f"{self.root}/records/batch={batch_id}")
-        ready.select("doc_id").write.mode("overwrite").parquet(f"{self.root}/emitted/batch={batch_id}")
+        records.write.mode("overwrite").parquet(f"{self.root}/records/step={step}")
+        ready.select("doc_id").write.mode("overwrite").parquet(f"{self.root}/emitted/step={step}")
 
-    def _pending_docs(self, batch_id: int) -> DataFrame:
-        docs = self._table("docs", before=batch_id + 1).groupBy("doc_id").agg(F.max("fetched_at").alias("fetched_at"))
-        emitted = self._table("emitted", before=batch_id)
-        return docs if emitted is None else docs.join(emitted.select("doc_id"), "doc_id", "left_anti")
+    def _last_emissions(self, before: int | None = None) -> DataFrame | None:
+        emitted = self._table("emitted", before)
+        return None if emitted is None else emitted.groupBy("doc_id").agg(F.max("step").alias("emitted_at"))
+
+    def _pending_docs(self, step: int) -> DataFrame:
+        """Documents with lines staged since their last emission before ``step``."""
+        docs = self._table("docs", before=step + 1).groupBy("doc_id").agg(
+            F.max("fetched_at").alias("fetched_at"), F.max("step").alias("staged_at")
+        )
+        emitted = self._last_emissions(before=step)
+        if emitted is None:
+            return docs
+        return docs.join(emitted, "doc_id", "left").where("emitted_at IS NULL OR staged_at > emitted_at")
 
     def process_batch(self, lines: DataFrame, batch_id: int) -> None:
         """Stage one micro-batch of lines and emit the documents it completes."""
-        self._stage(lines, batch_id)
-        docs = self._table("docs", before=batch_id + 1)
+        step = 2 * batch_id
+        self._stage(lines, step)
+        docs = self._table("docs", before=step + 1)
         newest = docs.agg(F.max("fetched_at")).first()[0]
         if newest is None:
             return
         cutoff = F.lit(newest) - F.expr(f"INTERVAL {self.delay_seconds} SECONDS")
-        ready = self._pending_docs(batch_id).where(F.col("fetched_at") < cutoff).select("doc_id")
-        self._emit(ready, batch_id)
+        ready = self._pending_docs(step).where(F.col("fetched_at") < cutoff).select("doc_id")
+        self._emit(ready, step)
 
     def flush(self) -> None:
-        """Emit every staged document not emitted yet; call once the input has ended."""
-        if self._table("docs") is None:
-            return
-        self._emit(self._pending_docs(FLUSH_BATCH).select("doc_id"), FLUSH_BATCH)
+        """Emit every document with lines not emitted yet; the stream may go on afterwards."""
+        steps = [int(d.removeprefix("step=")) for d in child_dirs(self.spark, f"{self.root}/docs") if d.startswith("step=")]
+        if steps:
+            step = max(steps) + 1
+            self._emit(self._pending_docs(step).select("doc_id"), step)
 
     def start(self, landing: str, checkpoint: str, available_now: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
         """Start the stream over a landing folder (by default, process what is there and stop)."""
@@ -99,8 +109,9 @@ class ListingStreamParser:
         return writer.start()
 
     def records(self) -> DataFrame:
-        """The records emitted so far (all micro-batches and the flush)."""
+        """The records emitted so far, of each document those of its newest emission."""
         table = self._table("records")
         if table is None:
             return self.spark.createDataFrame([], ", ".join(f"`{c}` STRING" if c != "block" else "block BIGINT" for c in blocks.RECORD_COLUMNS))
-        return table.select(*blocks.RECORD_COLUMNS)
+        newest = self._last_emissions().withColumnRenamed("emitted_at", "step")
+        return table.join(newest, ["doc_id", "step"], "left_semi").select(*blocks.RECORD_COLUMNS)

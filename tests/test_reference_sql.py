@@ -37,6 +37,10 @@ CASES = {
     "export_chart_payload": (feed_jobs.export_chart_payload, feed_sql.EXPORT_CHART_PAYLOAD_SQL),
     "state_label_agreement": (feed_jobs.state_label_agreement, feed_sql.STATE_LABEL_AGREEMENT_SQL),
     "software_starts_per_year": (feed_jobs.software_starts_per_year, feed_sql.SOFTWARE_STARTS_PER_YEAR_SQL),
+    "boards_per_city": (feed_jobs.boards_per_city, feed_sql.BOARDS_PER_CITY_SQL),
+    "software_per_state": (feed_jobs.software_per_state, feed_sql.SOFTWARE_PER_STATE_SQL),
+    "check_area_codes": (feed_jobs.check_area_codes, feed_sql.CHECK_AREA_CODES_SQL),
+    "trace_records_to_listings": (listing_jobs.trace_records_to_listings, listing_sql.TRACE_RECORDS_TO_LISTINGS_SQL),
     "extract_fields": (listing_jobs.extract_fields, listing_sql.EXTRACT_FIELDS_SQL),
     "extract_phone_name": (listing_jobs.extract_phone_name, listing_sql.EXTRACT_PHONE_NAME_SQL),
     "extract_location": (listing_jobs.extract_location, listing_sql.EXTRACT_LOCATION_SQL),

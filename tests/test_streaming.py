@@ -110,6 +110,27 @@ def test_stream_parser_handles_out_of_order_repeated_lines(spark, scratch_dir):
     assert got.groupBy("doc_id", "block").count().where("count > 1").count() == 0
 
 
+def test_stream_parser_takes_late_lines_and_goes_on_after_a_flush(spark, scratch_dir):
+    ddl = "doc_id string, line_no long, line string, fetched_at timestamp"
+    old = listing_rows("crawl-1/512.txt", F1, T0)
+    new = listing_rows("crawl-2/512.txt", F1, T0 + datetime.timedelta(days=3))
+    parser = ListingStreamParser(spark, os.path.join(scratch_dir, "late-lines"), buckets=2)
+
+    def same_as_batch(rows):
+        batch = blocks.listing_records(spark.createDataFrame(rows, ddl).select("doc_id", "line_no", "line"))
+        return sorted(map(str, parser.records().collect())) == sorted(map(str, batch.collect()))
+
+    parser.process_batch(spark.createDataFrame(old[:12] + new[:5], ddl), 0)
+    parser.flush()
+    assert same_as_batch(old[:12] + new[:5])
+    parser.process_batch(spark.createDataFrame(old[12:], ddl), 1)
+    assert same_as_batch(old + new[:5])
+    parser.process_batch(spark.createDataFrame(new[5:], ddl), 2)
+    parser.flush()
+    parser.flush()
+    assert same_as_batch(old + new)
+
+
 def test_new_link_codes_first_page_and_page_counts(spark, scratch_dir):
     base = os.path.join(scratch_dir, "codes")
     landing, table, cp = base + "/landing", base + "/table", base + "/cp"
