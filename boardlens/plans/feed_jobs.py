@@ -225,20 +225,9 @@ def sample_records_per_state(spark: SparkSession, tables_dir: str, seed: int = 4
 
 
 def merge_board_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build the phone-keyed board directory by successive upserts.
-
-    The feed is merged as two batches split at the approximate median write
-    time (the first upsert creates the table), then the first batch is merged
-    again, which leaves the directory unchanged. Returns the final snapshot.
-    """
-    rows = record_feed(spark, tables_dir).select("line_id", "written_at", "body")
-    split = rows.agg(F.percentile_approx("written_at", 0.5).alias("t")).first()["t"]
-    earlier = rows.where(F.col("written_at") < F.lit(split))
-    later = rows.where(F.col("written_at") >= F.lit(split))
+    """Upsert the feed into a new board directory: the newest record of every phone."""
     table = directory.BoardDirectory(spark, work_path(spark, "directory"))
-    table.upsert_feed(earlier)
-    table.upsert_feed(later)
-    table.upsert_feed(earlier)
+    table.upsert_feed(record_feed(spark, tables_dir).select("line_id", "written_at", "body"))
     return table.current()
 
 

@@ -1,5 +1,6 @@
 """Record-feed jobs without exact SQL: sketches, samples, components, prediction, directory."""
 
+import datetime
 import math
 from collections import Counter
 
@@ -140,7 +141,7 @@ def test_directory_merge_is_order_independent_and_idempotent(spark, scratch_dir)
     one = directory.BoardDirectory(spark, scratch_dir + "/dir_ab")
     one.upsert_feed(a)
     one.upsert_feed(b)
-    two = directory.BoardDirectory(spark, scratch_dir + "/dir_ba")
+    two = directory.BoardDirectory(spark, scratch_dir + "/dir_ba", compact_after=2)
     two.upsert_feed(b)
     two.upsert_feed(a)
     two.upsert_feed(b)
@@ -150,6 +151,17 @@ def test_directory_merge_is_order_independent_and_idempotent(spark, scratch_dir)
     assert two.versions() == [1, 2, 3]
 
 
+def test_directory_upsert_writes_only_the_phones_of_its_batch(spark, scratch_dir):
+    ddl = "line_id long, written_at timestamp, body string"
+    # Made-up board records for the test.
+    rows = [(i, datetime.datetime(2026, 1, 1), '{"phone":"212-555-%04d"}' % i) for i in range(20)]
+    table = directory.BoardDirectory(spark, scratch_dir + "/dir_deltas")
+    table.upsert_feed(spark.createDataFrame(rows, ddl))
+    version = table.upsert_feed(spark.createDataFrame(rows[3:5], ddl))
+    assert spark.read.parquet(f"{scratch_dir}/dir_deltas/v={version:010d}").count() == 2
+    assert table.current().count() == 20
+
+
 def test_predictor_beats_majority_on_held_out_records(spark):
     feed = spark.read.parquet(tables_dir("sf0.1") + "/record_feed.parquet").select("line_id", "body")
     lookup = spark.read.parquet(tables_dir("sf0.1") + "/area_codes.parquet")
