@@ -108,11 +108,11 @@ def mix_dimensions() -> dict[str, Column]:
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document with the probability that the target mix gives it, and whether it is drawn."""
+    """Every document with the number of copies that the target mix expects of it, and the number drawn."""
     docs = read_table(spark, tables_dir, "documents")
-    cells = mixing.inclusion_probabilities(docs, mix_dimensions(), token_counts.token_count(F.col("text")))
-    mixed = mixing.with_probability(docs, mix_dimensions(), cells)
+    cells = mixing.expected_copies(docs, mix_dimensions(), token_counts.token_count(F.col("text")))
+    mixed = mixing.with_expected(docs, mix_dimensions(), cells)
     return mixed.select(
-        "document.doc_id", "source", "language", "topic", "probability",
-        mixing.drawn(F.col("probability"), F.col("document.doc_id"), F.col("document.text")).alias("drawn"),
+        "document.doc_id", "source", "language", "topic", "expected",
+        mixing.copies(F.col("expected"), F.col("document.doc_id"), F.col("document.text")).alias("copies"),
     )

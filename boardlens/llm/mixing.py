@@ -3,9 +3,11 @@
 The corpus is summed up into cells, one for every combination of source,
 language, topic or whatever dimensions are mixed. Raking multiplies the cells'
 token weights, one dimension after the other, until the totals of every
-dimension meet their targets. Each document is then drawn with a probability
-proportional to its cell's fitted weight over its actual weight, so the sample
-has the target mix and stays representative within every cell.
+dimension meet their targets. Each document is then drawn as often as its cell's
+fitted weight over its actual weight says, times the wanted size of the sample:
+3.2 means three copies, and a fourth with probability 0.2. The sample has the
+target mix and size, stays representative within every cell, and a rare value is
+repeated instead of thinning out all others.
 """
 
 from __future__ import annotations
@@ -74,44 +76,58 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-
         last = gap
 
 
-def inclusion_probabilities(
-    docs: DataFrame, dimensions: dict[str, Column], tokens: Column, power: float = 0.8, targets: dict | None = None
+def expected_copies(
+    docs: DataFrame,
+    dimensions: dict[str, Column],
+    tokens: Column,
+    power: float = 0.8,
+    targets: dict | None = None,
+    size: float = 1.0,
 ) -> DataFrame:
-    """Cells with the ``probability`` of drawing each of their documents, the largest being 1.
+    """Cells with the ``expected`` number of copies of each of their documents.
 
-    ``targets`` gives the target shares of a dimension (value, target); the
-    others get :func:`tempered_targets`.
+    The sample has ``size`` times the tokens of ``docs``. ``targets`` gives the
+    target shares of a dimension (value, target); the others get
+    :func:`tempered_targets`.
     """
     cells = cell_weights(docs, dimensions, tokens)
     wanted = {name: (targets or {}).get(name) or tempered_targets(cells, name, power) for name in dimensions}
-    ratio = F.col("fitted") / F.col("actual")
-    fitted = rake(cells, wanted)
-    return fitted.select(*dimensions, (ratio / number(fitted, F.max(ratio))).alias("probability"))
+    return rake(cells, wanted).select(*dimensions, (F.lit(size) * F.col("fitted") / F.col("actual")).alias("expected"))
 
 
-def drawn(probability: Column, *identity: Column, seed: int = 17) -> Column:
-    """A reproducible draw: true with the given probability, the same for equal identities."""
-    return F.shiftrightunsigned(F.xxhash64(*identity, F.lit(seed)), 11) / F.lit(float(2**53)) < probability
+def copies(expected: Column, *identity: Column, seed: int = 17) -> Column:
+    """A reproducible draw of whole copies: the whole part of ``expected``, and one more with the rest as probability.
+
+    Equal identities get the same number.
+    """
+    random = F.shiftrightunsigned(F.xxhash64(*identity, F.lit(seed)), 11) / F.lit(float(2**53))
+    return F.ceil(expected - random).cast("int")
 
 
-def with_probability(docs: DataFrame, dimensions: dict[str, Column], cells: DataFrame) -> DataFrame:
-    """``docs`` with their columns in ``document`` and their cell's ``probability`` (documents without tokens: 1).
+def with_expected(docs: DataFrame, dimensions: dict[str, Column], cells: DataFrame) -> DataFrame:
+    """``docs`` with their columns in ``document`` and their cell's ``expected`` copies (cells without tokens: 1).
 
     The struct keeps columns apart whose names are also those of dimensions.
     """
     document = F.struct(*[docs[c] for c in docs.columns]).alias("document")
     named = [F.coalesce(column.cast("string"), F.lit(MISSING)).alias(name) for name, column in dimensions.items()]
     joined = docs.select(document, *named).join(cells, list(dimensions), "left")
-    return joined.withColumn("probability", F.coalesce("probability", F.lit(1.0)))
+    return joined.withColumn("expected", F.coalesce("expected", F.lit(1.0)))
 
 
 def sample_mix(
-    docs: DataFrame, dimensions: dict[str, Column], tokens: Column, power: float = 0.8, text_col: str = "text"
+    docs: DataFrame,
+    dimensions: dict[str, Column],
+    tokens: Column,
+    power: float = 0.8,
+    text_col: str = "text",
+    size: float = 1.0,
 ) -> DataFrame:
     """Draw documents so that the token shares of every dimension meet their targets; all columns stay.
 
-    Equal texts with equal ids share their fate.
+    The sample has about ``size`` times the tokens of ``docs``; documents of rare
+    values come several times. Equal texts with equal ids share their fate.
     """
-    cells = inclusion_probabilities(docs, dimensions, tokens, power)
-    mixed = with_probability(docs, dimensions, cells)
-    return mixed.where(drawn(F.col("probability"), F.col("document.doc_id"), F.col(f"document.{text_col}"))).select("document.*")
+    mixed = with_expected(docs, dimensions, expected_copies(docs, dimensions, tokens, power, size=size))
+    number = copies(F.col("expected"), F.col("document.doc_id"), F.col(f"document.{text_col}"))
+    return mixed.select("document", F.explode(F.array_repeat(F.lit(0), number))).select("document.*")

@@ -131,6 +131,18 @@ def test_mix_draws_whole_rows_of_odd_documents(spark):
     assert mixing.sample_mix(docs.limit(0), dimensions, tokens).count() == 0
 
 
+def test_a_rare_value_does_not_thin_out_the_mix(spark):
+    texts = [(i, prose(i, 50)) for i in range(300)]
+    docs = documents(spark, texts).withColumn("lang", F.when(F.col("doc_id") == 0, "rare").when(F.col("doc_id") < 60, "fr").otherwise("en"))
+    tokens = F.when(F.col("lang") == "rare", 1).otherwise(50)
+    drawn = {r.lang: r["count"] for r in mixing.sample_mix(docs, {"language": F.col("lang")}, tokens).groupBy("lang").count().collect()}
+    weight = {"rare": 1, "fr": 59 * 50, "en": 240 * 50}
+    scale = sum(weight.values()) / sum(w**0.8 for w in weight.values())
+    assert drawn["rare"] == pytest.approx(weight["rare"] ** 0.8 * scale, abs=1)
+    assert drawn["fr"] == pytest.approx(weight["fr"] ** 0.8 * scale / 50, rel=0.15)
+    assert drawn["en"] == pytest.approx(weight["en"] ** 0.8 * scale / 50, rel=0.15)
+
+
 def test_licences_come_from_the_notice_or_the_nearest_folder(spark):
     files = [(1, "a/LICENSE", "Released under the MIT License."), (2, "a/b/c/x.py", "print"), (3, "a/b/LICENSE.txt", "x\nLicensed under the Apache License, Version 2.0."),
              (4, "a/y.py", "This work is licensed under the GNU General Public License, version 3."), (5, "z.py", None), (6, None, "no notice"), (7, "a/k/z.py", "")]
