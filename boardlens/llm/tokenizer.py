@@ -22,9 +22,10 @@ from boardlens.llm.words import coded_words, spread
 
 DEFAULT_FILE = "word_bpe_49k.json"
 #: Latin letters and general punctuation: here lower-casing, composition and letter
-#: classes are the same in every library. Texts with other characters, and texts
+#: classes are the same in every library, but for U+0130 (capital I with a dot), whose
+#: lower-case form has one or two characters. Texts with other characters, and texts
 #: with special tokens, are encoded by the tokenizers library itself.
-PLAIN = r"\x01-\x{24F}\x{2010}-\x{2027}\x{2030}-\x{205E}\x{20AC}"
+PLAIN = r"\x01-\x{12F}\x{131}-\x{24F}\x{2010}-\x{2027}\x{2030}-\x{205E}\x{20AC}"
 #: Distinct pieces remembered by a worker before it starts afresh.
 MEMORY_PIECES = 600_000
 
