@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from boardlens.llm.words import coded_words, spread, text_slices
+from boardlens.llm.words import CodedWords, coded_words, spread, text_slices
 
 SAMPLED_STEPS = 3
 #: Items compared in one pass over the documents; a larger benchmark takes more passes.
@@ -33,6 +33,26 @@ MATCH_TYPE = "array<struct<item:int,edits:int,end_word:int>>"
 ARROW_MATCHES = pa.list_(pa.struct([("item", pa.int32()), ("edits", pa.int32()), ("end_word", pa.int32())]))
 
 
+#: White space beyond ASCII, the zero-width space, and the full-width punctuation of East Asian texts.
+GAPS = (
+    r"[\x1C-\x1F\x{85}\x{A0}\x{1680}\x{2000}-\x{200B}\x{2028}\x{2029}\x{202F}\x{205F}"
+    r"\x{3000}-\x{3003}\x{3008}-\x{3011}\x{3014}-\x{301F}\x{FF01}-\x{FF0F}\x{FF1A}-\x{FF20}]"
+)
+#: Scripts written without spaces between words: each character counts as a word.
+UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\x{30FC}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
+
+
+def split_words(texts: pa.Array) -> CodedWords:
+    """The lower-cased words of items and documents alike, split at any Unicode white space."""
+    texts = pc.utf8_lower(pc.fill_null(texts, ""))
+    for pattern, spaced in ((GAPS, " "), (UNSPACED, r" \1 ")):
+        found = pc.match_substring_regex(texts, pattern)
+        if pc.any(found).as_py():
+            changed = pc.replace_substring_regex(texts.filter(found), pattern, spaced)
+            texts = pc.replace_with_mask(texts, found, changed)
+    return coded_words(texts)
+
+
 def plain_word(piece: str) -> str:
     """A word without the ASCII punctuation around it."""
     return piece.strip(string.punctuation)
@@ -79,7 +99,9 @@ class ItemIndex:
 
     def __init__(self, texts: list[str | None], max_edit_share: float, repeats: int):
         self.share, self.repeats = max_edit_share, repeats
-        split = [[w for w in map(plain_word, (text or "").lower().split()) if w] for text in texts]
+        starts, codes, distinct = split_words(pa.array(texts, pa.string()))
+        plain = [plain_word(piece) for piece in distinct.to_pylist()]
+        split = [[plain[c] for c in codes[a:b] if plain[c]] for a, b in zip(starts, starts[1:])]
         self.vocabulary = {w: i for i, w in enumerate(dict.fromkeys(w for words in split for w in words), 1)}
         self.items = [np.array([self.vocabulary[w] for w in words], np.int64) for words in split]
         pairs = [self._pairs(item) for item in self.items if len(item) > 1]
@@ -146,7 +168,7 @@ class ItemIndex:
 
     def find(self, texts: pa.Array) -> list[list[dict]]:
         """The items in each text: number, edit distance in words, and the word after the passage."""
-        starts, codes, distinct = coded_words(pc.utf8_lower(pc.fill_null(texts, "")))
+        starts, codes, distinct = split_words(texts)
         words = [plain_word(piece) for piece in distinct.to_pylist()]
         number = np.array([self.vocabulary.get(word, 0) if word else -1 for word in words] + [-1], np.int64)
         codes = number[codes]
@@ -205,7 +227,8 @@ def find_contamination(
     """One row per document and benchmark item found in it: doc_id, item_id, edits, end_word.
 
     A passage matches within ``max_edit_share`` of the item's words as edits.
-    Case, white space and punctuation around words don't count. NULL and empty
+    Case, white space and punctuation around words don't count; in scripts without
+    spaces every character is a word. NULL and empty
     texts and items match nothing; repeated documents give repeated rows.
     """
     found = None

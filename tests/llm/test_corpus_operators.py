@@ -112,6 +112,15 @@ def test_benchmark_items_are_found_with_edits(spark):
     assert decontaminate.find_contamination(docs, benchmark.limit(0)).count() == 0
 
 
+def test_benchmark_items_are_found_in_every_script_and_spacing(spark):
+    items = ["Qui a écrit «\u00a0Les Misérables\u00a0»\u202f?", "日本で一番高い山は何ですか。", "ประเทศไทยมีกี่จังหวัด", "İstanbul hangi ülkede yer alır"]
+    around = ["Bonjour\u00a0! {} Victor Hugo.", "次の質問です。{}富士山です。", "คำถามคือ{}ครับ", "Soru: {} acaba"]
+    docs = documents(spark, [(i, form.format(item)) for i, (form, item) in enumerate(zip(around, items))])
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = decontaminate.find_contamination(docs, benchmark).collect()
+    assert {(r.doc_id, r.item_id, r.edits) for r in found} == {(i, i, 0) for i in range(len(items))}
+
+
 def test_raking_meets_the_targets_of_every_dimension(spark):
     rows = [(s, l, float(1 + 5 * (s == "a") + 2 * (l == "x"))) for s in "abc" for l in "xy"]
     cells = spark.createDataFrame(rows, "source string, language string, actual double")
