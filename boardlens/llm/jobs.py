@@ -80,7 +80,7 @@ def token_digests(docs: DataFrame) -> DataFrame:
 
 
 def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document without the runs of two or more lines that an earlier place already has."""
+    """Every document without the runs of two or more lines, and the long lines, that an earlier place has."""
     cleaned = line_dedup.drop_repeated_runs(read_table(spark, tables_dir, "documents"), min_lines=2)
     return cleaned.select("row.doc_id", "row.text", "removed")
 

@@ -5,7 +5,7 @@ into classes by prefix doubling: suffixes that agree in their first n lines,
 and whose rests agree in the next n, agree in 2n. A class of two or more
 suffixes is an interval of the suffix array whose longest common prefix has at
 least that many lines, so its members are copies of one run; the earliest is
-kept. Doubling goes on with the suffixes that still share a class, until none is
+kept. A single repeated line counts as a run if it is long. Doubling goes on with the suffixes that still share a class, until none is
 left, and thus ends after as many rounds as the longest repeated run has binary
 digits.
 
@@ -24,20 +24,35 @@ from boardlens.session import stored
 #: Identifies a document: repeated rows (equal id and text) are the same document.
 DOCUMENT = ("doc_id", "text_hash")
 WORDLESS = r"^[ \t\x0B\f\r]*$"
+#: A line of so many words is a passage of its own.
+LONG_LINE_WORDS = 50
 
 
 def text_hash(text: Column) -> Column:
     return F.xxhash64(text)
 
 
-def line_ids(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per line with a word: doc_id, text_hash, place (among these lines), line_no (among all), line_id."""
+def has_words(line: Column, least: int) -> Column:
+    """Whether a line has at least ``least`` words; it is read only up to there."""
+    return line.rlike(rf"^\s*+(?:\S++\s++){{{least - 1}}}\S")
+
+
+def line_ids(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", long_line_words: int = LONG_LINE_WORDS
+) -> DataFrame:
+    """One row per line with a word: doc_id, text_hash, place (among these lines), line_no (among all), line_id, is_long."""
     numbered = F.transform(F.split(text_col, "\n"), lambda line, i: F.struct(i.alias("line_no"), line.alias("line")))
     worded = F.filter(numbered, lambda x: ~x["line"].rlike(WORDLESS))
     lines = docs.select(
         F.col(id_col).alias("doc_id"), text_hash(F.col(text_col)).alias("text_hash"), F.posexplode(worded).alias("place", "x")
     )
-    return lines.select(*DOCUMENT, "place", F.col("x.line_no").alias("line_no"), F.unhex(F.md5("x.line")).alias("line_id"))
+    return lines.select(
+        *DOCUMENT,
+        "place",
+        F.col("x.line_no").alias("line_no"),
+        F.unhex(F.md5("x.line")).alias("line_id"),
+        has_words(F.col("x.line"), long_line_words).alias("is_long"),
+    )
 
 
 def shared(suffixes: DataFrame) -> DataFrame:
@@ -61,7 +76,7 @@ def joined_name(suffixes: DataFrame, width: int) -> DataFrame:
 
 
 def repeated_runs(lines: DataFrame, min_lines: int = 2) -> DataFrame:
-    """For every place from which at least ``min_lines`` lines repeat an earlier run: the run's length and source.
+    """For every place from which ``min_lines`` lines or a long line repeat an earlier run: the run's length and source.
 
     Columns: doc_id, text_hash, place, n_lines, first (the earliest copy's doc_id,
     text_hash and place). ``n_lines`` is the longest doubled width that repeats;
@@ -73,8 +88,10 @@ def repeated_runs(lines: DataFrame, min_lines: int = 2) -> DataFrame:
     suffixes = stored(shared(lines.dropDuplicates([*DOCUMENT, "place"]).withColumnRenamed("line_id", "name")), "suffixes")
     found, width = None, 1
     while not suffixes.isEmpty():
-        if width >= min_lines:
+        if width >= min_lines or width == 1:
             later = suffixes.where(F.col("first") != F.struct(*DOCUMENT, "place"))
+            if width < min_lines:
+                later = later.where("is_long")
             later = later.select(*DOCUMENT, "place", F.lit(width).alias("n_lines"), "first")
             found = later if found is None else found.union(later)
         suffixes = stored(shared(joined_name(suffixes, width)), "suffixes")
@@ -85,8 +102,14 @@ def repeated_runs(lines: DataFrame, min_lines: int = 2) -> DataFrame:
     return found.groupBy(*DOCUMENT, "place").agg(longest.alias("run")).select(*DOCUMENT, "place", "run.*")
 
 
-def drop_repeated_runs(docs: DataFrame, min_lines: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the later copies of repeated runs of at least ``min_lines`` lines.
+def drop_repeated_runs(
+    docs: DataFrame,
+    min_lines: int = 2,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    long_line_words: int = LONG_LINE_WORDS,
+) -> DataFrame:
+    """``docs`` without the later copies of repeated runs of at least ``min_lines`` lines or ``long_line_words`` in one line.
 
     The earliest copy is that of the smallest doc_id. Lines without a word neither
     make nor break a run; they go when the run goes on behind them. Returns all
@@ -94,7 +117,7 @@ def drop_repeated_runs(docs: DataFrame, min_lines: int = 2, id_col: str = "doc_i
     as (from_line, to_line, source_id), counted from 0. NULL texts and unrepeated
     documents stay as they are; repeated rows are treated alike.
     """
-    lines = stored(line_ids(docs, id_col, text_col), "lines")
+    lines = stored(line_ids(docs, id_col, text_col, long_line_words), "lines")
     runs = repeated_runs(lines.drop("line_no"), min_lines)
     # Overlapping and adjoining runs of a document are one deleted range.
     along = Window.partitionBy(*DOCUMENT).orderBy("place")

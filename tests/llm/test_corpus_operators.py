@@ -95,6 +95,14 @@ def test_repeated_line_runs_go_but_for_the_first(spark, min_lines):
     assert line_dedup.drop_repeated_runs(odd).count() == odd.count()
 
 
+def test_a_long_line_repeated_alone_goes(spark):
+    long, short = prose(80, 50), prose(81, 49)
+    texts = [(i, f"only {i}\n{long}\nand {i}\n{short}\nend {i}") for i in range(3)]
+    rows = line_dedup.drop_repeated_runs(documents(spark, texts)).collect()
+    assert {r.row.doc_id: r.row.text for r in rows} == {
+        i: text if i == 0 else text.replace(f"{long}\n", "") for i, text in texts}
+
+
 def test_benchmark_items_are_found_with_edits(spark):
     items = [(i, prose(100 + i, 20 + i)) for i in range(20)] + [(90, None), (91, "")]
     pick, texts = random.Random(1), []
