@@ -1,19 +1,22 @@
 """Licences of files, from their own notices or from the folder they lie in.
 
-The notice of a file (its lines about licensing) is compared with known licence
-texts as sparse TF-IDF vectors; the most similar text names the licence if the
-cosine is high enough. A file without a notice takes the licence of the nearest
-licence file in its own folder or one above it.
+The notice of a file (its lines about licensing) is compared with known notices
+as sparse TF-IDF vectors, and the whole of a licence file with full licence texts;
+the most similar text names the licence if the cosine is high enough. An SPDX line
+names it outright. A file without a notice takes the licence of the nearest licence
+file in its own folder or one above it.
 """
 
 from __future__ import annotations
 
+from importlib.resources import files as package_files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardlens.session import stored
 
-#: Licence identifiers with characteristic sentences of their notices and texts.
+#: Licence identifiers with characteristic sentences of their notices.
 TEMPLATES = (
     ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files, to deal in the Software without restriction"),
@@ -36,6 +39,31 @@ TEMPLATES = (
 NOTICE = r"licen[sc]e|copyright|permission is hereby|redistribution and use|spdx|free software|\bcc[ -](by|0)"
 LICENCE_FILE = r"(?i)(^|/)(licen[sc]e|copying|unlicense)([.-][^/]*)?$"
 MIN_SIMILARITY = 0.6
+#: A licence expression after its SPDX tag.
+SPDX = r"SPDX-License-Identifier:[ \t]*(\(*[A-Za-z0-9][\w.+-]*\)*(?:[ \t]+(?:OR|AND|WITH)[ \t]+\(*[A-Za-z0-9][\w.+-]*\)*)*)"
+#: Licences whose texts hardly differ from a known one: that one, what their title says, and their identifier.
+TITLES = (
+    ("GPL-3.0", r"gnu affero general public license", "AGPL-3.0"),
+    ("CC-BY-SA-4.0", r"attribution-noncommercial-sharealike", "CC-BY-NC-SA-4.0"),
+    ("CC-BY-SA-4.0", r"attribution-noncommercial-noderiv", "CC-BY-NC-ND-4.0"),
+    ("CC-BY-SA-4.0", r"attribution-noncommercial", "CC-BY-NC-4.0"),
+    ("CC-BY-SA-4.0", r"attribution-noderiv", "CC-BY-ND-4.0"),
+    ("CC-BY-SA-4.0", r"attribution 4\.0", "CC-BY-4.0"),
+)
+TITLE_CHARACTERS = 300
+
+
+def full_texts() -> list[tuple[str, str]]:
+    """Licence identifiers with their full texts."""
+    folder = package_files("boardlens.llm") / "license_texts"
+    return sorted((f.name.removesuffix(".txt"), f.read_text("utf-8")) for f in folder.iterdir() if f.name.endswith(".txt"))
+
+
+def titled(license: Column, text: Column) -> Column:
+    """The licence of a text like that of ``license``, by the title it begins with."""
+    title = F.lower(F.substring(text, 1, TITLE_CHARACTERS))
+    named = [F.when((license == like) & title.rlike(words), other) for like, words, other in TITLES]
+    return F.coalesce(*named, license)
 
 
 def terms(text: Column) -> Column:
@@ -56,13 +84,24 @@ def most_similar() -> Column:
     return F.min_by(F.struct("license", "similarity"), F.struct(-F.round("similarity", 9), "license"))
 
 
-def match_notices(notices: DataFrame, templates=TEMPLATES, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
-    """Distinct ``notice`` texts to (notice, license, similarity), the most similar licence of each.
+def text_key(text: Column) -> Column:
+    """A digest that stands for a text in joins."""
+    return F.unhex(F.md5(text))
 
-    Ties go to the first identifier; notices similar to nothing are left out.
+
+def join_key(text: Column) -> Column:
+    """The :func:`text_key` of a text; a shorter key of its own for each row without one, so that these don't meet in one task."""
+    own = F.unhex(F.hex(F.monotonically_increasing_id()))
+    return F.when(F.coalesce(text, F.lit("")) != "", text_key(text)).otherwise(own)
+
+
+def match_texts(texts: DataFrame, text_col: str, templates=TEMPLATES, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
+    """Distinct texts to (key, license, similarity), the most similar licence of each by its :func:`text_key`.
+
+    Ties go to the first identifier; texts similar to nothing are left out.
     Terms no template knows count as the rarest.
     """
-    spark: SparkSession = notices.sparkSession
+    spark: SparkSession = texts.sparkSession
     known = spark.createDataFrame([(i, *t) for i, t in enumerate(templates)], "template int, license string, text string")
     known = known.select("template", "license", F.explode(terms(F.col("text"))).alias("term"))
     known = known.groupBy("template", "license", "term").agg(F.count(F.lit(1)).alias("tf"))
@@ -72,13 +111,14 @@ def match_notices(notices: DataFrame, templates=TEMPLATES, min_similarity: float
     norms = known.groupBy("template").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("template_norm"))
     vectors = known.join(norms, "template").select("template", "license", "term", (F.col("weight") / F.col("template_norm")).alias("part"))
 
-    own = notices.select("notice").distinct().select("notice", F.explode(terms(F.col("notice"))).alias("term"))
-    own = own.groupBy("notice", "term").agg(F.count(F.lit(1)).alias("tf")).join(idf, "term", "left")
-    own = own.withColumn("weight", F.col("tf") * F.coalesce("idf", F.log(rarest) + 1))
-    norm = own.groupBy("notice").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
-    dots = own.join(vectors, "term").groupBy("notice", "template", "license").agg(F.sum(F.col("weight") * F.col("part")).alias("dot"))
-    scored = dots.join(norm, "notice").select("notice", "license", (F.col("dot") / F.col("norm")).alias("similarity"))
-    return scored.where(F.col("similarity") >= min_similarity).groupBy("notice").agg(most_similar().alias("best")).select("notice", "best.*")
+    # Texts are dealt by key once; their terms stay with them, as the templates' terms come to every task.
+    own = texts.select(text_key(F.col(text_col)).alias("key"), F.col(text_col).alias("text")).dropDuplicates(["key"])
+    own = own.select("key", F.explode(terms(F.col("text"))).alias("term")).groupBy("key", "term").agg(F.count(F.lit(1)).alias("tf"))
+    own = own.join(F.broadcast(idf), "term", "left").withColumn("weight", F.col("tf") * F.coalesce("idf", F.log(rarest) + 1))
+    norm = own.groupBy("key").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
+    dots = own.join(F.broadcast(vectors), "term").groupBy("key", "template", "license").agg(F.sum(F.col("weight") * F.col("part")).alias("dot"))
+    scored = dots.join(norm, "key").select("key", "license", (F.col("dot") / F.col("norm")).alias("similarity"))
+    return scored.where(F.col("similarity") >= min_similarity).groupBy("key").agg(most_similar().alias("best")).select("key", "best.*")
 
 
 def folders_above(path: Column) -> Column:
@@ -97,12 +137,29 @@ def scan_licenses(files: DataFrame, path_col: str = "path", text_col: str = "tex
     only have their own notice. Of several licence files in a folder the one
     with the most similar notice counts, then the first by identifier.
     """
+    text = F.col(text_col)
+    declared = F.regexp_extract(text, SPDX, 1)
     noticed = stored(
-        files.select(F.col(id_col).alias("doc_id"), F.col(path_col).alias("path"), notice(F.col(text_col)).alias("notice")),
+        files.select(
+            F.col(id_col).alias("doc_id"),
+            F.col(path_col).alias("path"),
+            notice(text).alias("notice"),
+            F.when(declared != "", declared).alias("declared"),
+            F.when(F.col(path_col).rlike(LICENCE_FILE), text).alias("whole"),
+        ),
         "notices",
     )
-    licences = match_notices(noticed.where("notice <> ''"))
-    own = stored(noticed.join(licences, "notice", "left").select("doc_id", "path", "license", "similarity"), "own-licences")
+    by_notice = match_texts(noticed.where("notice <> ''"), "notice").select("key", F.struct("license", "similarity").alias("noted"))
+    by_text = match_texts(noticed.where("whole IS NOT NULL"), "whole", full_texts())
+    by_text = by_text.select(F.col("key").alias("whole_key"), F.struct("license", "similarity").alias("full"))
+    full = F.when(F.col("full").isNotNull(), F.struct(titled(F.col("full.license"), F.col("whole")).alias("license"), "full.similarity"))
+    spdx = F.when(F.col("declared").isNotNull(), F.struct(F.col("declared").alias("license"), F.lit(1.0).alias("similarity")))
+    own = (
+        noticed.withColumn("key", join_key(F.col("notice"))).withColumn("whole_key", join_key(F.col("whole")))
+        .join(by_notice, "key", "left").join(by_text, "whole_key", "left")
+        .select("doc_id", "path", F.coalesce(spdx, full, "noted").alias("own")).select("doc_id", "path", "own.*")
+    )
+    own = stored(own, "own-licences")
     folder = folders_above(F.col("path"))[0]
     granted = (
         own.where(F.col("license").isNotNull() & F.col("path").rlike(LICENCE_FILE))

@@ -169,6 +169,18 @@ def test_licences_come_from_the_notice_or_the_nearest_folder(spark):
         5: (None, None), 6: (None, None), 7: ("MIT", "a")}
 
 
+def test_licence_files_with_full_texts_and_spdx_lines_are_named(spark):
+    # The holders and changed titles are made up for the test.
+    full = dict(licenses.full_texts())
+    files = [(name, f"{name}/LICENSE", "Copyright (c) 2021 Ann Example\n\n" + " ".join(text.split())) for name, text in full.items()]
+    files += [("AGPL-3.0", "agpl/COPYING", full["GPL-3.0"].replace("GNU GENERAL", "GNU AFFERO GENERAL", 1)),
+              ("CC-BY-4.0", "by/LICENSE", full["CC-BY-SA-4.0"].replace("Attribution-ShareAlike", "Attribution")),
+              ("MIT", "x.c", "/* SPDX-License-Identifier: MIT */\nint x;"), ("MIT OR Apache-2.0", "x.rs", "// SPDX-License-Identifier: MIT OR Apache-2.0\n")]
+    files += [(name, f"{name}/src/main.c", "int main;") for name in full]
+    rows = licenses.scan_licenses(spark.createDataFrame(files, "doc_id string, path string, text string")).collect()
+    assert len(rows) == len(files) and [(r.path, r.license) for r in rows if r.license != r.doc_id] == []
+
+
 def test_pipeline_stages_take_odd_rows_and_keep_columns(spark, tmp_path):
     spark.createDataFrame([(1, prose(70, 30))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     docs = documents(spark, [*odd_texts(), (50, prose(71, 300)), (51, prose(71, 300)), (52, prose(72, 300) + prose(70, 30))])
