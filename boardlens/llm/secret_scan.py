@@ -3,13 +3,15 @@
 Random strings are found by entropy. Every candidate (a long run of key-like
 characters) is measured per character class by a sliding window whose character
 counts are updated as it moves. Windows above the entropy limit of their class
-join to spans, unless an allow-list names the string as harmless.
+join to spans. Harmless parts of a candidate are cut out first, and what is left
+is passed over only if all of it is words.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from string import ascii_lowercase, ascii_uppercase, digits
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -45,12 +47,24 @@ CLASSES = (
     CharacterClass("entropy_hex", re.compile(r"(?<![0-9A-Za-z])[0-9A-F]{32,}(?![0-9A-Za-z])"), 32, 3.0),
     CharacterClass("entropy_base64", re.compile(r"[A-Za-z0-9+/_-]{24,}={0,2}"), 24, 3.9),
 )
-#: Harmless strings of high entropy: identifiers in UUID form, paths of several words, alphabets written out.
-ALLOWED = re.compile(
-    r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
-    r"|/?([a-z]+|[A-Z]?[a-z]+|[0-9]{1,4})([/_-]([a-z]+|[A-Z]?[a-z]+|[0-9]{1,4}))*/?"
-    r"|.*(abcdefgh|ABCDEFGH|01234567).*"
+#: A character before its successor, in the alphabets and digits.
+_FOLLOWED = "|".join(f"{a}(?={b})" for run in (ascii_lowercase, ascii_uppercase, digits) for a, b in zip(run, run[1:]))
+#: Harmless parts of high entropy: identifiers in UUID form, alphabets written out.
+HARMLESS = re.compile(
+    r"(?<![0-9a-fA-F])[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}(?![0-9a-fA-F])"
+    rf"|(?:{_FOLLOWED}){{7,}}."
 )
+#: Paths and names of several words, also in camel case.
+_WORD = r"(?:[A-Z]?[a-z]+(?:[A-Z]{1,4}[a-z]{2,}|By|To|Of|In|Is|On|At|As|Or|If|Id|No)*|[0-9]{1,4})"
+WORDS = re.compile(rf"[/_-]?{_WORD}(?:[/_-]{_WORD})*[/_-]?")
+
+
+def suspect_parts(candidate: str) -> list[tuple[int, str]]:
+    """The parts of a candidate, with their places, that are neither harmless, nor words, nor letters of one case."""
+    cuts = [(0, 0), *(match.span() for match in HARMLESS.finditer(candidate)), (len(candidate), len(candidate))]
+    parts = [(end, candidate[end:start]) for (_, end), (start, _) in zip(cuts, cuts[1:])]
+    mixed = lambda part: any(c.isdigit() for c in part) or part not in (part.lower(), part.upper())
+    return [(at, part) for at, part in parts if mixed(part) and not WORDS.fullmatch(part)]
 
 
 def entropy_spans(text: str, window: int, least_bits: float) -> list[tuple[int, int]]:
@@ -89,9 +103,9 @@ def find_secrets(text: str) -> list[tuple[int, int, str]]:
                 found.append((match.start(), order, match.end(), kind))
     for order, kind in enumerate(CLASSES, len(KNOWN_FORMS)):
         for match in kind.pattern.finditer(text):
-            if not ALLOWED.fullmatch(match[0]) and any(c.isdigit() for c in match[0]):
-                for start, end in entropy_spans(match[0], kind.window, kind.least_bits):
-                    found.append((match.start() + start, order, match.start() + end, kind.kind))
+            for at, part in suspect_parts(match[0]):
+                for start, end in entropy_spans(part, kind.window, kind.least_bits):
+                    found.append((match.start() + at + start, order, match.start() + at + end, kind.kind))
     return [(start, end, kind) for start, _, end, kind in sorted(found)]
 
 
