@@ -237,10 +237,20 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
-    """``docs`` without near copies: of each group the document with the smallest doc_id stays.
+    """``docs`` without near copies: of each group one row stays, that with the smallest doc_id.
 
-    Rows without a doc_id can't be named and stay; exact repeats of a row leave one.
+    Among rows with equal ids a digest of the row decides; rows without an id
+    stay only where their group has no other.
     """
-    groups = near_duplicate_groups(docs, shingle_words=shingle_words, max_bits=max_bits)
-    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").dropDuplicates()
+    row_hash = F.xxhash64(*[docs[c] for c in docs.columns])
+    prints = docs.select("doc_id", row_hash.alias("row_hash"), fingerprint(F.col("text"), shingle_words).alias("fingerprint"))
+    prints = stored(prints, "simhash")
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_hash")
+    grouped = components_of_edges(near_fingerprints(prints, max_bits)).withColumnRenamed("node", "fingerprint")
+    heads = prints.groupBy("fingerprint").agg(F.min(row).alias("first")).join(grouped, "fingerprint", "left")
+    heads = heads.select("fingerprint", "first", F.coalesce("component", "fingerprint").alias("component"))
+    kept = heads.groupBy("component").agg(F.min("first").alias("kept"))
+    members = heads.join(kept, "component").select("fingerprint", "kept")
+    copies = prints.join(members, "fingerprint").where(~row.eqNullSafe(F.col("kept"))).select("doc_id", "row_hash").distinct()
+    same = docs["doc_id"].eqNullSafe(copies["doc_id"]) & (row_hash == copies["row_hash"])
+    return docs.join(copies, same, "left_anti").dropDuplicates()

@@ -68,6 +68,13 @@ def test_near_duplicates_of_odd_rows(spark):
     assert simhash.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_one_near_copy_stays_where_ids_repeat_or_lack(spark):
+    base, other = prose(20, 400), prose(21, 400)
+    docs = documents(spark, [(1, base), (2, base + " end"), (2, other), (None, base + " fin"), (3, prose(22, 400)), (3, prose(22, 400) + " end")])
+    kept = [(r.doc_id, r.text.removesuffix(" end")) for r in simhash.drop_near_duplicates(docs).collect()]
+    assert sorted(kept) == [(1, base), (2, other), (3, prose(22, 400))]
+
+
 def without_repeated_lines(texts, n):
     """Every window of n worded lines that an earlier place has goes, with the blank lines inside a run."""
     worded = {i: [(k, x) for k, x in enumerate((t or "").split("\n")) if re.search(r"[^ \t\x0B\f\r]", x)] for i, t in texts}
