@@ -10,6 +10,7 @@ from boardlens.llm import (
     line_dedup,
     mixing,
     quality,
+    quality_model,
     secret_scan,
     simhash,
     token_counts,
@@ -48,6 +49,15 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.judge_quality(read_table(spark, tables_dir, "documents"))
 
 
+def document_quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A learned quality score of every document; a third of the ids is held out from training."""
+    docs, labels = (read_table(spark, tables_dir, name) for name in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    model = quality_model.fit_quality_model(docs, labels.where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), quality_model.quality_score(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets of every document: counts of the known forms, a digest of their spans, and all spans."""
     found = secret_scan.scan_secrets(read_table(spark, tables_dir, "documents"))
