@@ -73,7 +73,7 @@ def walk_keys(words: np.ndarray, starts: np.ndarray, size: int, repeat: int) ->
     moves on is the top bit of the word times an odd number of the step.
     """
     random = np.random.default_rng((repeat, size))
-    steps = np.sort(random.choice(2 * size, SAMPLED_STEPS, replace=False))
+    steps = np.sort(random.choice(2 * size, min(SAMPLED_STEPS, 2 * size), replace=False))
     factors = random.integers(0, 2**63, steps[-1] + 1, np.uint64) * np.uint64(2) + np.uint64(1)
     at, ends = starts.copy(), np.minimum(starts + size, len(words) - 1)
     keys = np.full(len(starts), size, np.uint64)
@@ -228,8 +228,10 @@ def find_contamination(
 
     A passage matches within ``max_edit_share`` of the item's words as edits.
     Case, white space and punctuation around words don't count; in scripts without
-    spaces every character is a word. NULL and empty
-    texts and items match nothing; repeated documents give repeated rows.
+    spaces every character is a word. Items of fewer than five words allow no edit by
+    default, and one of a single word is found wherever that word stands: leave out of
+    ``benchmark`` what is too short to tell a leak. NULL and empty texts and items
+    match nothing; repeated documents give repeated rows.
     """
     found = None
     for item_ids, index in _passes(benchmark, item_col, text_col, max_edit_share, repeats):

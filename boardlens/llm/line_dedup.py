@@ -145,9 +145,12 @@ def drop_repeated_runs(
     )
     removed = F.coalesce("removed", F.array().cast(ranges.schema["removed"].dataType)).alias("removed")
     joined = keyed.join(ranges, list(DOCUMENT), "left").select("row", removed)
-    kept = F.filter(
-        F.split(F.col("row")[text_col], "\n"),
-        lambda line, i: ~F.exists("removed", lambda r: i.between(r["from_line"], r["to_line"])),
+    # The stretches of lines before, between and behind the deleted ranges; the array of one binds the split text once.
+    start = lambda k: F.when(k == 0, 0).otherwise(F.get("removed", k - 1)["to_line"] + 1)
+    end = lambda k, lines: F.coalesce(F.get("removed", k)["from_line"], F.size(lines))
+    stretches = lambda lines: F.transform(
+        F.sequence(F.lit(0), F.size("removed")), lambda k: F.slice(lines, start(k) + 1, end(k, lines) - start(k))
     )
+    kept = F.transform(F.array(F.split(F.col("row")[text_col], "\n")), lambda lines: F.flatten(stretches(lines)))[0]
     text = F.when(F.size("removed") == 0, F.col("row")[text_col]).otherwise(F.array_join(kept, "\n"))
     return joined.select(F.col("row").withField(text_col, text).alias("row"), "removed")

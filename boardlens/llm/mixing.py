@@ -7,7 +7,8 @@ dimension meet their targets. Each document is then drawn as often as its cell's
 fitted weight over its actual weight says, times the wanted size of the sample:
 3.2 means three copies, and a fourth with probability 0.2. The sample has the
 target mix and size, stays representative within every cell, and a rare value is
-repeated instead of thinning out all others.
+repeated instead of thinning out all others, but never more than ``max_lift`` times
+as often as it occurs.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from boardlens.session import stored
 
 #: What documents without a value in a dimension are counted as.
 MISSING = "(none)"
+#: How often a document is repeated at most, relative to the size of the sample.
+MAX_LIFT = 8.0
 
 
 def number(rows: DataFrame, aggregate: Column) -> Column:
@@ -34,15 +37,20 @@ def cell_weights(docs: DataFrame, dimensions: dict[str, Column], tokens: Column)
     return cells.select(*dimensions, (F.col("tokens") / number(cells, F.sum("tokens"))).alias("actual"))
 
 
-def tempered_targets(cells: DataFrame, dimension: str, power: float) -> DataFrame:
-    """Target shares (value, target) that lift small values: actual shares to ``power``, summing to one."""
-    shares = cells.groupBy(F.col(dimension).alias("value")).agg(F.pow(F.sum("actual"), F.lit(power)).alias("target"))
-    return shares.withColumn("target", F.col("target") / number(shares, F.sum("target")))
+def tempered_targets(cells: DataFrame, dimension: str, power: float, max_lift: float = MAX_LIFT) -> DataFrame:
+    """Target shares (value, target) that lift small values: actual shares to ``power``, at most ``max_lift`` times the actual."""
+    shares = stored(cells.groupBy(F.col(dimension).alias("value")).agg(F.sum("actual").alias("share")), "mix-shares")
+    tempered = F.pow("share", F.lit(power))
+    tempered = tempered / number(shares, F.sum(tempered))
+    return shares.select("value", F.least(tempered, F.lit(max_lift) * F.col("share")).alias("target"))
 
 
-def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-4) -> DataFrame:
+def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-4, max_lift: float | None = None) -> DataFrame:
     """Cells with ``fitted`` weights whose totals meet the targets of every dimension.
 
+    No cell gets more than ``max_lift`` times its actual weight; the other cells of its
+    values make up for it in the next sweep.
+
     ``targets`` has a table (value, target) per dimension. Values missing there
     get weight zero, and targets of values that the corpus lacks are shared out
     among the others in proportion. Sweeps go on until the largest deviation of
@@ -64,7 +72,10 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-
         for name in targets:
             factor = F.when(F.col("now") > 0, F.col("target") / F.col("now")).otherwise(0.0)
             factors = totals(name).select(F.col("value").alias(name), factor.alias("factor"))
-            cells = cells.join(factors, name).withColumn("fitted", F.col("fitted") * F.col("factor")).drop("factor")
+            fitted = F.col("fitted") * F.col("factor")
+            if max_lift:
+                fitted = F.least(fitted, F.lit(max_lift) * F.col("actual"))
+            cells = cells.join(factors, name).withColumn("fitted", fitted).drop("factor")
         cells = stored(cells, "mix-fitted")
         gaps = [totals(name).select(F.abs(F.col("now") - F.col("target")).alias("gap")) for name in targets]
         gap = gaps[0]
@@ -83,16 +94,17 @@ def expected_copies(
     power: float = 0.8,
     targets: dict | None = None,
     size: float = 1.0,
+    max_lift: float = MAX_LIFT,
 ) -> DataFrame:
     """Cells with the ``expected`` number of copies of each of their documents.
 
     The sample has ``size`` times the tokens of ``docs``. ``targets`` gives the
     target shares of a dimension (value, target); the others get
-    :func:`tempered_targets`.
+    :func:`tempered_targets`. No document is expected more than ``max_lift * size`` times.
     """
     cells = cell_weights(docs, dimensions, tokens)
-    wanted = {name: (targets or {}).get(name) or tempered_targets(cells, name, power) for name in dimensions}
-    return rake(cells, wanted).select(*dimensions, (F.lit(size) * F.col("fitted") / F.col("actual")).alias("expected"))
+    wanted = {name: (targets or {}).get(name) or tempered_targets(cells, name, power, max_lift) for name in dimensions}
+    return rake(cells, wanted, max_lift=max_lift).select(*dimensions, (F.lit(size) * F.col("fitted") / F.col("actual")).alias("expected"))
 
 
 def copies(expected: Column, *identity: Column, seed: int = 17) -> Column:

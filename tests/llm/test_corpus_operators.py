@@ -198,3 +198,36 @@ def test_pipeline_stages_take_odd_rows_and_keep_columns(spark, tmp_path):
         docs = kept if name != "target mix" else docs
     assert {r.doc_id for r in docs.collect()} >= {5, 50} and not {1, 51} & {r.doc_id for r in docs.collect()}
     assert corpus_pipeline.STAGES[-1][1](spark, docs, str(tmp_path)).count() == docs.count()
+
+
+def edit_distance_to_passage(item, words):
+    row = [0] * (len(words) + 1)
+    for i, word in enumerate(item, 1):
+        last, row[0] = row[:], i
+        for j, other in enumerate(words, 1):
+            row[j] = min(last[j - 1] + (word != other), last[j] + 1, row[j - 1] + 1)
+    return min(row)
+
+
+def test_short_benchmark_items_equal_an_exhaustive_search(spark):
+    pick = random.Random(9)
+    items = [" ".join(pick.choice("abcdefgh") for _ in range(n)) for n in (1, 1, 2, 2, 3, 3, 4, 5, 6, 8)]
+    texts = [" ".join(pick.choice("abcdefghijklmnop") for _ in range(pick.randint(0, 12))) for _ in range(150)]
+    found = decontaminate.find_contamination(
+        documents(spark, list(enumerate(texts))), spark.createDataFrame(list(enumerate(items)), "item_id long, text string"), repeats=40
+    )
+    want = {(i, j, edits) for i, text in enumerate(texts) for j, item in enumerate(items)
+            if (edits := edit_distance_to_passage(item.split(), text.split())) <= len(item.split()) // 5}
+    assert {(r.doc_id, r.item_id, r.edits) for r in found.collect()} == want
+
+
+def test_no_document_is_repeated_beyond_the_limit(spark):
+    docs = documents(spark, [(i, "x") for i in range(20_000)])
+    rare = F.when(F.col("doc_id") == 0, "rare").when(F.col("doc_id") % 3 == 0, "fr").otherwise("en")
+    dimensions = {"language": rare, "topic": F.when(F.col("doc_id") < 2, "odd").otherwise("plain")}
+    cells = {(r.language, r.topic): r.expected for r in mixing.expected_copies(docs, dimensions, F.lit(50), max_lift=3.0).collect()}
+    assert max(cells.values()) == pytest.approx(3.0) == pytest.approx(cells["rare", "odd"])
+    total = {"fr": 6666, "en": 13333}
+    scale = 20_000 / sum(n**0.8 for n in [1, *total.values()])
+    for language, n in total.items():
+        assert cells[language, "plain"] == pytest.approx(n**0.8 * scale / n, rel=0.01)
