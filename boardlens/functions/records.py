@@ -29,7 +29,7 @@ def parse_record(body: Column) -> Column:
     object then breaks the array instead of being ignored.
     """
     pair = F.from_json(F.concat(F.lit("["), body, F.lit(",null]")), T.ArrayType(RECORD_SCHEMA), STRICT)
-    alone = (F.size(pair) == 2) & pair[1].isNull() & F.rtrim(body).endswith("}")
+    alone = (F.size(pair) == 2) & pair[1].isNull() & F.rtrim(body, F.lit(" \t\n\r")).endswith("}")
     return F.when(alone, pair[0])
 
 

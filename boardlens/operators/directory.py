@@ -5,21 +5,15 @@ latest ``written_at`` (ties: larger ``line_id``). Merging is "union, then keep
 the latest row per phone", computed with a partial ``max_by`` aggregation, so
 a phone listed on a large share of rows is combined map-side. The result does
 not depend on batch order, and merging rows again changes nothing.
-
-Storage: an upsert writes only the newest row per phone of its batch, as
-``v=<n>`` under the table root, so it costs as much as the batch, however large
-the directory is. Readers merge what was written since the last compaction with
-``full=<n>``, the whole directory up to version n. Only folders whose write
-committed (with a _SUCCESS marker) count.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from boardlens.functions.records import RECORD_FIELDS, parse_record
-from boardlens.fs import child_dirs, is_complete_output
+from boardlens.operators.merged_table import MergedTable
 
 DIRECTORY_COLUMNS = (
     "phone", "line_id", "written_at", "city", "state", "end", "start", "name", "software", "sysop",
@@ -45,57 +39,11 @@ def latest_per_phone(rows: DataFrame) -> DataFrame:
     return rows.groupBy("phone").agg(newest).select("phone", *[F.col(f"r.{c}").alias(c) for c in rest])
 
 
-class BoardDirectory:
+class BoardDirectory(MergedTable):
     """The directory stored under one root folder, compacted after every ``compact_after`` upserts."""
 
-    def __init__(self, spark: SparkSession, root: str, compact_after: int = 50):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.compact_after = compact_after
-
-    def _numbers(self, kind: str, committed: bool = True) -> list[int]:
-        names = [n for n in child_dirs(self.spark, self.root) if n.startswith(f"{kind}=")]
-        return sorted(
-            int(n.partition("=")[2]) for n in names if not committed or is_complete_output(self.spark, f"{self.root}/{n}")
-        )
-
-    def versions(self) -> list[int]:
-        """Committed upserts, oldest first."""
-        return self._numbers("v")
-
-    def _path(self, version: int, kind: str = "v") -> str:
-        return f"{self.root}/{kind}={version:010d}"
-
-    def _since_compaction(self) -> tuple[list[int], list[int]]:
-        full = self._numbers("full")[-1:]
-        return full, [v for v in self.versions() if not full or v > full[0]]
-
-    def current(self) -> DataFrame | None:
-        """One row per phone, or None before the first upsert."""
-        full, later = self._since_compaction()
-        if not full and not later:
-            return None
-        rows = self.spark.read.parquet(*[self._path(v, "full") for v in full], *[self._path(v) for v in later])
-        return latest_per_phone(rows) if len(full + later) > 1 else rows
-
-    def upsert(self, updates: DataFrame) -> int:
-        """Merge directory-shaped rows; creates the table when absent. Returns the new version.
-
-        The new version number follows every existing folder, so one left by a
-        failed write is never reused.
-        """
-        version = max(self._numbers("v", committed=False), default=0) + 1
-        latest_per_phone(updates).write.parquet(self._path(version))
-        if len(self._since_compaction()[1]) >= self.compact_after:
-            self.compact()
-        return version
-
-    def compact(self) -> None:
-        """Write the whole directory as one table, which later reads start from."""
-        _, later = self._since_compaction()
-        # Where a compaction died midway its folder stays, and the next upsert's number is free again.
-        if later and later[-1] not in self._numbers("full", committed=False):
-            self.current().write.parquet(self._path(later[-1], "full"))
+    def merge(self, rows: DataFrame) -> DataFrame:
+        return latest_per_phone(rows)
 
     def upsert_feed(self, feed: DataFrame) -> int:
         """Merge record-feed rows (line_id, written_at, body)."""

@@ -33,6 +33,11 @@ def derive_fields(records: DataFrame) -> DataFrame:
     )
 
 
+def with_area_code(records: DataFrame) -> DataFrame:
+    """Append the area code of each record's phone."""
+    return records.withColumn("area_code", area_code(F.col("phone")))
+
+
 def join_area_state(records: DataFrame, lookup: DataFrame) -> DataFrame:
     """Inner equi-join on exact area_code; one row per matching lookup row.
 

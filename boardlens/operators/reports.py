@@ -37,6 +37,35 @@ def starts_per_year_per_state(enriched: DataFrame) -> DataFrame:
     )
 
 
+#: The levels of the drill-down table and the columns each groups by.
+START_LEVELS = {
+    "all": (),
+    "year": ("start",),
+    "year_region": ("start", "state_code"),
+    "year_software": ("start", "software_key"),
+    "year_region_software": ("start", "state_code", "software_key"),
+}
+
+
+def starts_with_subtotals(enriched: DataFrame) -> DataFrame:
+    """Board starts by year, region and software, and all subtotals: level, the three columns and boards.
+
+    Columns that a level doesn't group by are NULL. The rows are counted once, in
+    full detail; the levels are grouping sets over these counts.
+    """
+    columns = ("start", "state_code", "software_key")
+    rows = enriched.where(F.col("start").isNotNull()).select("start", "state_code", ws_trim_lower(F.col("software")).alias("software_key"))
+    detail = rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("boards"))
+    sets = [[F.col(c) for c in level] for level in START_LEVELS.values()]
+    # The grouping id has a bit for each column a row is not grouped by, the first column's the highest.
+    level = F.lit(None).cast("string")
+    for name, grouped in START_LEVELS.items():
+        bits = sum(1 << (len(columns) - 1 - i) for i, c in enumerate(columns) if c not in grouped)
+        level = F.when(F.grouping_id() == bits, name).otherwise(level)
+    totals = detail.groupingSets(sets, *columns).agg(level.alias("level"), F.sum("boards").alias("boards"))
+    return totals.select("level", *columns, "boards")
+
+
 def starts_per_year_from_states(per_year_state: DataFrame) -> DataFrame:
     """starts_per_year re-aggregated from the (small) per-state report.
 

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from boardlens.functions.links import link_tokens
 from boardlens.operators import enrich, reports
 from boardlens.operators.directory import BoardDirectory
+from boardlens.operators.directory_starts import DirectoryStarts
 
 FEED_SCHEMA = "line_id BIGINT, source STRING, written_at TIMESTAMP, body STRING"
 PAGES_SCHEMA = "page_id BIGINT, fetched_at TIMESTAMP, url STRING, html STRING"
@@ -102,6 +103,20 @@ def merge_board_directory(spark: SparkSession, landing: str, directory_root: str
     return _run(feed.writeStream.foreachBatch(upsert), checkpoint, available_now)
 
 
+def directory_starts(spark: SparkSession, landing: str, root: str, checkpoint: str, available_now: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
+    """Keep start counts current in which each board counts once, by its newest record.
+
+    Read them with :meth:`DirectoryStarts.counts` of the same ``root``.
+    """
+    feed = read_landing(spark, landing, FEED_SCHEMA, files_per_batch)
+    table = DirectoryStarts(spark, root)
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        table.process_batch(batch.select("line_id", "written_at", "body"), batch_id)
+
+    return _run(feed.writeStream.foreachBatch(count), checkpoint, available_now)
+
+
 def new_link_codes(spark: SparkSession, landing: str, table: str, checkpoint: str, available_now: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
     """Per listing code: the first page (by fetch time, then page id) and pages listing it.
 

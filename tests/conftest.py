@@ -7,7 +7,7 @@ import pytest
 os.environ["TZ"] = "UTC"
 time.tzset()
 
-TABLES = ("area_codes", "index_pages", "listing_lines", "record_feed")
+TABLES = ("area_codes", "index_pages", "listing_lines", "record_feed", "downloads", "monthly_lists")
 
 
 def data_root() -> str:

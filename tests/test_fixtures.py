@@ -171,13 +171,14 @@ def test_f4_dirty_json_bodies(spark):
         '{"name":"d","start":"1990"}',
         '{"phone":"51","name":"e","start":"1990"}',
         "not json",
+        '{"phone":"512-555-0204","name":"f","start":"1990","end":"1993"} \r\n\t',
     ]
     feed = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "line_id long, body string")
     records = enrich.parse_records(feed)
-    assert records.count() == 6
+    assert records.count() == 7
     lookup = spark.createDataFrame(LOOKUP, "area_code string, state_code string")
     got = {(r.name, r.duration) for r in enrich.enrich(records, lookup).collect()}
-    assert got == {("a", 2), ("b", 1), ("c", None)}
+    assert got == {("a", 2), ("b", 1), ("c", None), ("f", 3)}
 
 
 def test_duration_rule_edge_cases(spark):
