@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardlens.functions.records import RECORD_FIELDS, area_code, parse_record
@@ -45,27 +45,20 @@ def validate(feed: DataFrame, lookup: DataFrame) -> DataFrame:
     return rows.withColumn("reason", reason)
 
 
-def quarantined(checked: DataFrame) -> DataFrame:
-    """The failing rows: original columns and reason."""
-    return checked.where(F.col("reason").isNotNull()).select("line_id", "source", "written_at", "body", "reason")
-
-
-def passing(checked: DataFrame) -> DataFrame:
-    """The rows that pass every check, in their original columns."""
-    return checked.where(F.col("reason").isNull()).select("line_id", "source", "written_at", "body")
-
-
 def split_checked(feed: DataFrame, lookup: DataFrame, root: str) -> None:
-    """Write ``<root>/quarantine`` (failing rows with reason) and ``<root>/passed``.
+    """Check the feed and write all rows with their ``reason`` in one pass.
 
-    The check runs once: its result is persisted for the two writes.
+    Failing rows go to ``<root>/outcome=quarantine``, the others, whose reason is NULL,
+    to ``<root>/outcome=passed``.
     """
-    checked = validate(feed.select("line_id", "source", "written_at", "body"), lookup).persist()
-    try:
-        quarantined(checked).write.parquet(root + "/quarantine")
-        passing(checked).write.parquet(root + "/passed")
-    finally:
-        checked.unpersist()
+    checked = validate(feed.select("line_id", "source", "written_at", "body"), lookup)
+    outcome = F.when(F.col("reason").isNull(), "passed").otherwise("quarantine").alias("outcome")
+    checked.select("line_id", "source", "written_at", "body", "reason", outcome).write.partitionBy("outcome").parquet(root)
+
+
+def read_checked(spark: SparkSession, root: str) -> DataFrame:
+    """Both outcomes of :func:`split_checked`, told apart by column ``outcome``; either may be empty."""
+    return spark.read.schema("line_id BIGINT, source STRING, written_at TIMESTAMP, body STRING, reason STRING, outcome STRING").parquet(root)
 
 
 def quality_per_source(feed: DataFrame, lookup: DataFrame) -> DataFrame:

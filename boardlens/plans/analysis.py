@@ -3,23 +3,23 @@
 A run writes, under ``<root>/<run_id>/``: ``mod_bbs_area_code_state_duration``
 (every enriched row), ``starts_per_year`` and ``starts_per_year_per_state``, in
 that order, as JSON lines with NULL fields left out. ``run_id`` is the run's
-start time in epoch milliseconds unless given. The enriched table is persisted
-for the three writes and released afterwards, so the feed is parsed and joined
-once per run.
+start time in epoch milliseconds unless given. The records are parsed and joined
+once, for the dump. The counts per year and region are taken from the written dump,
+those per year from these, so no run holds the enriched rows in memory or counts
+them twice.
 """
 
 from __future__ import annotations
 
 import time
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from boardlens.operators import enrich, reports
 from boardlens.fs import exists, is_complete_output
 from boardlens.sinks.jsonl import write_report
-from boardlens.session import work_path
+from boardlens.session import stored, work_path
 from boardlens.sources.csv_lookup import read_lookup_csv
 from boardlens.sources.json_records import read_json_records
 from boardlens.sources.json_report import COUNT_REPORT_SCHEMAS, read_report
@@ -62,6 +62,21 @@ def report_row_counts(spark: SparkSession, root: str, run_id: str, written: dict
     return out
 
 
+def _write_reports(records: DataFrame, lookup: DataFrame, root: str, run_id: str, names, mode: str = "errorifexists") -> None:
+    """Write the named reports of a run, the dump first; the others are counted from it."""
+    spark = records.sparkSession
+    if DUMP in names:
+        write_report(enrich.enrich(records, lookup), root, run_id, DUMP, single_file=False, mode=mode)
+    if set(names) == {DUMP} or not names:
+        return
+    dump = read_report(spark, f"{root.rstrip('/')}/{run_id}/{DUMP}", DUMP_SCHEMA)
+    per_region = stored(reports.starts_per_year_per_state(dump), "region-starts")
+    counts = {"starts_per_year": reports.starts_per_year_from_states(per_region), "starts_per_year_per_state": per_region}
+    for name, report in counts.items():
+        if name in names:
+            write_report(report, root, run_id, name, mode=mode)
+
+
 def run_reports_from_records(
     spark: SparkSession, records: DataFrame, lookup: DataFrame, root: str, run_id: str | None = None
 ) -> str:
@@ -74,12 +89,7 @@ def run_reports_from_records(
     for name in REPORT_NAMES:
         if exists(spark, f"{root.rstrip('/')}/{run_id}/{name}"):
             raise FileExistsError(f"report path already exists: {root}/{run_id}/{name}")
-    enriched = enrich.enrich(records, lookup).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        for name, (report, single) in report_frames(enriched).items():
-            write_report(report, root, run_id, name, single_file=single)
-    finally:
-        enriched.unpersist()
+    _write_reports(records, lookup, root, run_id, REPORT_NAMES)
     return run_id
 
 
@@ -91,14 +101,7 @@ def resume_run(spark: SparkSession, records: DataFrame, lookup: DataFrame, root:
     an overwriting write. Returns, per report, whether this call wrote it.
     """
     todo = {name: not is_complete_output(spark, f"{root.rstrip('/')}/{run_id}/{name}") for name in REPORT_NAMES}
-    if any(todo.values()):
-        enriched = enrich.enrich(records, lookup).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            for name, (report, single) in report_frames(enriched).items():
-                if todo[name]:
-                    write_report(report, root, run_id, name, single_file=single, mode="overwrite")
-        finally:
-            enriched.unpersist()
+    _write_reports(records, lookup, root, run_id, [name for name in REPORT_NAMES if todo[name]], mode="overwrite")
     return todo
 
 

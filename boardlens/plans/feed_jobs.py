@@ -188,12 +188,12 @@ def feed_quality_per_source(spark: SparkSession, tables_dir: str) -> DataFrame:
 def validate_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Check the feed before reporting; returns the quarantined rows (line_id, reason).
 
-    Failing rows go to a quarantine table with their reason, passing rows to
-    a table of their own, unchanged; both are written from one check.
+    Failing rows go to a quarantine folder with their reason, passing rows to a
+    folder of their own, unchanged; one write makes both.
     """
     root = work_path(spark, "validated")
     feed.split_checked(record_feed(spark, tables_dir), area_codes(spark, tables_dir), root)
-    return spark.read.parquet(root + "/quarantine").select("line_id", "reason")
+    return feed.read_checked(spark, root).where("outcome = 'quarantine'").select("line_id", "reason")
 
 
 def dedupe_record_feed(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,13 +10,13 @@ from boardlens.functions.rules import LISTING_RULES
 from boardlens.operators import blocks, enrich, reports
 from boardlens.operators.enrich import parse_records as parse_feed_records
 from boardlens.fs import qualified_path
-from boardlens.session import stored, work_path
+from boardlens.session import work_path
 from boardlens.plans.analysis import run_reports_from_records
-from boardlens.sinks.jsonl import read_back_record_lines, write_records_jsonl
+from boardlens.sinks.jsonl import RECORD_JSON_KEYS, read_back_record_lines, write_records_jsonl
 from boardlens.sources.json_records import read_json_records
 from boardlens.sources.json_report import COUNT_REPORT_SCHEMAS, read_report
 from boardlens.sources.tables import area_codes, listing_lines, record_feed
-from boardlens.sources.text_docs import scan_text_docs, split_lines
+from boardlens.sources.text_docs import scan_lines
 
 _RULES = {r.name: r for r in LISTING_RULES}
 
@@ -101,16 +101,13 @@ def parse_listings_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def parse_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse listing lines into records, write them as JSON lines, return the records.
 
-    The records are written once to a fresh folder and read back from it, so
-    the returned DataFrame does not recompute the parse.
+    The lines also name each record's file and block. They are written once, to a
+    fresh folder, and the returned DataFrame reads them, so nothing is parsed again.
     """
     out = work_path(spark, "records")
     records = parse_listings_records(spark, tables_dir)
-    staged = out + "/_table"
-    records.write.parquet(staged)
-    table = spark.read.parquet(staged)
-    write_records_jsonl(table, out + "/jsonl")
-    return table
+    write_records_jsonl(records, out, keys=("doc_id", "block", *RECORD_JSON_KEYS))
+    return spark.read.schema(records.schema).json(out)
 
 
 def sink_records_jsonl(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -255,12 +252,12 @@ def listing_changes_between_crawls(spark: SparkSession, tables_dir: str) -> Data
 def parse_listing_folder(spark: SparkSession, folder: str, out: str) -> DataFrame:
     """Parse every listing file below ``folder`` and write the records as JSON lines to ``out``.
 
+    A large file is read and parsed by several tasks.
     Returns the written records, read back. ``out`` must be new and outside ``folder``.
     """
     if f"{qualified_path(spark, out)}/".startswith(f"{qualified_path(spark, folder)}/"):
         raise ValueError("records must be written outside the folder of listing files")
-    lines = stored(split_lines(scan_text_docs(spark, folder)), "file-lines")
-    write_records_jsonl(blocks.listing_records(lines), out)
+    write_records_jsonl(blocks.listing_records(scan_lines(spark, folder)), out)
     return read_json_records(spark, out).select("phone", "name", "city", "state", "start", "end", "software", "sysop")
 
 

@@ -14,8 +14,10 @@ def record_json(keys: tuple[str, ...] = RECORD_JSON_KEYS):
     return F.to_json(F.struct(*[F.col(k) for k in keys]), {"ignoreNullFields": "false"})
 
 
-def write_records_jsonl(records: DataFrame, path: str, append: bool = False, by_document: bool = False) -> None:
-    """Write records as JSON lines into ``path``.
+def write_records_jsonl(
+    records: DataFrame, path: str, append: bool = False, by_document: bool = False, keys: tuple[str, ...] = RECORD_JSON_KEYS
+) -> None:
+    """Write records as JSON lines with the given keys into ``path``.
 
     The folder must not exist unless ``append`` is set; writes are parallel
     (one part file per task). With ``by_document`` the lines of each document
@@ -23,9 +25,9 @@ def write_records_jsonl(records: DataFrame, path: str, append: bool = False, by_
     """
     mode = "append" if append else "errorifexists"
     if by_document:
-        records.select("doc_id", record_json().alias("value")).write.mode(mode).partitionBy("doc_id").text(path)
+        records.select("doc_id", record_json(keys).alias("value")).write.mode(mode).partitionBy("doc_id").text(path)
     else:
-        records.select(record_json().alias("value")).write.mode(mode).text(path)
+        records.select(record_json(keys).alias("value")).write.mode(mode).text(path)
 
 
 def read_back_record_lines(spark: SparkSession, records: DataFrame, path: str) -> DataFrame:

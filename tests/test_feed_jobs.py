@@ -188,12 +188,14 @@ def test_validation_splits_every_row_once(spark, scratch_dir, folder):
     lookup = spark.read.parquet(tables_dir(folder) + "/area_codes.parquet")
     root = f"{scratch_dir}/validated-{folder}"
     feed_ops.split_checked(rows, lookup, root)
-    bad = spark.read.parquet(root + "/quarantine")
-    good = spark.read.parquet(root + "/passed")
+    checked = feed_ops.read_checked(spark, root)
+    bad = checked.where("outcome = 'quarantine'")
+    good = checked.where("outcome = 'passed'")
     assert bad.count() + good.count() == rows.count()
     assert set(r.reason for r in bad.select("reason").distinct().collect()) <= set(feed_ops.REASONS)
     original = sorted(tuple(r) for r in rows.collect())
-    rebuilt = sorted(tuple(r) for r in good.unionByName(bad.drop("reason")).collect())
+    rebuilt = sorted(tuple(r) for r in checked.select(*rows.columns).collect())
+    assert good.where("reason IS NOT NULL").count() == 0
     assert rebuilt == original
 
 
