@@ -268,3 +268,8 @@ SELECT line_id, doc_id, block FROM (
   WHERE r.phone <> '')
 WHERE n = 1"""
 )
+
+#: The same, with files downloaded at most 90 days before the record was written.
+TRACE_RECENT_LISTINGS_SQL = TRACE_RECORDS_TO_LISTINGS_SQL.replace(
+    "d.fetched_at <= r.written_at", "d.fetched_at BETWEEN r.written_at - INTERVAL 90 DAY AND r.written_at"
+)

@@ -9,6 +9,7 @@ from boardlens.functions.rules import SEPARATOR
 from boardlens.operators import blocks, enrich
 from boardlens.streaming import feed as streams
 from boardlens.streaming.listings import ListingStreamParser
+from boardlens.streaming.tracing import RecordTracer
 from tests.test_fixtures import F1, F1_RECORDS, FIELDS
 
 FEED_DDL = "line_id long, source string, written_at timestamp, body string"
@@ -147,3 +148,34 @@ def test_new_link_codes_first_page_and_page_counts(spark, scratch_dir):
 def test_separator_constant_is_the_listing_separator():
     assert SEPARATOR == "-" * 14 + "+" + "-" * 59
     assert enrich.ENRICHED_COLUMNS[-1] == "state_code"
+
+
+def test_records_are_traced_once_while_listings_arrive(spark, scratch_dir):
+    """Made-up boards: crawls of one file, records before, between and long after them."""
+    base = os.path.join(scratch_dir, "traced")
+    day = lambda n: datetime.datetime(2026, 1, 1) + datetime.timedelta(days=n)
+    lines = lambda crawl, at: [(f"{crawl}/512.txt", n, text, day(at)) for n, text in enumerate(
+        [SEPARATOR, " 512-555-0001 | A", SEPARATOR, " 512-555-0002 | B", SEPARATOR, " 512-555-0002 | B again", SEPARATOR])]
+    record = lambda i, at, phone: (i, "run", day(at), '{"phone":"512-555-%04d"}' % phone)
+
+    def land(name, rows, schema):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{base}/{name}")
+
+    steps = [
+        ([record(1, 5, 1), record(2, 12, 1), record(3, 12, 2)], lines("a", 10)),
+        ([record(4, 25, 1), record(5, 25, 3), (6, "run", day(25), "not json")], lines("b", 20) + lines("c", 20)),
+        ([record(7, 110, 2), record(8, 111, 2)], lines("d", 112)),
+        ([record(9, 230, 1)], lines("e", 231) + lines("f", 233)),
+    ]
+    written = []
+    for feed, listing in steps:
+        land("feed", feed, "line_id long, source string, written_at timestamp, body string")
+        land("lines", listing, "doc_id string, line_no long, line string, fetched_at timestamp")
+        # A new object continues from what is stored.
+        RecordTracer(spark, f"{base}/work").run(f"{base}/feed", f"{base}/lines")
+        written.append(RecordTracer(spark, f"{base}/work").traced().count())
+    tracer = RecordTracer(spark, f"{base}/work")
+    tracer.finish(f"{base}/feed")
+    assert written == [0, 0, 0, 7]
+    assert sorted(map(tuple, tracer.traced().collect())) == [
+        (1, None, None), (2, "a/512.txt", 1), (3, "a/512.txt", 3), (4, "c/512.txt", 1), (5, None, None), (7, "c/512.txt", 3), (8, None, None), (9, None, None)]
