@@ -273,3 +273,10 @@ WHERE n = 1"""
 TRACE_RECENT_LISTINGS_SQL = TRACE_RECORDS_TO_LISTINGS_SQL.replace(
     "d.fetched_at <= r.written_at", "d.fetched_at BETWEEN r.written_at - INTERVAL 90 DAY AND r.written_at"
 )
+
+FINISHED_DOWNLOADS_SQL = _with("""
+SELECT doc_id, expected, coalesce(arrived, 0) AS arrived, whole AND coalesce(arrived, 0) = expected AS loaded,
+       CASE WHEN whole AND arrived = expected THEN coalesce(records, 0) ELSE 0 END AS records
+FROM (SELECT doc_id, CAST(sum(lines) AS BIGINT) AS expected, bool_and(exit_code = 0) AS whole FROM downloads GROUP BY doc_id)
+LEFT JOIN (SELECT doc_id, count(DISTINCT line_no) AS arrived FROM listing_lines GROUP BY doc_id) USING (doc_id)
+LEFT JOIN (SELECT doc_id, count(*) AS records FROM listing_records GROUP BY doc_id) USING (doc_id)""")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from boardlens.functions.rules import SEPARATOR
 from boardlens.operators import blocks, enrich
 from boardlens.streaming import feed as streams
+from boardlens.streaming.downloads import DownloadLoader
 from boardlens.streaming.listings import ListingStreamParser
 from boardlens.streaming.tracing import RecordTracer
 from tests.test_fixtures import F1, F1_RECORDS, FIELDS
@@ -179,3 +180,23 @@ def test_records_are_traced_once_while_listings_arrive(spark, scratch_dir):
     assert written == [0, 0, 0, 7]
     assert sorted(map(tuple, tracer.traced().collect())) == [
         (1, None, None), (2, "a/512.txt", 1), (3, "a/512.txt", 3), (4, "c/512.txt", 1), (5, None, None), (7, "c/512.txt", 3), (8, None, None), (9, None, None)]
+
+
+def test_a_file_is_loaded_whole_when_its_last_line_has_come(spark, scratch_dir):
+    """Made-up downloads: one in two pieces, one broken off, one that outgrows its log entry."""
+    def lines(doc_id, first, last):
+        board = [f" 512-555-{n:04d} | B{n}" if n % 2 else SEPARATOR for n in range(first, last)]
+        return spark.createDataFrame([(doc_id, n, text, T0) for n, text in enumerate(board, first)], "doc_id string, line_no long, line string, fetched_at timestamp")
+
+    log = [("a", 60, 0), ("a", 40, 0), ("b", 10, 18), ("c", 4, 0), ("none", 0, 22)]
+    loader = DownloadLoader(spark, scratch_dir + "/downloads", spark.createDataFrame(log, "doc_id string, lines long, exit_code int"))
+    loader.process_batch(lines("a", 0, 50).union(lines("b", 0, 10)).union(lines("c", 0, 4)).union(lines("unknown", 0, 4)), 0)
+    assert {r.doc_id for r in loader.records().collect()} == {"c"}
+    loader.process_batch(lines("a", 40, 99).union(lines("c", 0, 2)), 1)
+    assert {r.doc_id for r in loader.records().collect()} == {"c"}
+    for _ in range(2):  # The second time as after a restart.
+        loader.process_batch(lines("a", 99, 100).union(lines("c", 4, 6)), 2)
+    rows = loader.records().collect()
+    assert {r.doc_id for r in rows} == {"a"} and sorted(r.block for r in rows) == list(range(1, 50))
+    assert sorted(map(tuple, loader.summary().collect())) == [
+        ("a", 100, 100, True, 49), ("b", 10, 10, False, 0), ("c", 4, 6, False, 0), ("none", 0, 0, False, 0)]
