@@ -15,7 +15,8 @@ aggregations and joins only (no model or vocabulary is gathered on the Spark dri
 
 The prediction is the best of the co-occurring labels (base + bonus) and the
 best label overall by base score, which stands for every label that shares no
-value with the record. Fan-out per record is bounded by features x labels.
+value with the record. Labels are scored once for each combination of values that
+occurs, however many records share it.
 """
 
 from __future__ import annotations
@@ -62,19 +63,21 @@ def train(labelled: DataFrame, alpha: float = 1.0) -> tuple[DataFrame, DataFrame
 
 def predict(records: DataFrame, labels: DataFrame, bonuses: DataFrame, id_col: str = "line_id") -> DataFrame:
     """(id, predicted, score) for every record."""
+    combination = F.struct("area_code", "state", "city").alias("combination")
+    combinations = records.select(combination).distinct().select("combination", "combination.*")
     fallback = labels.orderBy(F.col("base").desc(), F.col("label").asc()).first()
     shared = (
-        feature_rows(records, id_col)
+        feature_rows(combinations, "combination")
         .join(bonuses, ["feature", "value"])
-        .groupBy(id_col, "label")
+        .groupBy("combination", "label")
         .agg(F.sum("bonus").alias("bonus"))
         .join(labels, "label")
-        .select(id_col, "label", (F.col("base") + F.col("bonus")).alias("score"))
+        .select("combination", "label", (F.col("base") + F.col("bonus")).alias("score"))
     )
-    best = shared.groupBy(id_col).agg(F.max(F.struct("score", "label")).alias("best"))
-    ids = records.select(id_col).distinct()
+    best = shared.groupBy("combination").agg(F.max(F.struct("score", "label")).alias("best"))
+    ids = records.select(id_col, combination).distinct()
     use_shared = F.col("best.score") >= F.lit(fallback["base"])
-    return ids.join(best, id_col, "left").select(
+    return ids.join(best, "combination", "left").select(
         id_col,
         F.when(use_shared, F.col("best.label")).otherwise(F.lit(fallback["label"])).alias("predicted"),
         F.when(use_shared, F.col("best.score")).otherwise(F.lit(fallback["base"])).alias("score"),
