@@ -46,7 +46,7 @@ class DirectoryStarts:
             newer = F.col("old_at").isNull() | (F.struct("written_at", "line_id") > F.col("old_at"))
             changed = batch.join(old, "phone", "left").where(newer).drop("old_at")
         self.boards.upsert(changed, version)
-        written = self.spark.read.parquet(self.boards._path(version))
+        written = self.spark.read.parquet(self.boards.path(version))
         code = area_code(F.col("phone")).alias("area_code")
         counts = written.select("start", code, F.lit(1).alias("boards")).union(
             written.select("old_start", code, F.lit(-1).alias("boards"))

@@ -26,11 +26,12 @@ class MergedTable:
         """Combine the rows of several versions."""
         raise NotImplementedError
 
-    def _path(self, version: int, kind: str = "v") -> str:
+    def path(self, version: int, kind: str = "v") -> str:
+        """The folder of one merge, or with kind "full" of a compaction."""
         return f"{self.root}/{kind}={version:010d}"
 
     def _complete(self, version: int, kind: str = "v") -> bool:
-        return is_complete_output(self.spark, self._path(version, kind))
+        return is_complete_output(self.spark, self.path(version, kind))
 
     def _numbers(self, kind: str) -> list[int]:
         """All versions with a folder, also of writes that failed, oldest first."""
@@ -51,7 +52,7 @@ class MergedTable:
         full, later = self._since_compaction(before)
         if not full and not later:
             return None
-        rows = self.spark.read.parquet(*[self._path(v, "full") for v in full], *[self._path(v) for v in later])
+        rows = self.spark.read.parquet(*[self.path(v, "full") for v in full], *[self.path(v) for v in later])
         return self.merge(rows) if len(full + later) > 1 else rows
 
     def upsert(self, updates: DataFrame, version: int | None = None) -> int:
@@ -66,7 +67,7 @@ class MergedTable:
             self.compact(version)
         mode = "errorifexists" if version is None else "overwrite"
         version = version or max(self._numbers("v"), default=0) + 1
-        self.merge(updates).write.mode(mode).parquet(self._path(version))
+        self.merge(updates).write.mode(mode).parquet(self.path(version))
         return version
 
     def compact(self, before: int | None = None) -> None:
@@ -74,4 +75,4 @@ class MergedTable:
         _, later = self._since_compaction(before)
         # Where a compaction died midway its folder stays, and the next merge's number is free again.
         if later and later[-1] not in self._numbers("full"):
-            self.current(before).write.parquet(self._path(later[-1], "full"))
+            self.current(before).write.parquet(self.path(later[-1], "full"))
