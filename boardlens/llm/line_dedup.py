@@ -1,17 +1,17 @@
 """Delete repeated runs of lines: of every run, all copies but the first.
 
-Documents are sequences of line ids. The suffixes of all sequences are sorted
-into classes by prefix doubling: suffixes that agree in their first n lines,
-and whose rests agree in the next n, agree in 2n. A class of two or more
-suffixes is an interval of the suffix array whose longest common prefix has at
-least that many lines, so its members are copies of one run; the earliest is
-kept. A single repeated line counts as a run if it is long. Doubling goes on with the suffixes that still share a class, until none is
-left, and thus ends after as many rounds as the longest repeated run has binary
-digits.
-
-Classes are named by digests of their prefix instead of by their rank. The
-intervals are the same, but no round needs a global sort, and a line that makes
-up a third of the corpus is counted before it is shuffled.
+Documents are sequences of line ids. Prefix doubling puts the suffixes of all
+sequences in order: once they are ranked by their first n lines, the pair of a
+suffix's rank and the rank n lines on orders them by 2n lines. Each round is a
+distributed sort of the distinct pairs, whose places in that order are the next
+ranks. Suffixes of equal rank are an interval of the suffix array whose longest
+common prefix has at least that many lines, so its members are copies of one run;
+the earliest is kept. A single repeated line counts as a run if it is long.
+
+A suffix that shares its rank with no other has no copies, nor has any longer
+prefix of it, so it leaves the array. Doubling ends when none is left, after as
+many rounds as the longest repeated run has binary digits. A line that makes up
+a third of the corpus is counted before it is shuffled, and sorted as one row.
 """
 
 from __future__ import annotations
@@ -55,24 +55,28 @@ def line_ids(
     )
 
 
-def shared(suffixes: DataFrame) -> DataFrame:
-    """The suffixes whose ``name`` several places have, with the ``first`` of these places."""
+def ranked(suffixes: DataFrame, *prefix: str) -> DataFrame:
+    """The suffixes whose ``prefix`` several places have, with their ``rank`` in its order and the ``first`` of these places.
+
+    Ranks rise with the prefix and are equal where it is; they may leave gaps.
+    """
     place = F.struct(*DOCUMENT, "place")
-    classes = suffixes.groupBy("name").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-    return suffixes.join(classes.where("first <> last").select("name", "first"), "name")
+    classes = suffixes.groupBy(*prefix).agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    # Ids rise along the sorted partitions, so they are the global order without a task that sees all rows.
+    order = classes.where("first <> last").drop("last").orderBy(*prefix).withColumn("new_rank", F.monotonically_increasing_id())
+    return suffixes.join(order, list(prefix)).drop(*prefix).withColumnRenamed("new_rank", "rank")
 
 
-def joined_name(suffixes: DataFrame, width: int) -> DataFrame:
-    """Name every suffix by its own name and that of the suffix ``width`` places on; the others end here.
+def with_rank_ahead(suffixes: DataFrame, width: int) -> DataFrame:
+    """Every suffix with its own rank and ``ahead``, that of the suffix ``width`` places on; the others end here.
 
     A document's rows are in order and all places between two rows of a run are
     rows too, so the row ``width`` rows on is the one wanted or there is none.
     """
     along = Window.partitionBy(*DOCUMENT).orderBy("place")
-    ahead = F.lead(F.struct("place", "name"), width).over(along)
-    longer = suffixes.select(*DOCUMENT, "place", "name", ahead.alias("ahead"))
-    longer = longer.where(F.col("ahead.place") == F.col("place") + width)
-    return longer.select(*DOCUMENT, "place", F.unhex(F.md5(F.concat("name", "ahead.name"))).alias("name"))
+    ahead = F.lead(F.struct("place", "rank"), width).over(along)
+    longer = suffixes.select(*DOCUMENT, "place", "rank", ahead.alias("next"))
+    return longer.where(F.col("next.place") == F.col("place") + width).select(*DOCUMENT, "place", "rank", F.col("next.rank").alias("ahead"))
 
 
 def repeated_runs(lines: DataFrame, min_lines: int = 2) -> DataFrame:
@@ -85,7 +89,7 @@ def repeated_runs(lines: DataFrame, min_lines: int = 2) -> DataFrame:
     """
     if min_lines < 1 or min_lines & (min_lines - 1):
         raise ValueError("min_lines must be a power of two")
-    suffixes = stored(shared(lines.dropDuplicates([*DOCUMENT, "place"]).withColumnRenamed("line_id", "name")), "suffixes")
+    suffixes = stored(ranked(lines.dropDuplicates([*DOCUMENT, "place"]), "line_id"), "suffixes")
     found, width = None, 1
     while not suffixes.isEmpty():
         if width >= min_lines or width == 1:
@@ -94,7 +98,7 @@ def repeated_runs(lines: DataFrame, min_lines: int = 2) -> DataFrame:
                 later = later.where("is_long")
             later = later.select(*DOCUMENT, "place", F.lit(width).alias("n_lines"), "first")
             found = later if found is None else found.union(later)
-        suffixes = stored(shared(joined_name(suffixes, width)), "suffixes")
+        suffixes = stored(ranked(with_rank_ahead(suffixes, width), "rank", "ahead"), "suffixes")
         width *= 2
     if found is None:
         return suffixes.select(*DOCUMENT, "place", F.lit(width).alias("n_lines"), "first")
