@@ -50,26 +50,27 @@ def clean_lines(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> Dat
     return _prepared(lines, chunk_lines).repartition("doc_id", "chunk").distinct()
 
 
-def _local_blocks(lines: DataFrame, chunk_lines: int, separator: str) -> DataFrame:
+def _placed_lines(lines: DataFrame, chunk_lines: int) -> DataFrame:
+    """Cleaned lines that have a document and a number; the others belong to no block."""
+    return clean_lines(lines, chunk_lines).where(F.col("doc_id").isNotNull() & F.col("chunk").isNotNull())
+
+
+def _local_blocks(cleaned: DataFrame, separator: str) -> DataFrame:
     """Cleaned lines with ``is_separator`` and ``local_block``: separators earlier in the chunk."""
-    cleaned = clean_lines(lines, chunk_lines).withColumn("is_separator", F.col("line") == F.lit(separator))
     in_chunk = Window.partitionBy("doc_id", "chunk").orderBy("line_no")
     earlier = F.sum(F.col("is_separator").cast("long")).over(in_chunk.rowsBetween(Window.unboundedPreceding, -1))
-    return cleaned.withColumn("local_block", F.coalesce(earlier, F.lit(0).cast("long")))
+    flagged = cleaned.withColumn("is_separator", F.col("line") == F.lit(separator))
+    return flagged.withColumn("local_block", F.coalesce(earlier, F.lit(0).cast("long")))
 
 
-def _chunk_offsets(lines: DataFrame, chunk_lines: int, separator: str) -> DataFrame:
+def _chunk_offsets(cleaned: DataFrame, separator: str) -> DataFrame:
     """(doc_id, chunk, offset): separators of the document in earlier chunks.
 
-    Counted from the input with a distinct count whose map-side step keeps
-    only separator line numbers, so this branch ships almost no data.
+    Counted from all columns of the cleaned lines, unfiltered, so that Spark
+    takes them from the shuffle that the blocks are built from: the input is
+    scanned and sent once.
     """
-    is_sep = F.col("line") == F.lit(separator)
-    per_chunk = (
-        _prepared(lines.select("doc_id", "line_no", "line"), chunk_lines)
-        .groupBy("doc_id", "chunk")
-        .agg(F.count_distinct(F.when(is_sep, F.col("line_no"))).alias("chunk_seps"))
-    )
+    per_chunk = cleaned.groupBy("doc_id", "chunk").agg(F.count_if(F.col("line") == F.lit(separator)).alias("chunk_seps"))
     earlier = Window.partitionBy("doc_id").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     return per_chunk.select(
         "doc_id", "chunk", F.coalesce(F.sum("chunk_seps").over(earlier), F.lit(0).cast("long")).alias("offset")
@@ -82,9 +83,10 @@ def segment(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES, separator:
     block = number of separator lines of the same document with a smaller
     line_no; a separator belongs to the block it closes.
     """
-    local = _local_blocks(lines, chunk_lines, separator)
+    cleaned = _placed_lines(lines, chunk_lines)
     return (
-        local.join(_chunk_offsets(lines, chunk_lines, separator), ["doc_id", "chunk"], "inner")
+        _local_blocks(cleaned, separator)
+        .join(_chunk_offsets(cleaned, separator), ["doc_id", "chunk"], "inner")
         .withColumn("block", (F.col("offset") + F.col("local_block")).cast("long"))
         .drop("offset", "local_block")
     )
@@ -175,9 +177,9 @@ def block_summaries(
     block that spans chunks.
     """
     names = rule_fields(rules)
-    local = _local_blocks(lines, chunk_lines, separator)
-    ends = _block_ends(extract_fields(local, rules), names).join(
-        _chunk_offsets(lines, chunk_lines, separator), ["doc_id", "chunk"], "inner"
+    cleaned = _placed_lines(lines, chunk_lines)
+    ends = _block_ends(extract_fields(_local_blocks(cleaned, separator), rules), names).join(
+        _chunk_offsets(cleaned, separator), ["doc_id", "chunk"], "inner"
     ).withColumn("block", (F.col("offset") + F.col("local_block")).cast("long"))
     extra = ["fetched_at"] if "fetched_at" in lines.columns else []
     return ends.groupBy("doc_id", "block").agg(

@@ -9,7 +9,9 @@ from boardlens.functions.rules import SEPARATOR
 from boardlens.operators import blocks
 from boardlens.operators.components import connected_components
 from boardlens.operators.directory import BoardDirectory
+from boardlens.sources.tables import read_table
 from boardlens.streaming import feed as streams
+from tests.conftest import tables_dir
 
 
 def hot_document(spark, blocks_count=3000):
@@ -40,6 +42,15 @@ def test_hot_document_is_spread_over_many_tasks(spark):
     assert len(one_chunk) == 3001
 
 
+def test_listing_lines_are_scanned_once_per_parse(spark):
+    lines = read_table(spark, tables_dir("sf0.001"), "listing_lines")
+    for parsed in (blocks.listing_records(lines), blocks.segment(lines), blocks.dated_records(lines)):
+        execution = parsed._jdf.queryExecution()
+        execution.toRdd().count()
+        final_plan = execution.executedPlan().toString().split("== Initial Plan ==")[0]
+        assert final_plan.count("FileScan") == 1
+
+
 def test_hot_phone_component(spark):
     # A third of the nodes share one phone; the rest form pairs.
     pairs = [(i, "hot") for i in range(0, 300)] + [(i, f"k{i // 2}") for i in range(300, 900)]
