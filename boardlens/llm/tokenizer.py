@@ -26,8 +26,10 @@ DEFAULT_FILE = "word_bpe_49k.json"
 #: lower-case form has one or two characters. Texts with other characters, and texts
 #: with special tokens, are encoded by the tokenizers library itself.
 PLAIN = r"\x01-\x{12F}\x{131}-\x{24F}\x{2010}-\x{2027}\x{2030}-\x{205E}\x{20AC}"
-#: Distinct pieces remembered by a worker before it starts afresh.
-MEMORY_PIECES = 600_000
+#: About how many bytes of distinct pieces a worker remembers before it starts afresh,
+#: and what an entry takes besides its text and ids.
+MEMORY_BYTES = 150_000_000
+ENTRY_BYTES = 200
 
 
 def read_spec(path: str | None = None) -> str:
@@ -60,6 +62,7 @@ class WordTokenizer:
         self.words = regex.compile(word_pattern(spec)).findall
         self.merged: dict[str, bytes] = {}
         self.pieces: dict[str, bytes] = {}
+        self.held_bytes = 0
         added = [regex.escape(t.content) for t in self.library.get_added_tokens_decoder().values()]
         self.special = "|".join([f"[^{PLAIN}]", *added])
         names = _byte_names()
@@ -76,13 +79,16 @@ class WordTokenizer:
 
     def ids_of(self, pieces: list[str]) -> list[bytes]:
         """Ids of distinct pieces between white space, remembered for the worker's next texts."""
-        if len(self.pieces) > MEMORY_PIECES:
+        if self.held_bytes > MEMORY_BYTES:
             self.pieces.clear()
             self.merged.clear()
+            self.held_bytes = 0
         known = self.pieces
         for piece in pieces:
             if piece not in known:
-                known[piece] = b"".join([self.word_ids(word) for word in self.words(piece)])
+                ids = known[piece] = b"".join([self.word_ids(word) for word in self.words(piece)])
+                # The words of a piece are remembered too.
+                self.held_bytes += ENTRY_BYTES + 2 * (len(piece) + len(ids))
         return [known[piece] for piece in pieces]
 
     def _coded(self, texts: pa.Array):
