@@ -236,14 +236,21 @@ def near_duplicate_groups(
     )
 
 
+def row_digest(rows: DataFrame) -> Column:
+    """A 64-bit digest of all columns of a row; maps count as their JSON text, as Spark doesn't hash them."""
+    types = dict(rows.dtypes)
+    return F.xxhash64(*[F.to_json(F.struct(rows[c])) if "map<" in types[c] else rows[c] for c in rows.columns])
+
+
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
     """``docs`` without near copies: of each group one row stays, that with the smallest doc_id.
 
     Among rows with equal ids a digest of the row decides; rows without an id
-    stay only where their group has no other.
+    stay only where their group has no other. Of rows that are equal in every
+    column one stays.
     """
-    row_hash = F.xxhash64(*[docs[c] for c in docs.columns])
-    prints = docs.select("doc_id", row_hash.alias("row_hash"), fingerprint(F.col("text"), shingle_words).alias("fingerprint"))
+    digest = row_digest(docs)
+    prints = docs.select("doc_id", digest.alias("row_hash"), fingerprint(F.col("text"), shingle_words).alias("fingerprint"))
     prints = stored(prints, "simhash")
     row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_hash")
     grouped = components_of_edges(near_fingerprints(prints, max_bits)).withColumnRenamed("node", "fingerprint")
@@ -251,6 +258,18 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int
     heads = heads.select("fingerprint", "first", F.coalesce("component", "fingerprint").alias("component"))
     kept = heads.groupBy("component").agg(F.min("first").alias("kept"))
     members = heads.join(kept, "component").select("fingerprint", "kept")
-    copies = prints.join(members, "fingerprint").where(~row.eqNullSafe(F.col("kept"))).select("doc_id", "row_hash").distinct()
-    same = docs["doc_id"].eqNullSafe(copies["doc_id"]) & (row_hash == copies["row_hash"])
-    return docs.join(copies, same, "left_anti").dropDuplicates()
+    rows = prints.join(members, "fingerprint").select("doc_id", "row_hash", row.eqNullSafe(F.col("kept")).alias("stays"))
+    rows = rows.groupBy("doc_id", "row_hash").agg(F.first("stays").alias("stays"), F.count("*").alias("times"))
+    marked = stored(rows.where("NOT stays OR times > 1"), "near-copies")
+
+    def same(marks: DataFrame) -> Column:
+        return docs["doc_id"].eqNullSafe(marks["doc_id"]) & (digest == marks["row_hash"])
+
+    single = docs.join(marked, same(marked), "left_anti")
+    repeated = marked.where("stays")
+    if repeated.isEmpty():
+        return single
+    # Only rows that occur several times have to meet, so that one of them stays.
+    again = docs.join(repeated, same(repeated), "left_semi")
+    again = again.select(F.struct(*[docs[c] for c in docs.columns]).alias("document"), docs["doc_id"], digest.alias("row_hash"))
+    return single.union(again.dropDuplicates(["doc_id", "row_hash"]).select("document.*"))

@@ -75,6 +75,14 @@ def test_one_near_copy_stays_where_ids_repeat_or_lack(spark):
     assert sorted(kept) == [(1, base), (2, other), (3, prose(22, 400))]
 
 
+def test_one_of_equal_rows_stays_with_its_map_columns(spark):
+    texts = [(1, prose(1, 60)), (1, prose(1, 60)), (2, prose(1, 60)), (3, prose(2, 60)), (3, prose(2, 60)), (4, prose(3, 60))]
+    docs = documents(spark, texts).withColumn("tags", F.create_map(F.lit("row_hash"), F.col("lang")))
+    kept = simhash.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted((row.doc_id, row.tags["row_hash"]) for row in kept.collect()) == [(1, "en"), (3, "en"), (4, "en")]
+
+
 def without_repeated_lines(texts, n):
     """Every window of n worded lines that an earlier place has goes, with the blank lines inside a run."""
     worded = {i: [(k, x) for k, x in enumerate((t or "").split("\n")) if re.search(r"[^ \t\x0B\f\r]", x)] for i, t in texts}
