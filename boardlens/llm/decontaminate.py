@@ -29,6 +29,10 @@ from boardlens.llm.words import CodedWords, coded_words, spread, text_slices
 SAMPLED_STEPS = 3
 #: Items compared in one pass over the documents; a larger benchmark takes more passes.
 ITEMS_PER_PASS = 50_000
+#: Windows whose keys are worked out together.
+WINDOWS_AT_ONCE = 1 << 14
+#: Bytes of text searched together, which bounds a worker's memory.
+SLICE_BYTES = 1 << 22
 MATCH_TYPE = "array<struct<item:int,edits:int,end_word:int>>"
 ARROW_MATCHES = pa.list_(pa.struct([("item", pa.int32()), ("edits", pa.int32()), ("end_word", pa.int32())]))
 
@@ -53,9 +57,9 @@ def split_words(texts: pa.Array) -> CodedWords:
     return coded_words(texts)
 
 
-def plain_word(piece: str) -> str:
-    """A word without the ASCII punctuation around it."""
-    return piece.strip(string.punctuation)
+def plain_words(pieces: pa.Array) -> pa.Array:
+    """Words without the ASCII punctuation around them."""
+    return pc.utf8_trim(pieces, string.punctuation)
 
 
 def mix(values: np.ndarray, salt: int) -> np.ndarray:
@@ -66,22 +70,45 @@ def mix(values: np.ndarray, salt: int) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def walk_keys(words: np.ndarray, starts: np.ndarray, size: int, repeat: int) -> np.ndarray:
-    """One key per window words[start : start + size]: the words at sampled steps of a random walk.
+class Walks(NamedTuple):
+    """Random walks over windows of ``size`` words, the longest first.
 
-    ``words`` are random 64-bit numbers, one per distinct word. Whether a walk
-    moves on is the top bit of the word times an odd number of the step.
+    Walk r reads the words at ``sampled[r]``. Whether it moves on at a step is the
+    top bit of the word times the odd number ``factors[r, step]``.
     """
-    random = np.random.default_rng((repeat, size))
-    steps = np.sort(random.choice(2 * size, min(SAMPLED_STEPS, 2 * size), replace=False))
-    factors = random.integers(0, 2**63, steps[-1] + 1, np.uint64) * np.uint64(2) + np.uint64(1)
-    at, ends = starts.copy(), np.minimum(starts + size, len(words) - 1)
-    keys = np.full(len(starts), size, np.uint64)
-    for step, factor in enumerate(factors):
+
+    size: int
+    sampled: np.ndarray
+    factors: np.ndarray
+
+
+def random_walks(size: int, repeats: int) -> Walks:
+    """``repeats`` walks that are the same wherever they are drawn."""
+    sampled = np.zeros((repeats, min(SAMPLED_STEPS, 2 * size)), np.int64)
+    factors = np.zeros((repeats, 2 * size), np.uint64)
+    for repeat in range(repeats):
+        random = np.random.default_rng((repeat, size))
+        sampled[repeat] = np.sort(random.choice(2 * size, sampled.shape[1], replace=False))
+        factors[repeat] = random.integers(0, 2**63, 2 * size, np.uint64) * np.uint64(2) + np.uint64(1)
+    order = np.argsort(-sampled[:, -1], kind="stable")
+    return Walks(size, sampled[order], factors[order])
+
+
+def walk_keys(words: np.ndarray, starts: np.ndarray, walks: Walks) -> np.ndarray:
+    """A row of keys per walk, one for each window words[start : start + size]: the words at its sampled steps.
+
+    ``words`` are random 64-bit numbers, one per distinct word.
+    """
+    at, ends = np.tile(starts, (len(walks.sampled), 1)), np.minimum(starts + walks.size, len(words) - 1)
+    keys = np.full(at.shape, walks.size, np.uint64)
+    for step in range(walks.sampled.max(initial=-1) + 1):
+        under_way = np.count_nonzero(walks.sampled[:, -1] >= step)
+        at = at[:under_way]
         here = words[np.minimum(at, ends)]
-        if step in steps:
-            keys = mix(keys ^ np.where(at < ends, here, np.uint64(0)), 1)
-        at += (here * factor >> np.uint64(63)).view(np.int64)
+        reads = np.flatnonzero((walks.sampled[:under_way] == step).any(1))
+        if len(reads):
+            keys[reads] = mix(keys[reads] ^ np.where(at[reads] < ends, here[reads], np.uint64(0)), 1)
+        at += (here * walks.factors[:under_way, step, None] >> np.uint64(63)).view(np.int64)
     return keys
 
 
@@ -98,24 +125,25 @@ class ItemIndex:
     """The items of one pass: their words as codes, their word pairs, and their walk keys."""
 
     def __init__(self, texts: list[str | None], max_edit_share: float, repeats: int):
-        self.share, self.repeats = max_edit_share, repeats
+        self.share = max_edit_share
         starts, codes, distinct = split_words(pa.array(texts, pa.string()))
-        plain = [plain_word(piece) for piece in distinct.to_pylist()]
+        plain = plain_words(distinct).to_pylist()
         split = [[plain[c] for c in codes[a:b] if plain[c]] for a, b in zip(starts, starts[1:])]
-        self.vocabulary = {w: i for i, w in enumerate(dict.fromkeys(w for words in split for w in words), 1)}
-        self.items = [np.array([self.vocabulary[w] for w in words], np.int64) for words in split]
+        numbers = {w: i for i, w in enumerate(dict.fromkeys(w for words in split for w in words), 1)}
+        self.vocabulary = pa.array(numbers, pa.string())
+        self.items = [np.array([numbers[w] for w in words], np.int64) for words in split]
         pairs = [self._pairs(item) for item in self.items if len(item) > 1]
         self.pairs = np.unique(np.concatenate([np.zeros(0, np.int64), *pairs]))
-        self.keys: dict[tuple[int, int], tuple[np.ndarray, np.ndarray]] = {}
+        self.walks: dict[int, Walks] = {}
+        self.keys: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
         self.heads: dict[int, np.ndarray] = {}
         for size in {len(item) for item in self.items if len(item)}:
             numbers = np.array([i for i, item in enumerate(self.items) if len(item) == size])
             joined = self.random_words(np.concatenate([*(self.items[i] for i in numbers), [0]]))
             self.heads[size] = np.unique([self.items[i][: self.allowed(size) + 1] for i in numbers])
-            for repeat in range(repeats):
-                keys = walk_keys(joined, np.arange(len(numbers)) * size, size, repeat)
-                order = np.argsort(keys)
-                self.keys[size, repeat] = keys[order], numbers[order]
+            self.walks[size] = random_walks(size, repeats)
+            keys = walk_keys(joined, np.arange(len(numbers)) * size, self.walks[size])
+            self.keys[size] = [(row[order], numbers[order]) for row, order in zip(keys, np.argsort(keys))]
 
     def _pairs(self, codes: np.ndarray) -> np.ndarray:
         return codes[:-1] * (len(self.vocabulary) + 1) + codes[1:]
@@ -148,12 +176,12 @@ class ItemIndex:
             # An edit breaks two pairs at most, and the window may miss as many words at its end.
             need = size - 1 - 3 * self.allowed(size)
             near = near[before[np.minimum(near + size - 1, len(codes))] - before[near] >= need]
-            for repeat in range(self.repeats if len(near) else 0):
-                keys, numbers = self.keys[size, repeat]
-                found = walk_keys(words, near, size, repeat)
-                first, last = np.searchsorted(keys, found), np.searchsorted(keys, found, "right")
-                window = np.repeat(near, last - first)
-                hits.append(np.column_stack([text[window], numbers[spread(first, last - first)], window]))
+            for at in range(0, len(near), WINDOWS_AT_ONCE):
+                some = near[at : at + WINDOWS_AT_ONCE]
+                for found, (keys, numbers) in zip(walk_keys(words, some, self.walks[size]), self.keys[size]):
+                    first, last = np.searchsorted(keys, found), np.searchsorted(keys, found, "right")
+                    window = np.repeat(some, last - first)
+                    hits.append(np.column_stack([text[window], numbers[spread(first, last - first)], window]))
         if not hits or not len(hits := np.unique(np.concatenate(hits), axis=0)):
             return []
         # Hits of an item that lie close together in a text are one region.
@@ -169,8 +197,9 @@ class ItemIndex:
     def find(self, texts: pa.Array) -> list[list[dict]]:
         """The items in each text: number, edit distance in words, and the word after the passage."""
         starts, codes, distinct = split_words(texts)
-        words = [plain_word(piece) for piece in distinct.to_pylist()]
-        number = np.array([self.vocabulary.get(word, 0) if word else -1 for word in words] + [-1], np.int64)
+        words = plain_words(distinct)
+        number = pc.fill_null(pc.index_in(words, self.vocabulary), -1).to_numpy(zero_copy_only=False).astype(np.int64) + 1
+        number[pc.equal(words, "").to_numpy(zero_copy_only=False)] = -1
         codes = number[codes]
         real = np.concatenate(([0], np.cumsum(codes >= 0)))
         starts, codes = real[starts], codes[codes >= 0]
@@ -200,7 +229,7 @@ def matches(text: Column, index: ItemIndex) -> Column:
 
     @F.arrow_udf(MATCH_TYPE)
     def find(texts: pa.Array) -> pa.Array:
-        return pa.array([found for part in text_slices(texts) for found in index.find(part)], ARROW_MATCHES)
+        return pa.array([found for part in text_slices(texts, SLICE_BYTES) for found in index.find(part)], ARROW_MATCHES)
 
     return find(text)
 
