@@ -149,7 +149,7 @@ def near_pairs(words: DataFrame) -> DataFrame:
     keyed = words.select("word", "n").mapInArrow(with_keys, "key long, pivot boolean, word string, n long")
     pivots = keyed.where("pivot").select("key", "word", "n")
     prefixes = keyed.where("NOT pivot").select("key", F.col("word").alias("near"), F.col("n").alias("near_n"))
-    found = pivots.join(prefixes, "key").where(F.levenshtein("word", "near", 1) == 1)
+    found = pivots.join(prefixes.hint("merge"), "key").where(F.levenshtein("word", "near", 1) == 1)
     names = ("word", "n", "near", "near_n")
     swapped = F.struct(*[F.col(old).alias(new) for old, new in zip(("near", "near_n", "word", "n"), names)])
     return found.select(F.inline(F.array(F.struct(*names), swapped))).distinct()
@@ -164,7 +164,7 @@ def _roots(forms: DataFrame) -> DataFrame:
     steps = stored(forms.select("word", F.col("form").alias("root")), "word-steps")
     while True:
         onward = steps.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        moved = steps.join(onward, "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.isnotnull("next").alias("moved"))
+        moved = steps.join(onward.hint("merge"), "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.isnotnull("next").alias("moved"))
         moved = stored(moved, "word-steps")
         steps = moved.drop("moved")
         if moved.where("moved").isEmpty():
@@ -190,10 +190,11 @@ def spelling_variants(words: DataFrame, min_length: int = 5, min_count: int = 3,
     best = F.min(F.struct((-F.col("near_n")).alias("minus_n"), "near")).alias("best")
     near = near_pairs(counted).groupBy("word").agg(F.count(F.lit(1)).alias("n_near"), best)
     common = -F.col("best.minus_n") >= min_ratio * F.col("n")
-    formed = counted.join(near, "word", "left").select(
+    # Word lists grow with the texts: the joins sort them, as a hash table of one would pass through the driver.
+    formed = counted.join(near.hint("merge"), "word", "left").select(
         "word", "n", F.coalesce("n_near", F.lit(0).cast("long")).alias("n_near"),
         F.when(common, F.col("best.near")).alias("form"), F.when(common, -F.col("best.minus_n")).alias("form_n"),
     )
     formed = stored(formed, "word-forms")
-    rooted = formed.join(_roots(formed.where("form IS NOT NULL")), "word", "left")
+    rooted = formed.join(_roots(formed.where("form IS NOT NULL")).hint("merge"), "word", "left")
     return rooted.select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

@@ -60,3 +60,12 @@ def test_letter_runs(spark):
     texts = [("Éa-BÉ×÷ß1x_ŒuvRe Ā\n",), ("",), (None,), ("123",)]
     got = spark.createDataFrame(texts, "text string").select(letter_runs(F.col("text"))).collect()
     assert [r[0] for r in got] == [["Éa", "bÉ×÷ß", "x", "uvre"], [], None, []]
+
+
+def test_word_lists_are_not_sent_through_the_driver(spark):
+    # Made-up words, a variant among them.
+    words = spark.createDataFrame([(w,) for w in ["harbour"] * 9 + ["harbor"] * 3], "word string")
+    variants = spelling_variants(words)
+    execution = variants._jdf.queryExecution()
+    assert execution.toRdd().count() == 2
+    assert "Broadcast" not in execution.executedPlan().toString()
