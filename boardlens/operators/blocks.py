@@ -8,12 +8,13 @@ is the count of separators before it in its document.
 Scale design. One listing file may hold a large share of all lines, so a
 document is never processed by a single task. Lines are bucketed into chunks of
 ``chunk_lines`` consecutive line numbers and shuffled once on ``(doc_id,
-chunk)``; that shuffle also removes repeated copies of a line. Each chunk counts
-its own separators with a window, a small per-chunk table turns the counts into
-offsets (one row per chunk), and block = offset + separators earlier in the
-chunk. Assembly folds each block inside the same sorted partitions with a
-running ``last(..., ignorenulls)`` window (no second sort of the lines) and keeps
-one row per block end; only those rows cross the second shuffle, grouped by
+chunk)``; that shuffle also removes repeated copies of a line. The number of its
+partitions follows the number of lines, so the memory of a task does not grow
+with the input. Each chunk counts its own separators with a window, a small
+per-chunk table turns the counts into offsets, and block = offset + separators
+earlier in the chunk. Assembly folds each block inside the same sorted partitions
+with a running ``last(..., ignorenulls)`` window (no second sort of the lines) and
+stores one row per block end; only those rows cross the second shuffle, grouped by
 ``(doc_id, block)``, which also joins the pieces of blocks spanning chunks.
 """
 
@@ -26,8 +27,23 @@ from boardlens.functions.rules import (
     LISTING_RULES, SEPARATOR, LineRule, field_values, key_column, match_column, rule_fields,
 )
 from boardlens.functions.text import drop_trailing_cr
+from boardlens.session import ensure_checkpoint_dir, stored
 
-DEFAULT_CHUNK_LINES = 1 << 18
+DEFAULT_CHUNK_LINES = 1 << 16
+#: Rows that a task sorts and folds at a time, about.
+ROWS_PER_TASK = 1 << 18
+
+
+def _dealt(rows: DataFrame, count: int, *keys: str) -> DataFrame:
+    """``rows`` (``count`` of them) partitioned by ``keys``, about ROWS_PER_TASK to a partition at most.
+
+    Spark merges partitions until there is about one for each core, which is too few for a
+    large input, so their number is then fixed.
+    """
+    parts = -(-count // ROWS_PER_TASK)
+    if parts <= rows.sparkSession.sparkContext.defaultParallelism:
+        return rows.repartition(*keys)
+    return rows.repartition(parts, *keys)
 
 
 def _prepared(lines: DataFrame, chunk_lines: int) -> DataFrame:
@@ -47,7 +63,7 @@ def clean_lines(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> Dat
     on (doc_id, chunk); the deduplication and the later window both reuse
     that partitioning, so the lines cross the network once.
     """
-    return _prepared(lines, chunk_lines).repartition("doc_id", "chunk").distinct()
+    return _dealt(_prepared(lines, chunk_lines), lines.count(), "doc_id", "chunk").distinct()
 
 
 def _placed_lines(lines: DataFrame, chunk_lines: int) -> DataFrame:
@@ -158,6 +174,15 @@ def _block_ends(fields: DataFrame, names: tuple[str, ...]) -> DataFrame:
     )
 
 
+def _later_chunks(ends: DataFrame) -> DataFrame:
+    """(doc_id, chunk, offset) of the chunks with separators in earlier chunks: few, as most documents have one chunk."""
+    ensure_checkpoint_dir(ends.sparkSession)
+    separators = F.col("local_block") + F.coalesce(F.col("closed").cast("long"), F.lit(0))
+    earlier = Window.partitionBy("doc_id").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ends.where("chunk_lines > 0").select("doc_id", "chunk", F.sum(separators).over(earlier).alias("offset"))
+    return offsets.where("offset > 0").checkpoint()
+
+
 def block_summaries(
     lines: DataFrame,
     rules: tuple[LineRule, ...] = LISTING_RULES,
@@ -172,17 +197,17 @@ def block_summaries(
     document's line count, and ``fetched_at`` is kept when present.
 
     Lines are folded inside their sorted (doc_id, chunk) partitions, leaving
-    one row per block end; only those rows (about one per block, not per
-    line) are grouped by (doc_id, block), which also joins the pieces of a
-    block that spans chunks.
+    one row per block end. Those rows (about one per block, not per line) are
+    stored, so the lines are read, sent and matched once, and then grouped by
+    (doc_id, block), which also joins the pieces of a block that spans chunks.
     """
     names = rule_fields(rules)
     cleaned = _placed_lines(lines, chunk_lines)
-    ends = _block_ends(extract_fields(_local_blocks(cleaned, separator), rules), names).join(
-        _chunk_offsets(cleaned, separator), ["doc_id", "chunk"], "inner"
-    ).withColumn("block", (F.col("offset") + F.col("local_block")).cast("long"))
+    ends = stored(_block_ends(extract_fields(_local_blocks(cleaned, separator), rules), names), "block-ends")
+    block = F.coalesce("offset", F.lit(0).cast("long")) + F.col("local_block")
+    numbered = ends.join(F.broadcast(_later_chunks(ends)), ["doc_id", "chunk"], "left").withColumn("block", block.cast("long"))
     extra = ["fetched_at"] if "fetched_at" in lines.columns else []
-    return ends.groupBy("doc_id", "block").agg(
+    return _dealt(numbered, ends.count(), "doc_id", "block").groupBy("doc_id", "block").agg(
         *[F.max_by(F.col(f), F.when(F.col(f).isNotNull(), F.col("line_no"))).alias(f) for f in names],
         F.max("closed").alias("closed"),
         F.sum("chunk_lines").alias("chunk_lines"),

@@ -90,3 +90,14 @@ def test_directory_skips_a_snapshot_left_by_a_failed_write(spark, scratch_dir):
     assert table.upsert_feed(spark.createDataFrame(rows, ddl)) == 3
     assert table.versions() == [1, 3]
     assert table.current().count() == 1
+
+
+def test_lines_of_a_task_do_not_grow_with_the_input(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "ROWS_PER_TASK", 300)
+    lines = hot_document(spark)
+    cleaned = blocks.clean_lines(lines, chunk_lines=50)
+    sizes = [r["count"] for r in cleaned.groupBy(F.spark_partition_id().alias("p")).count().collect()]
+    assert len(sizes) > 20 and max(sizes) < 1000
+    assert {tuple(r) for r in blocks.listing_records(lines, chunk_lines=50).collect()} == {
+        tuple(r) for r in blocks.listing_records(lines).collect()
+    }
