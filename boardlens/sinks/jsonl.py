@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+#: Blocks of a document that share a file, when each document has its own folder.
+BLOCKS_PER_FILE = 1 << 18
+
 # Keys of a written record line, in the order they are written.
 RECORD_JSON_KEYS = ("city", "end", "name", "phone", "software", "start", "state", "sysop")
 
@@ -21,11 +24,12 @@ def write_records_jsonl(
 
     The folder must not exist unless ``append`` is set; writes are parallel
     (one part file per task). With ``by_document`` the lines of each document
-    go to their own ``doc_id=...`` sub-folder.
+    go to their own ``doc_id=...`` sub-folder, in one file unless the document is huge.
     """
     mode = "append" if append else "errorifexists"
     if by_document:
-        records.select("doc_id", record_json(keys).alias("value")).write.mode(mode).partitionBy("doc_id").text(path)
+        together = records.repartition("doc_id", F.floor(F.col("block") / BLOCKS_PER_FILE))
+        together.select("doc_id", record_json(keys).alias("value")).write.mode(mode).partitionBy("doc_id").text(path)
     else:
         records.select(record_json(keys).alias("value")).write.mode(mode).text(path)
 

@@ -5,10 +5,12 @@ import os
 
 from pyspark.sql import functions as F
 
+from boardlens.fs import data_files
 from boardlens.functions.rules import SEPARATOR
 from boardlens.operators import blocks
 from boardlens.operators.components import connected_components
 from boardlens.operators.directory import BoardDirectory
+from boardlens.sinks.jsonl import write_records_jsonl
 from boardlens.sources.tables import read_table
 from boardlens.streaming import feed as streams
 from tests.conftest import tables_dir
@@ -101,3 +103,11 @@ def test_lines_of_a_task_do_not_grow_with_the_input(spark, monkeypatch):
     assert {tuple(r) for r in blocks.listing_records(lines, chunk_lines=50).collect()} == {
         tuple(r) for r in blocks.listing_records(lines).collect()
     }
+
+
+def test_each_document_gets_one_file_of_records(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "records-by-document")
+    records = blocks.listing_records(hot_document(spark, 40)).repartition(8, "block")
+    write_records_jsonl(records, path, by_document=True)
+    files = {d: len(data_files(spark, f"{path}/{d}")) for d in os.listdir(path) if d.startswith("doc_id=")}
+    assert files == {"doc_id=hot.txt": 1, "doc_id=small.txt": 1}
