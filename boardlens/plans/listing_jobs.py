@@ -9,6 +9,7 @@ from boardlens.functions.records import parse_record
 from boardlens.functions.rules import LISTING_RULES
 from boardlens.operators import blocks, enrich, reports
 from boardlens.operators.enrich import parse_records as parse_feed_records
+from boardlens.operators.origins import newest_origins
 from boardlens.fs import qualified_path
 from boardlens.session import work_path
 from boardlens.plans.analysis import run_reports_from_records
@@ -262,19 +263,7 @@ def parse_listing_folder(spark: SparkSession, folder: str, out: str) -> DataFram
 
 
 def trace_records_to_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The listing file and block each feed record most likely came from.
-
-    That is the newest download listing its phone that is no newer than the
-    record (ties: the larger doc_id, then the larger block); NULL if there is
-    none. Downloads become periods per phone, a few each, so a record meets one
-    period at most and a phone with many records can be split between tasks.
-    """
-    listed = blocks.dated_records(listing_lines(spark, tables_dir)).groupBy("phone", "fetched_at").agg(
-        F.max(F.struct("doc_id", "block")).alias("origin")
-    )
-    following = F.lead("fetched_at").over(Window.partitionBy("phone").orderBy("fetched_at"))
-    periods = listed.select(F.col("phone").alias("listed_phone"), "fetched_at", following.alias("until"), "origin")
+    """The listing file and block each feed record most likely came from, NULL if there is none."""
+    listed = blocks.dated_records(listing_lines(spark, tables_dir))
     feed = record_feed(spark, tables_dir).select("line_id", "written_at", parse_record(F.col("body"))["phone"].alias("phone"))
-    within = (F.col("written_at") >= F.col("fetched_at")) & (F.col("until").isNull() | (F.col("written_at") < F.col("until")))
-    traced = feed.where("phone <> ''").join(periods, (F.col("phone") == F.col("listed_phone")) & within, "left")
-    return traced.select("line_id", "origin.doc_id", "origin.block")
+    return newest_origins(feed.where("phone <> ''"), listed).select("line_id", "doc_id", "block")

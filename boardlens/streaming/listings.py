@@ -23,8 +23,6 @@ its newest emission replaces the older ones in ``records()``.
 
 from __future__ import annotations
 
-import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -93,25 +91,12 @@ class ListingStreamParser:
         ready = self._pending_docs(step).where(F.col("fetched_at") < cutoff).select("doc_id")
         self._emit(ready, step)
 
-    def has_started(self) -> bool:
-        """Whether any lines were taken in yet."""
-        return exists(self.spark, f"{self.root}/docs")
-
-    def flush(self, closing: tuple[str, datetime.datetime] | None = None) -> None:
-        """Emit every document with lines not emitted yet; the stream may go on afterwards.
-
-        With ``closing``, a record of no document with this phone and download time follows,
-        which tells streams that read the records that there are no more.
-        """
+    def flush(self) -> None:
+        """Emit every document with lines not emitted yet; the stream may go on afterwards."""
         steps = [int(d.removeprefix("step=")) for d in child_dirs(self.spark, f"{self.root}/docs") if d.startswith("step=")]
         if steps:
             step = max(steps) + 1
             self._emit(self._pending_docs(step).select("doc_id"), step)
-            if closing:
-                path = f"{self.root}/records/step={step}"
-                last = self.spark.createDataFrame([closing], "phone string, fetched_at timestamp")
-                every_column = self.spark.read.parquet(path).limit(0).unionByName(last, allowMissingColumns=True)
-                every_column.coalesce(1).write.mode("append").parquet(path)
 
     def start(self, landing: str, checkpoint: str, available_now: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
         """Start the stream over a landing folder (by default, process what is there and stop)."""
@@ -125,9 +110,14 @@ class ListingStreamParser:
 
     def records(self) -> DataFrame:
         """The records emitted so far, of each document those of its newest emission."""
+        return self.dated_records().select(*blocks.RECORD_COLUMNS)
+
+    def dated_records(self) -> DataFrame:
+        """:meth:`records` with the ``fetched_at`` of their document."""
+        columns = (*blocks.RECORD_COLUMNS, "fetched_at")
         table = self._table("records")
         if table is None:
-            return self.spark.createDataFrame([], ", ".join(f"`{c}` STRING" if c != "block" else "block BIGINT" for c in blocks.RECORD_COLUMNS))
+            types = {"block": "BIGINT", "fetched_at": "TIMESTAMP"}
+            return self.spark.createDataFrame([], ", ".join(f"`{c}` {types.get(c, 'STRING')}" for c in columns))
         newest = self._last_emissions().withColumnRenamed("emitted_at", "step")
-        table = table.select("step", *blocks.RECORD_COLUMNS)
-        return table.join(newest, ["doc_id", "step"], "left_semi").select(*blocks.RECORD_COLUMNS)
+        return table.select("step", *columns).join(newest, ["doc_id", "step"], "left_semi").select(*columns)

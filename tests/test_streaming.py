@@ -200,3 +200,20 @@ def test_a_file_is_loaded_whole_when_its_last_line_has_come(spark, scratch_dir):
     assert {r.doc_id for r in rows} == {"a"} and sorted(r.block for r in rows) == list(range(1, 50))
     assert sorted(map(tuple, loader.summary().collect())) == [
         ("a", 100, 100, True, 49), ("b", 10, 10, False, 0), ("c", 4, 6, False, 0), ("none", 0, 0, False, 0)]
+
+
+def test_tracing_keeps_no_state_between_runs(spark, scratch_dir):
+    """Made-up boards; records are stored by batch, and a late one is still written once."""
+    base = os.path.join(scratch_dir, "traced-late")
+    record = lambda i, at: (i, "run", T0 + datetime.timedelta(days=at), '{"phone":"512-555-0101"}')
+    listing = lambda crawl, at: listing_rows(f"{crawl}/512.txt", [" 512-555-0101 | A", SEPARATOR], T0 + datetime.timedelta(days=at))
+    tracer = RecordTracer(spark, f"{base}/work", max_age="10 days")
+    steps = [([record(1, 1), record(2, 20)], listing("a", 0) + listing("b", 19) + listing("c", 21)), ([record(3, 2), record(4, 40)], listing("d", 41))]
+    for feed, lines in steps:
+        land(spark, feed, FEED_DDL, f"{base}/feed")
+        land(spark, lines, "doc_id string, line_no long, line string, fetched_at timestamp", f"{base}/lines")
+        tracer.run(f"{base}/feed", f"{base}/lines")
+    tracer.finish(f"{base}/feed")
+    assert sorted(map(tuple, tracer.traced().collect())) == [
+        (1, "a/512.txt", 0), (2, "b/512.txt", 0), (3, "a/512.txt", 0), (4, None, None)]
+    assert not os.path.exists(f"{base}/work/progress/state")
