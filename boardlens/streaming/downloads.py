@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from boardlens.operators import blocks
 from boardlens.operators.merged_table import MergedTable
 from boardlens.session import stored
+from boardlens.sinks.folders import write_folders
 from boardlens.streaming.listings import LINES_SCHEMA
 
 
@@ -64,7 +65,7 @@ class DownloadLoader:
         """Take in the lines of batch ``batch_id`` (from 0) and load the files that they complete."""
         version, staged = batch_id + 1, f"{self.root}/staged"
         bucket = F.pmod(F.xxhash64("doc_id"), F.lit(self.buckets)).alias("bucket")
-        lines.select("doc_id", "line_no", "line", bucket).write.mode("overwrite").partitionBy("bucket").parquet(f"{staged}/batch={version}")
+        write_folders(lines.select("doc_id", "line_no", "line", bucket), "bucket", self.buckets, f"{staged}/batch={version}", mode="overwrite")
         came = lines.groupBy("doc_id", F.bitmap_bucket_number("line_no").alias("span")).agg(
             F.bitmap_construct_agg(F.bitmap_bit_position("line_no")).alias("lines")
         )

@@ -29,6 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from boardlens.operators import blocks
 from boardlens.fs import child_dirs, exists
+from boardlens.sinks.folders import write_folders
 
 LINES_SCHEMA = "doc_id STRING, line_no BIGINT, line STRING, fetched_at TIMESTAMP"
 
@@ -49,9 +50,8 @@ class ListingStreamParser:
 
     def _stage(self, lines: DataFrame, step: int) -> None:
         bucket = F.pmod(F.xxhash64("doc_id"), F.lit(self.buckets))
-        lines.select("doc_id", "line_no", "line", "fetched_at").withColumn("bucket", bucket).write.mode(
-            "overwrite"
-        ).partitionBy("bucket").parquet(f"{self.root}/staged/step={step}")
+        staged = lines.select("doc_id", "line_no", "line", "fetched_at").withColumn("bucket", bucket)
+        write_folders(staged, "bucket", self.buckets, f"{self.root}/staged/step={step}", mode="overwrite")
         lines.groupBy("doc_id").agg(F.max("fetched_at").alias("fetched_at")).write.mode("overwrite").parquet(
             f"{self.root}/docs/step={step}"
         )

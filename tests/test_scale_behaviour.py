@@ -10,6 +10,7 @@ from boardlens.functions.rules import SEPARATOR
 from boardlens.operators import blocks
 from boardlens.operators.components import connected_components
 from boardlens.operators.directory import BoardDirectory
+from boardlens.sinks import folders
 from boardlens.sinks.jsonl import write_records_jsonl
 from boardlens.sources.tables import read_table
 from boardlens.streaming import feed as streams
@@ -105,6 +106,17 @@ def test_lines_of_a_task_do_not_grow_with_the_input(spark, monkeypatch):
     }
 
 
+def test_rows_sorted_by_folder_do_not_grow_with_the_input(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(folders, "ROWS_PER_TASK", 300)
+    path = os.path.join(scratch_dir, "folders")
+    rows = spark.range(9000).withColumn("kind", F.col("id") % 4).coalesce(1)
+    folders.write_folders(rows, "kind", 4, path)
+    written = spark.read.parquet(path)
+    task = F.regexp_extract(F.col("_metadata.file_name"), r"^part-(\d+)", 1)
+    assert max(r["count"] for r in written.groupBy(task.alias("task")).count().collect()) < 2000
+    assert sorted(tuple(r) for r in written.select("id", "kind").collect()) == [(n, n % 4) for n in range(9000)]
+
+
 def test_each_document_gets_one_file_of_records(spark, scratch_dir):
     path = os.path.join(scratch_dir, "records-by-document")
     records = blocks.listing_records(hot_document(spark, 40)).repartition(8, "block")
