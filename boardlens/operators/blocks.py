@@ -34,7 +34,7 @@ DEFAULT_CHUNK_LINES = 1 << 16
 ROWS_PER_TASK = 1 << 18
 
 
-def _dealt(rows: DataFrame, count: int, *keys: str) -> DataFrame:
+def dealt(rows: DataFrame, count: int, *keys: str) -> DataFrame:
     """``rows`` (``count`` of them) partitioned by ``keys``, about ROWS_PER_TASK to a partition at most.
 
     Spark merges partitions until there is about one for each core, which is too few for a
@@ -63,7 +63,7 @@ def clean_lines(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> Dat
     on (doc_id, chunk); the deduplication and the later window both reuse
     that partitioning, so the lines cross the network once.
     """
-    return _dealt(_prepared(lines, chunk_lines), lines.count(), "doc_id", "chunk").distinct()
+    return dealt(_prepared(lines, chunk_lines), lines.count(), "doc_id", "chunk").distinct()
 
 
 def _placed_lines(lines: DataFrame, chunk_lines: int) -> DataFrame:
@@ -207,7 +207,7 @@ def block_summaries(
     block = F.coalesce("offset", F.lit(0).cast("long")) + F.col("local_block")
     numbered = ends.join(F.broadcast(_later_chunks(ends)), ["doc_id", "chunk"], "left").withColumn("block", block.cast("long"))
     extra = ["fetched_at"] if "fetched_at" in lines.columns else []
-    return _dealt(numbered, ends.count(), "doc_id", "block").groupBy("doc_id", "block").agg(
+    return dealt(numbered, ends.count(), "doc_id", "block").groupBy("doc_id", "block").agg(
         *[F.max_by(F.col(f), F.when(F.col(f).isNotNull(), F.col("line_no"))).alias(f) for f in names],
         F.max("closed").alias("closed"),
         F.sum("chunk_lines").alias("chunk_lines"),

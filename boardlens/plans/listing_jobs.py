@@ -11,7 +11,7 @@ from boardlens.operators import blocks, enrich, reports
 from boardlens.operators.enrich import parse_records as parse_feed_records
 from boardlens.operators.origins import newest_origins
 from boardlens.fs import qualified_path
-from boardlens.session import work_path
+from boardlens.session import stored, work_path
 from boardlens.plans.analysis import run_reports_from_records
 from boardlens.sinks.jsonl import RECORD_JSON_KEYS, read_back_record_lines, write_records_jsonl
 from boardlens.sources.json_records import read_json_records
@@ -165,13 +165,28 @@ def boards_per_sysop(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def phone_history_across_crawls(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per phone: documents and records listing it, first and last fetch, names."""
-    return blocks.dated_records(listing_lines(spark, tables_dir)).groupBy("phone").agg(
-        F.count_distinct("doc_id").alias("docs"),
-        F.count(F.lit(1)).alias("records"),
-        F.min("fetched_at").alias("first_seen"),
-        F.max("fetched_at").alias("last_seen"),
-        F.count_distinct("name").alias("names"),
+    """Per phone: documents and records listing it, first and last fetch, names.
+
+    The records of each phone and document, and the names of each phone, are grouped first, in
+    tasks that do not grow with the input; a phone with many records is shared by several.
+    """
+    records = stored(
+        blocks.dated_records(listing_lines(spark, tables_dir)).select("phone", "doc_id", "name", "fetched_at"), "dated-records"
+    )
+    nothing = F.lit(None)
+    listed = records.withColumn("name", nothing.cast("string")).unionByName(
+        records.where("name IS NOT NULL").withColumns({"doc_id": nothing.cast("string"), "fetched_at": nothing.cast("timestamp")})
+    )
+    keys = ("phone", "doc_id", "name")
+    grouped = blocks.dealt(listed, 2 * records.count(), *keys).groupBy(*keys).agg(
+        F.count("doc_id").alias("records"), F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen")
+    )
+    return grouped.groupBy("phone").agg(
+        F.count("doc_id").alias("docs"),
+        F.sum("records").alias("records"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.count("name").alias("names"),
     )
 
 

@@ -2,7 +2,9 @@
 
 import datetime
 import os
+import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from boardlens.fs import data_files
@@ -10,6 +12,7 @@ from boardlens.functions.rules import SEPARATOR
 from boardlens.operators import blocks
 from boardlens.operators.components import connected_components
 from boardlens.operators.directory import BoardDirectory
+from boardlens.plans import listing_jobs
 from boardlens.sinks import folders
 from boardlens.sinks.jsonl import write_records_jsonl
 from boardlens.sources.tables import read_table
@@ -106,6 +109,26 @@ def test_lines_of_a_task_do_not_grow_with_the_input(spark, monkeypatch):
     }
 
 
+@pytest.mark.parametrize("job", [listing_jobs.phone_history_across_crawls])
+def test_phones_of_a_task_do_not_grow_with_the_input(spark, scratch_dir, monkeypatch, job):
+    tables = os.path.join(scratch_dir, job.__name__)
+    lines = hot_document(spark, 400).withColumn("fetched_at", F.lit(datetime.datetime(2026, 5, 1)))
+    lines.write.parquet(tables + "/listing_lines.parquet")
+    # Made-up board records, every second one of a listed phone.
+    body = F.format_string('{"phone":"512-555-%04d","name":"Board %d"}', F.col("id") * 2, F.col("id") * 2)
+    feed = spark.range(400).select(
+        F.col("id").alias("line_id"), F.lit("a").alias("source"),
+        F.lit(datetime.datetime(2026, 5, 2)).alias("written_at"), body.alias("body"),
+    )
+    feed.write.parquet(tables + "/record_feed.parquet")
+    expected = sorted(map(str, job(spark, tables).collect()))
+    monkeypatch.setattr(blocks, "ROWS_PER_TASK", 50)
+    dealt = job(spark, tables)
+    plan = dealt._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(phone#\d+, [^)]*\), REPARTITION_BY_NUM", plan)
+    assert len(expected) >= 401 and sorted(map(str, dealt.collect())) == expected
+
+
 def test_rows_sorted_by_folder_do_not_grow_with_the_input(spark, scratch_dir, monkeypatch):
     monkeypatch.setattr(folders, "ROWS_PER_TASK", 300)
     path = os.path.join(scratch_dir, "folders")
