@@ -193,8 +193,8 @@ def phone_history_across_crawls(spark: SparkSession, tables_dir: str) -> DataFra
 def reconcile_listings_with_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Phone by phone: records in listings, records in the feed, and a shared name.
 
-    Both sides are tagged and unioned, then counted per (phone, name) and per
-    phone, so each side is parsed once.
+    Both sides are tagged, unioned and stored, then counted per (phone, name), in
+    tasks that do not grow with the input, and per phone, so each side is parsed once.
     """
     listed = parse_listings_records(spark, tables_dir).select(
         "phone", "name", F.lit(1).alias("l"), F.lit(0).alias("f")
@@ -202,7 +202,10 @@ def reconcile_listings_with_feed(spark: SparkSession, tables_dir: str) -> DataFr
     fed = parse_feed_records(record_feed(spark, tables_dir).select("line_id", "body")).where(
         F.col("phone").isNotNull() & (F.col("phone") != "")
     ).select("phone", "name", F.lit(0).alias("l"), F.lit(1).alias("f"))
-    per_name = listed.unionByName(fed).groupBy("phone", "name").agg(F.sum("l").alias("l"), F.sum("f").alias("f"))
+    both = stored(listed.unionByName(fed), "phones-and-names")
+    per_name = blocks.dealt(both, both.count(), "phone", "name").groupBy("phone", "name").agg(
+        F.sum("l").alias("l"), F.sum("f").alias("f")
+    )
     shared = F.col("name").isNotNull() & (F.col("l") > 0) & (F.col("f") > 0)
     return per_name.groupBy("phone").agg(
         F.sum("l").cast("long").alias("in_listings"),

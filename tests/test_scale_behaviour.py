@@ -109,7 +109,7 @@ def test_lines_of_a_task_do_not_grow_with_the_input(spark, monkeypatch):
     }
 
 
-@pytest.mark.parametrize("job", [listing_jobs.phone_history_across_crawls])
+@pytest.mark.parametrize("job", [listing_jobs.phone_history_across_crawls, listing_jobs.reconcile_listings_with_feed])
 def test_phones_of_a_task_do_not_grow_with_the_input(spark, scratch_dir, monkeypatch, job):
     tables = os.path.join(scratch_dir, job.__name__)
     lines = hot_document(spark, 400).withColumn("fetched_at", F.lit(datetime.datetime(2026, 5, 1)))
