@@ -244,15 +244,19 @@ def listing_changes_between_crawls(spark: SparkSession, tables_dir: str) -> Data
     pairs = docs.select("doc_id", F.lag("doc_id").over(order).alias("previous_doc_id")).where(
         F.col("previous_doc_id").isNotNull()
     )
-    phones = blocks.listing_records(lines.select("doc_id", "line_no", "line")).select(
-        F.col("doc_id").alias("key"), "phone"
-    ).distinct()
+    listed = stored(
+        blocks.listing_records(lines.select("doc_id", "line_no", "line")).select(F.col("doc_id").alias("key"), "phone"), "listed-phones"
+    )
+    count = listed.count()
+    phones = blocks.dealt(listed, count, "phone", "key").distinct()
     # Each download takes part twice: as the newer side of its own pair and as
     # the older side of the next one; one join tags every phone with its roles.
     roles = pairs.select(F.col("doc_id").alias("key"), "doc_id", "previous_doc_id", F.lit(True).alias("newer")).unionByName(
         pairs.select(F.col("previous_doc_id").alias("key"), "doc_id", "previous_doc_id", F.lit(False).alias("newer"))
     )
-    per_phone = phones.join(roles, "key").groupBy("doc_id", "previous_doc_id", "phone").agg(
+    # Both groupings are dealt out by their number of rows, so a task's share does not grow with the input.
+    compared = blocks.dealt(phones.join(roles, "key"), 2 * count, "phone", "doc_id")
+    per_phone = compared.groupBy("doc_id", "previous_doc_id", "phone").agg(
         F.max(F.col("newer")).alias("in_now"), F.max(~F.col("newer")).alias("in_before")
     )
     counts = per_phone.groupBy("doc_id", "previous_doc_id").agg(

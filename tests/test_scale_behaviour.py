@@ -109,11 +109,19 @@ def test_lines_of_a_task_do_not_grow_with_the_input(spark, monkeypatch):
     }
 
 
-@pytest.mark.parametrize("job", [listing_jobs.phone_history_across_crawls, listing_jobs.reconcile_listings_with_feed])
-def test_phones_of_a_task_do_not_grow_with_the_input(spark, scratch_dir, monkeypatch, job):
+@pytest.mark.parametrize("job, rows", [
+    (listing_jobs.phone_history_across_crawls, 401),
+    (listing_jobs.reconcile_listings_with_feed, 601),
+    (listing_jobs.listing_changes_between_crawls, 1),
+])
+def test_phones_of_a_task_do_not_grow_with_the_input(spark, scratch_dir, monkeypatch, job, rows):
     tables = os.path.join(scratch_dir, job.__name__)
     lines = hot_document(spark, 400).withColumn("fetched_at", F.lit(datetime.datetime(2026, 5, 1)))
-    lines.write.parquet(tables + "/listing_lines.parquet")
+    # An earlier download of the same files, without their first boards.
+    earlier = lines.where("line_no > 30").withColumns(
+        {"doc_id": F.concat(F.lit("old/"), "doc_id"), "fetched_at": F.lit(datetime.datetime(2026, 4, 1))}
+    )
+    lines.union(earlier).write.parquet(tables + "/listing_lines.parquet")
     # Made-up board records, every second one of a listed phone.
     body = F.format_string('{"phone":"512-555-%04d","name":"Board %d"}', F.col("id") * 2, F.col("id") * 2)
     feed = spark.range(400).select(
@@ -126,7 +134,7 @@ def test_phones_of_a_task_do_not_grow_with_the_input(spark, scratch_dir, monkeyp
     dealt = job(spark, tables)
     plan = dealt._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"hashpartitioning\(phone#\d+, [^)]*\), REPARTITION_BY_NUM", plan)
-    assert len(expected) >= 401 and sorted(map(str, dealt.collect())) == expected
+    assert len(expected) == rows and sorted(map(str, dealt.collect())) == expected
 
 
 def test_rows_sorted_by_folder_do_not_grow_with_the_input(spark, scratch_dir, monkeypatch):
